@@ -31,7 +31,7 @@ def filled_lines(text: Column) -> Column:
 
 def without_byte_order_mark(text: Column) -> Column:
     """The text without the mark that some editors put in front of a file."""
-    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def title_case(text: Column) -> Column:

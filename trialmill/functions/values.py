@@ -1,7 +1,8 @@
 """Typed values from delivered text. What cannot be read becomes null, never an error."""
 
+import json
 import sys
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
 from zoneinfo import ZoneInfo
@@ -9,13 +10,18 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trialmill.rules import MISSING_MARKERS
+from trialmill.rules import MISSING_MARKERS, SEED
 
 # Spark's casts are more lenient than the feeds' formats: they accept "12d", "NaN" and a bare year.
 _DECIMAL = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _DAY = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
 
 
+def constant(value: Any, data_type: str) -> Column:
+    """A list or a mapping as one literal. ``lit`` would send Spark each element separately."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def to_number(text: Column) -> Column:
     """A finite ASCII decimal, with optional sign, exponent and surrounding white space."""
     number = text.try_cast("double")
@@ -29,7 +35,7 @@ def to_day(text: Column) -> Column:
 
 def null_if_marker(text: Column) -> Column:
     """Null for empty text and for markers such as ``N/A``."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~F.array_contains(constant(MISSING_MARKERS, "array<string>"), text), text)
 
 
 def null_if_nan(number: Column) -> Column:
@@ -37,11 +43,14 @@ def null_if_nan(number: Column) -> Column:
     return F.nanvl(number.cast("double"), F.lit(None))
 
 
-def mapped(key: Column, values: Mapping[Any, Any]) -> Column:
-    """The constant that a small mapping holds for the key, else null."""
-    if not values:
-        return F.lit(None)
-    return F.try_element_at(F.create_map(*(F.lit(part) for entry in values.items() for part in entry)), key)
+def mapped(key: Column, values: Mapping[str, Any], value_type: str) -> Column:
+    """The value that a small mapping holds for the key, else null."""
+    return F.try_element_at(constant(dict(values), f"map<string, {value_type}>"), key)
+
+
+def repeatable_draw(ids: Sequence[str], seed: int = SEED) -> Column:
+    """A pseudo-random number from 0 to 1 that depends on nothing but the row's ids and the seed."""
+    return F.xxhash64(F.lit(seed), *ids) / float(2**64) + 0.5
 
 
 def clock_time(zone: str) -> Column:

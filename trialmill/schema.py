@@ -110,7 +110,9 @@ MEASUREMENTS = ("age", "weight_kg", "height_cm", "bmi", "dosage_mg", "biomarker_
 
 # Columns that can tell when a row arrived, the most significant first.
 ARRIVAL_COLUMNS = (
-    "load_no", "batch_no", "row_id", "id", "event_id", "case_id", "file_id", "record_no", "line_no",
+    "load_no", "event_load_no", "batch_no",
+    "row_id", "id", "event_id", "case_id", "file_id",
+    "record_no", "line_no",
 )
 
 # Types of the columns of a labelled case; all others are text.
