@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import hostile
+from trialmill.queries.models import saved_model
 from trialmill.sources.warehouse import Warehouse
 
 
@@ -55,3 +56,8 @@ def any_data(request):
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture(scope="session")
+def model_folder(spark, small_data):
+    return saved_model(spark, small_data)

@@ -4,15 +4,18 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trialmill.queries.tables import SCHEMAS
+from trialmill.sources.warehouse import Table
 
 NOON = datetime(2025, 1, 6, 12)
 ENROLLMENT = {"study_id": "S1", "patient_id": "P1", "drug_name": "D1"}
@@ -60,11 +63,13 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 def _comparable(value):
     if isinstance(value, float):
         return "NaN" if math.isnan(value) else float(f"{value:.11g}")
+    if isinstance(value, dict):
+        value = list(value.values())
     return tuple(map(_comparable, value)) if isinstance(value, list) else value
 
 
 def _bag(table: pa.Table) -> Counter:
-    return Counter(tuple(map(_comparable, row.values())) for row in table.to_pylist())
+    return Counter(map(_comparable, table.to_pylist()))
 
 
 def _types(table: pa.Table) -> list:
@@ -97,7 +102,21 @@ def settings(spark, values: dict):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_before_writing(table_name: str):
+    """Let the job in the block die just before it appends to a table."""
+    append = Table.append
+
+    def interrupted(table, rows, load_id):
+        if table.name.endswith(f".{table_name}"):
+            raise RuntimeError("stopped on purpose")
+        return append(table, rows, load_id)
+
+    with patch.object(Table, "append", interrupted), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def executed_plan(rows: DataFrame) -> str:
-    """The physical plan as it was really run."""
+    """The physical plan, with what Spark made of it while running."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString()

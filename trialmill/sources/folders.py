@@ -25,7 +25,7 @@ MAX_ROWS_PER_FILE = 1_000_000
 _LOSSLESS_CSV = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
