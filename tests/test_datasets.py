@@ -61,7 +61,7 @@ def test_a_build_publishes_one_snapshot_its_split_and_its_counts(spark, small_da
         written = folders.read_cases(spark, f"{tmp_path}/{side}")
         assert written.columns == ["event_id", *FULL.columns]
         assert column(written, "event_id") == column(built.rows.where(F.col("split") == side), "event_id")
-    exact = audits.stage_counts(*tables.stores(spark, small_data), (FULL,))
+    exact = audits.stage_counts(*tables.stores(spark, small_data)).where("profile = 'full'")
     assert built.stage_counts == dict(exact.select("stage", "row_count").collect())
 
 

@@ -1,16 +1,18 @@
 """Properties of the physical plans that decide how the jobs behave on large and skewed data."""
 
 import re
+from collections import Counter
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import EVENT, TRIAL, executed_plan, settings
+from tests.support import EVENT, TRIAL, column, executed_plan, settings
 from trialmill.operators import keyed
+from trialmill.operators.audits import rejected_trials
 from trialmill.operators.cleaning import FULL, clean_safety, clean_trials
 from trialmill.operators.dataset import model_rows
-from trialmill.operators.merge import absent_rows
+from trialmill.operators.merge import absent_rows, with_match_outcome
 from trialmill.queries import datasets, quality
 from trialmill.schema import TRIALS
 
@@ -19,6 +21,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.shuffle.partitions": "64",
 }
 
@@ -40,10 +43,19 @@ def test_the_hot_enrollment_is_split_in_the_dataset_join(spark):
         assert "skew=true" in executed_plan(rows)
 
 
-def test_the_hot_patient_is_split_in_the_merge(spark):
-    trials = rows_with_hot_patient(spark, TRIAL)
-    with settings(spark, AS_IF_LARGE):
-        assert "skew=true" in executed_plan(absent_rows(trials, trials.where("row_id < 999"), TRIALS.merge_keys))
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: absent_rows(rows, rows.where("row_id = 1"), TRIALS.merge_keys),
+        lambda rows: with_match_outcome(rows, rows, TRIALS.merge_keys),
+        rejected_trials,
+    ],
+)
+def test_a_hot_patient_is_salted_without_help_from_adaptive_execution(spark, operator):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        tasks = column(operator(rows_with_hot_patient(spark, TRIAL)).withColumn("task", F.spark_partition_id()), "task")
+    assert len(tasks) >= 9_999
+    assert max(Counter(tasks).values()) < len(tasks) / 10
 
 
 def test_copies_are_merged_before_the_shuffle(spark):

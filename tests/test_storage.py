@@ -49,6 +49,17 @@ def test_replacing_keeps_the_definition_and_may_read_the_table(spark, tmp_path,
     assert column(table.read(), "id") == [1, 2]
 
 
+def test_a_shallow_copy_grows_and_is_replaced_without_touching_its_original(spark, warehouse):
+    original = warehouse.table("original")
+    original.replace(spark.range(2))
+    copy = warehouse.table("copy").start_from(f"SELECT * FROM {original.name}")
+    copy.append(spark.range(5, 6), "more")
+    assert (column(copy.publish_view(), "id"), copy.loads()) == ([0, 1, 5], {"opening": 1, "more": 2})
+    copy.replace(spark.range(9, 10), "anew")
+    assert (column(copy.publish_view(), "id"), copy.loads()) == ([9], {"anew": 3})
+    assert column(original.read(), "id") == [0, 1]
+
+
 def test_names_cannot_smuggle_sql(spark, warehouse):
     with pytest.raises(InputError):
         warehouse.table("a; DROP TABLE b")

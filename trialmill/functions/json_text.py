@@ -13,7 +13,6 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
-_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
 
 # A Unicode noncharacter, which is reserved for use inside programs.
 _TAG = chr(0xFDD0)
@@ -22,7 +21,8 @@ _TAGGED_NUMBER = rf'"{_TAG}({_NUMBER})"|^{_TAG}(?={_NUMBER}\z)'
 
 def _tag_numbers(text: Column) -> Column:
     tagged = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_TAG}$2"')
-    return F.when(text.rlike(_RESPELLED_NUMBER), tagged).otherwise(text)
+    may_be_respelled = text.rlike(r"\d[.eE]") | text.contains("-0")
+    return F.when(may_be_respelled, tagged).otherwise(text)
 
 
 def as_written(value: Column) -> Column:

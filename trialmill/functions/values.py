@@ -35,7 +35,7 @@ def to_day(text: Column) -> Column:
 
 def null_if_marker(text: Column) -> Column:
     """Null for empty text and for markers such as ``N/A``."""
-    return F.when(~F.array_contains(constant(MISSING_MARKERS, "array<string>"), text), text)
+    return F.when(F.find_in_set(text, F.lit(",".join(MISSING_MARKERS))) == 0, text)
 
 
 def null_if_nan(number: Column) -> Column:

@@ -2,16 +2,17 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from trialmill.functions.risk import titled_severity
 from trialmill.functions.values import to_day, to_number
 from trialmill.operators import cleaning
-from trialmill.operators.cleaning import BASIC, FULL, Profile, clean_safety, clean_trials, first_failure
-from trialmill.operators.dataset import is_labelled, is_measured, join_enrollments, model_rows
-from trialmill.operators.keyed import all_present, lookup
+from trialmill.operators.cleaning import BASIC, FULL, PROFILES, Profile, clean_safety, clean_trials, first_failure
+from trialmill.operators.dataset import is_labelled, is_measured, join_enrollments
+from trialmill.operators.keyed import SALT, all_present, lookup, salted, summarize_keys
 from trialmill.operators.reshape import per_column
-from trialmill.schema import ENROLLMENT_KEYS, MEASUREMENTS, TRIALS
+from trialmill.schema import ENROLLMENT_KEYS, MEASUREMENTS, SAFETY, TRIALS
 
 
 def _total(value: Column | str, where: Column | None = None) -> Column:
@@ -45,16 +46,14 @@ def coercion_report(trials: DataFrame) -> DataFrame:
 
 def rejected_trials(trials: DataFrame, profile: Profile = FULL) -> DataFrame:
     """Every trial row that cleaning drops, with the ``reason`` and, for a repeat, the row that was kept."""
-    judged = trials.select("row_id", *ENROLLMENT_KEYS, first_failure(cleaning.trial_checks(profile)).alias("reason"))
+    reason = first_failure(cleaning.trial_checks(profile)).alias("reason")
+    judged = salted(trials.select("row_id", *ENROLLMENT_KEYS, reason))
     valid = F.col("reason").isNull()
-    repeated_keys = (
-        judged.where(valid)
-        .groupBy(*ENROLLMENT_KEYS)
-        .agg(F.min("row_id").alias("first_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+    repeated_keys = summarize_keys(
+        judged.where(valid), ENROLLMENT_KEYS, F.col("copies") > 1, first_id=F.min("row_id"), copies=F.count("*")
     )
     return (
-        lookup(judged, repeated_keys, ENROLLMENT_KEYS, "left")
+        lookup(judged, repeated_keys, [*ENROLLMENT_KEYS, SALT], "left")
         .where(~valid | (F.col("row_id") > F.col("first_id")))
         .select(
             "row_id",
@@ -110,29 +109,20 @@ def enrollment_conflicts(trials: DataFrame) -> DataFrame:
     )
 
 
-def _cleaned_per_key(trials: DataFrame, events: DataFrame, profile: Profile) -> DataFrame:
-    """What each side holds for every key. A union and a grouping stand in for a full outer join."""
-    enrollments = clean_trials(trials, profile).select(
-        *ENROLLMENT_KEYS, F.lit(True).alias("enrolled"), is_measured().alias("measured")
-    )
-    reports = clean_safety(events, profile).select(*ENROLLMENT_KEYS, is_labelled().alias("labelled"))
-    return (
-        enrollments.unionByName(reports, allowMissingColumns=True)
-        .groupBy(*ENROLLMENT_KEYS)
-        .agg(
-            (F.count("enrolled") > 0).alias("enrolled"),
-            (F.count_if("measured") > 0).alias("measured"),
-            F.count_if(F.col("enrolled").isNull()).alias("events"),
-            F.count_if("labelled").alias("labelled_events"),
-        )
-    )
+def _side_by_side(*tables: DataFrame) -> GroupedData:
+    """Rows of several tables grouped by enrollment: a full outer join that can aggregate before its shuffle."""
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+    return stacked.groupBy(*ENROLLMENT_KEYS)
 
 
-def join_coverage(trials: DataFrame, events: DataFrame, profile: Profile = BASIC) -> DataFrame:
-    """Per study, how many cleaned enrollments and events find each other and how many are lost."""
-    enrolled = F.col("enrolled")
+def join_coverage(trials: DataFrame, events: DataFrame) -> DataFrame:
+    """Per study, how many enrollments and lightly cleaned events find each other and how many are lost."""
+    enrollments = trials.where(all_present(ENROLLMENT_KEYS)).select(*ENROLLMENT_KEYS, F.lit(1).alias("trial"))
+    reports = clean_safety(events, BASIC).select(*ENROLLMENT_KEYS, F.lit(1).alias("event"))
+    enrolled = F.col("trials") > 0
     return (
-        _cleaned_per_key(trials, events, profile)
+        _side_by_side(enrollments, reports)
+        .agg(F.count("trial").alias("trials"), F.count("event").alias("events"))
         .groupBy("study_id")
         .agg(
             F.count_if(enrolled).alias("enrollments"),
@@ -145,37 +135,69 @@ def join_coverage(trials: DataFrame, events: DataFrame, profile: Profile = BASIC
     )
 
 
-def stage_counts(trials: DataFrame, events: DataFrame, profiles: tuple[Profile, ...] = (FULL, BASIC)) -> DataFrame:
-    """The exact ``row_count`` after each ``stage`` of each ``profile``'s build."""
-    every_profile = F.explode(F.lit([profile.name for profile in profiles])).alias("profile")
-    totals = [
-        trials.agg(F.count("*").alias("trials_loaded")).select(every_profile, "*"),
-        events.agg(F.count("*").alias("safety_loaded")).select(every_profile, "*"),
-    ]
-    totals += [
-        _cleaned_per_key(trials, events, profile).agg(
-            F.lit(profile.name).alias("profile"),
-            F.count_if("enrolled").alias("trials_cleaned"),
-            _total("events").alias("safety_cleaned"),
-            _total("events", F.col("enrolled")).alias("joined"),
-            _total("labelled_events", F.col("measured")).alias("final"),
+def _by_strict_event(light_events: DataFrame) -> GroupedData:
+    """Lightly cleaned events, grouped into the events that strict cleaning makes of them."""
+    return light_events.withColumn("severity", titled_severity(F.col("severity"))).groupBy(*SAFETY.columns)
+
+
+def stage_counts(trials: DataFrame, events: DataFrame) -> DataFrame:
+    """The exact ``row_count`` after each ``stage`` of each ``profile``'s build, in one pass over the events."""
+    # How many cleaned events of each profile a row stands for.
+    weights = {FULL.name: F.lit(1), BASIC.name: F.col("spellings")}
+    reports = _by_strict_event(clean_safety(events, BASIC)).agg(F.count("*").alias("spellings"))
+    enrollments = (
+        clean_trials(trials, profile).select(*ENROLLMENT_KEYS, is_measured().alias(f"{name}_measured"))
+        for name, profile in PROFILES.items()
+    )
+
+    def per_key(name: str) -> Column:
+        return F.struct(
+            F.max(f"{name}_measured").alias("measured"),
+            _total(weights[name], F.col("spellings").isNotNull()).alias("events"),
+            _total(weights[name], F.col("labelled")).alias("labelled"),
+        ).alias(name)
+
+    def overall(name: str) -> Column:
+        measured = F.col(f"{name}.measured")
+        return F.struct(
+            F.lit(name).alias("profile"),
+            F.count(measured).alias("trials_cleaned"),
+            _total(f"{name}.events").alias("safety_cleaned"),
+            _total(f"{name}.events", measured.isNotNull()).alias("joined"),
+            _total(f"{name}.labelled", measured).alias("final"),
         )
-        for profile in profiles
-    ]
-    return reduce(lambda done, more: done.union(more), (row.unpivot("profile", None, "stage", "row_count") for row in totals))
+
+    loaded = {"trials_loaded": trials.agg(F.count("*")).scalar(), "safety_loaded": events.agg(F.count("*")).scalar()}
+    return (
+        _side_by_side(reports.select(*ENROLLMENT_KEYS, "spellings", is_labelled().alias("labelled")), *enrollments)
+        .agg(*map(per_key, PROFILES))
+        .agg(F.array(*map(overall, PROFILES)).alias("profiles"))
+        .select(F.inline("profiles"))
+        .withColumns(loaded)
+        .unpivot("profile", None, "stage", "row_count")
+    )
 
 
 def profile_differences(trials: DataFrame, events: DataFrame) -> DataFrame:
     """Events that only one of the two datasets has, or that they join to different trial rows."""
-    event = ["event_id", *ENROLLMENT_KEYS, "severity"]
-    full, basic = (
-        model_rows(trials, events, profile).select(*event, F.col("trial_row_id").alias(f"{profile.name}_trial_row_id"))
-        for profile in (FULL, BASIC)
+    chosen_rows = _side_by_side(
+        *(
+            clean_trials(trials, profile).where(is_measured()).select(*ENROLLMENT_KEYS, F.col("row_id").alias(name))
+            for name, profile in PROFILES.items()
+        )
+    ).agg(*(F.max(name).alias(f"{name}_trial_row_id") for name in PROFILES))
+    # One id per spelling of the severity in upper and lower case, so at most 256. Strict cleaning keeps the first.
+    reports = _by_strict_event(clean_safety(events, BASIC).where(is_labelled())).agg(
+        F.collect_list("row_id").alias("event_ids")
     )
     in_full, in_basic = F.col("full_trial_row_id"), F.col("basic_trial_row_id")
-    difference = F.when(in_basic.isNull(), "only_full").when(in_full.isNull(), "only_basic").otherwise("other_trial_row")
+    difference = (
+        F.when(in_basic.isNull(), "only_full").when(in_full.isNull(), "only_basic").otherwise("other_trial_row")
+    )
     return (
-        full.join(basic, event, "full")
+        lookup(reports, chosen_rows, ENROLLMENT_KEYS)
+        .withColumn("event_id", F.explode("event_ids"))
+        .withColumn("full_trial_row_id", F.when(F.col("event_id") == F.array_min("event_ids"), in_full))
         .where(~in_full.eqNullSafe(in_basic))
-        .select(*event, difference.alias("difference"), in_full, in_basic)
+        .select("event_id", *ENROLLMENT_KEYS, "severity", difference.alias("difference"), in_full, in_basic)
     )

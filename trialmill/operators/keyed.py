@@ -7,6 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialmill.schema import arrival_order
+
+SALT = "_salt"
+_SALTS = 64
+
 # At eight bytes per key hash, a broadcast of about 16 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -38,6 +43,24 @@ def lookup(
     )
 
 
+def salted(rows: DataFrame) -> DataFrame:
+    """Add a ``SALT`` that deals the rows of every key into 64 groups, by their ids."""
+    return rows.withColumn(SALT, F.pmod(F.hash(F.lit(0), *arrival_order(rows)), F.lit(_SALTS)))
+
+
+def summarize_keys(rows: DataFrame, keys: Sequence[str], keep: Column, **aggregates: Column) -> DataFrame:
+    """Aggregates per key, repeated for each salt that the key's rows have, to be joined back on key and salt.
+
+    Ordinary salting copies every key 64 times. Here the aggregation also notes the salts in use, as the bits
+    of one number, so a hot key is spread out while a key with one row stays one row. Keys that fail ``keep``
+    or have no salted row are left out.
+    """
+    in_use = F.bit_or(F.expr(f"shiftleft(1L, {SALT})")).alias("_salts")
+    summary = rows.groupBy(*keys).agg(in_use, *(value.alias(name) for name, value in aggregates.items()))
+    salts = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.bit_get("_salts", salt) == 1)
+    return summary.where(F.col("_salts").isNotNull() & keep).select(*keys, F.explode(salts).alias(SALT), *aggregates)
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1
 ) -> DataFrame:

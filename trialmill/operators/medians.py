@@ -21,9 +21,9 @@ MAX_CANDIDATES = 100_000
 class _Bracket:
     """Bounds that enclose a column's middle values, and how many values at most lie strictly between."""
 
-    low: float = -math.inf
-    high: float = math.inf
-    candidates: float = math.inf
+    low: float
+    high: float
+    candidates: float
 
     def sketch(self, value: Column) -> Column:
         inside = F.when((value > self.low) & (value < self.high), value)
@@ -59,7 +59,9 @@ def exact_medians(
     if not columns:
         return {}
     values = rows.select(*(null_if_nan(F.col(name)).alias(name) for name in columns))
-    brackets = dict.fromkeys(columns, _Bracket())
+    # Rounded measurements have few different values and need no narrowing. A rough count finds that out.
+    varieties = values.agg(*(F.approx_count_distinct(name, 0.1) for name in columns)).collect()[0]
+    brackets = {name: _Bracket(-math.inf, math.inf, 2 * variety) for name, variety in zip(columns, varieties)}
     enough = max(max_candidates, GRID_STEPS * 2)
     while wide := [name for name in columns if brackets[name].candidates > enough]:
         sketches = values.agg(*(brackets[name].sketch(F.col(name)) for name in wide)).collect()[0]

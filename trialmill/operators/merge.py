@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.operators.keyed import all_present, first_per_key, lookup
-from trialmill.schema import TRIALS, arrival_order
+from trialmill.operators.keyed import SALT, all_present, first_per_key, lookup, salted, summarize_keys
+from trialmill.schema import ENROLLMENT_KEYS, TRIALS, arrival_order
 
 
 @dataclass(frozen=True)
@@ -26,17 +26,38 @@ class MergeRule:
 EXACT = MergeRule()
 
 
+def _sightings(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The salted staged rows, and below them the store's keys without a salt.
+
+    Grouping this, rather than joining, shuffles the store, by far the larger side, once and as counts per key.
+    """
+    return offered.unionByName(stored.select(*keys), allowMissingColumns=True)
+
+
+def _stored_rows() -> Column:
+    return F.count_if(F.col(SALT).isNull())
+
+
+def _matches(offered: DataFrame, stored: DataFrame, keys: Sequence[str], name: str = "stored_rows") -> DataFrame:
+    """The offered keys and salts that the store has too, nulls equal, with its number of rows as ``name``."""
+    return summarize_keys(_sightings(offered, stored, keys), keys, F.col(name) > 0, **{name: _stored_rows()})
+
+
+def _comparable(keys: Sequence[str], ignore_case: bool) -> dict[str, Column]:
+    return {f"_{key}": F.lower(key) if ignore_case else F.col(key) for key in keys}
+
+
 def absent_rows(staged: DataFrame, stored: DataFrame, keys: Sequence[str], rule: MergeRule = EXACT) -> DataFrame:
-    """The staged rows whose key matches no stored row. Only the store's distinct keys are shuffled."""
-    compared = {f"_{key}": F.lower(key) if rule.ignore_case else F.col(key) for key in keys}
+    """The staged rows whose key matches no stored row."""
+    compared = _comparable(keys, rule.ignore_case)
     names = list(compared)
-    offered = staged.withColumns(compared)
+    offered = salted(staged).withColumns(compared)
+    held = _matches(offered, stored.withColumns(compared), names)
     if rule.once_per_key:
-        comparable = F.lit(True) if rule.null_safe else all_present(keys)
-        firsts = first_per_key(offered.where(comparable), names, arrival_order(staged))
-        offered = firsts.unionByName(offered.where(~comparable))
-    held = stored.withColumns(compared).select(*names).distinct()
-    return lookup(offered, held, names, "left_anti", rule.null_safe).drop(*names)
+        can_match = F.lit(True) if rule.null_safe else all_present(keys)
+        firsts = first_per_key(offered.where(can_match), names, arrival_order(staged))
+        offered = firsts.unionByName(offered.where(~can_match))
+    return lookup(offered, held, [*names, SALT], "left_anti", rule.null_safe).select(*staged.columns)
 
 
 def absent_rows_by_load(staged: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,28 +65,23 @@ def absent_rows_by_load(staged: DataFrame, stored: DataFrame, keys: Sequence[str
 
     A new key is inserted by the earliest load that brings it, so one pass over the store serves all loads.
     """
-    sightings = staged.select(*keys, "created_at", F.lit(False).alias("held")).unionByName(
-        stored.select(*keys, F.lit(True).alias("held")), allowMissingColumns=True
-    )
-    staged_keys = (
-        sightings.groupBy(*keys)
-        .agg(F.min("created_at").alias("_first_load"), F.bool_or("held").alias("_held"))
-        .where(F.col("_first_load").isNotNull())
+    offered = salted(staged)
+    new_keys = summarize_keys(
+        _sightings(offered, stored, keys), keys, F.col("_held") == 0, _held=_stored_rows(), _first=F.min("created_at")
     )
-    brings_key = ~F.col("_held") & (F.col("created_at") == F.col("_first_load"))
-    offered = lookup(staged, staged_keys, keys, "left")
-    return offered.where(~all_present(keys) | brings_key).drop("_first_load", "_held")
+    judged = lookup(offered, new_keys, [*keys, SALT], "left")
+    return judged.where(~all_present(keys) | (F.col("created_at") == F.col("_first"))).select(*staged.columns)
 
 
 def with_match_outcome(staged: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``outcome``: whether a case-insensitive merge meets an exact match, a match but for case, or none."""
-    folded = {f"_{key}": F.lower(key) for key in keys}
-    exact = stored.select(*keys).distinct()
-    alike = exact.withColumns(folded).select(*folded).distinct()
-    rows = lookup(staged, exact.withColumn("_exact", F.lit(True)), keys, "left")
-    rows = lookup(rows.withColumns(folded), alike.withColumn("_alike", F.lit(True)), list(folded), "left")
-    outcome = F.when(F.col("_exact"), "exact_match").when(F.col("_alike"), "case_match").otherwise("inserted")
-    return rows.select(*staged.columns, outcome.alias("outcome"))
+    """Add the ``outcome`` of a case-insensitive merge: an exact match, a match but for case, or an insert."""
+    folded = _comparable(keys, ignore_case=True)
+    offered = salted(staged).withColumns(folded)
+    exact = _matches(offered, stored, keys, "_exact")
+    alike = _matches(offered, stored.withColumns(folded), list(folded), "_alike")
+    rows = lookup(lookup(offered, exact, [*keys, SALT], "left"), alike, [*folded, SALT], "left")
+    outcome = F.when(F.col("_exact") > 0, "exact_match").when(F.col("_alike") > 0, "case_match")
+    return rows.select(*staged.columns, outcome.otherwise("inserted").alias("outcome"))
 
 
 def skipped_updates(staged: DataFrame, stored: DataFrame) -> DataFrame:
@@ -73,13 +89,11 @@ def skipped_updates(staged: DataFrame, stored: DataFrame) -> DataFrame:
 
     Adds ``reason`` (``new_drug`` or ``changed_values``) and ``stored_rows``, the patient's stored rows.
     """
-    patient = TRIALS.merge_keys
-    enrollment = [*patient, "drug_name"]
-    patients = stored.groupBy(*patient).agg(F.count("*").alias("stored_rows"))
-    drugs = stored.select(*enrollment).distinct().withColumn("_known_drug", F.lit(True))
-    versions = stored.select(*TRIALS.columns).distinct()
-
-    skipped = lookup(staged, patients, patient)
-    news = lookup(skipped, versions, TRIALS.columns, "left_anti", null_safe=True)
-    reason = F.when(F.col("_known_drug"), "changed_values").otherwise("new_drug")
-    return lookup(news, drugs, enrollment, "left", null_safe=True).withColumn("reason", reason).drop("_known_drug")
+    patient, version = TRIALS.merge_keys, TRIALS.columns
+    offered = salted(staged)
+    skipped = lookup(offered, _matches(offered, stored, patient), [*patient, SALT])
+    news = lookup(skipped, _matches(offered, stored, version), [*version, SALT], "left_anti", null_safe=True)
+    drugs = _matches(offered, stored, ENROLLMENT_KEYS, "_same_drug")
+    judged = lookup(news, drugs, [*ENROLLMENT_KEYS, SALT], "left", null_safe=True)
+    reason = F.when(F.col("_same_drug") > 0, "changed_values").otherwise("new_drug")
+    return judged.select(*staged.columns, reason.alias("reason"), "stored_rows")

@@ -1,13 +1,10 @@
 """The Parquet tables of a data folder, and scratch warehouses filled from them."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill import schema
 from trialmill.plans.inputs import FILES, Source
-from trialmill.runtime import concurrently
 from trialmill.schema import FEEDS, Feed
 from trialmill.sources import filesystem
 from trialmill.sources.deliveries import Deliveries
@@ -58,17 +55,21 @@ def files_source(spark: SparkSession, data_dir: str, feed: Feed) -> Source:
 
 
 def sandbox(spark: SparkSession, data_dir: str, link: tuple[str, ...] = (), copy: tuple[str, ...] = ()) -> Warehouse:
-    """A scratch warehouse that reads the tables in ``link`` in place and has its own ``copy`` of others."""
+    """A scratch warehouse that shows the tables in ``link`` as they are, and can add loads to those in ``copy``.
+
+    Both are read in place, so setting it up moves no data.
+    """
     warehouse = Warehouse.scratch(spark)
 
-    def copy_table(name: str) -> None:
-        batch_no = ORIGINS.index(name.split("_")[0])
-        rows = read(spark, data_dir, name).withColumns({"batch_no": F.lit(batch_no), "record_no": F.lit(0).cast("bigint")})
-        warehouse.table(name).append(rows, "opening")
+    def linked(name: str, alias: str) -> str:
+        location = filesystem.absolute(spark, _path(data_dir, name))
+        return warehouse.table(alias).create(SCHEMAS[name], location=location).name
 
     for name in link:
-        warehouse.table(name).create(SCHEMAS[name], location=filesystem.absolute(spark, _path(data_dir, name)))
-    concurrently(spark, [partial(copy_table, name) for name in copy])
+        linked(name, name)
+    for name in copy:
+        provenance = f"{ORIGINS.index(name.split('_')[0])} AS batch_no, 0L AS record_no"
+        warehouse.table(name).start_from(f"SELECT *, {provenance} FROM {linked(name, f'{name}_original')}")
     return warehouse
 
 

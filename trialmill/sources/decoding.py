@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trialmill.functions import json_text
 from trialmill.functions.csv_text import named_field, record_problem, split_record
 from trialmill.functions.text import has_content
-from trialmill.functions.values import null_if_marker
+from trialmill.functions.values import constant, null_if_marker
 from trialmill.operators.reshape import with_computed
 from trialmill.schema import LEGACY_DATE_FIELD, SAFETY, TRIALS, Feed, arrival_order, text_columns
 from trialmill.sources.deliveries import Deliveries
@@ -30,6 +30,10 @@ def _decoded(rows: DataFrame, text: Column, problem: Column, values: Mapping[str
     )
 
 
+def _trial_values(fields: Column) -> dict[str, Column]:
+    return {name: null_if_marker(F.get(fields, place)) for place, name in enumerate(TRIALS.columns)}
+
+
 def readable(decoded: DataFrame) -> DataFrame:
     """The records without a problem, and without the verdict columns."""
     return decoded.where(F.col("problem").isNull()).drop("problem", "raw_text", "width")
@@ -39,9 +43,8 @@ def decode_trial_lines(raw: DataFrame, *extra: Column) -> DataFrame:
     """Landed lines as quoted CSV in the standard column order, with their ``width`` in fields."""
     line, fields = F.col(TRIALS.raw_column), F.col("fields")
     rows = with_computed(raw.where(has_content(line)), "fields", split_record(line))
-    values = {name: null_if_marker(F.get(fields, place)) for place, name in enumerate(TRIALS.columns)}
     problem = record_problem(line, fields, TRIAL_WIDTH)
-    return _decoded(rows, line, problem, values, F.size(fields).alias("width"), *extra)
+    return _decoded(rows, line, problem, _trial_values(fields), F.size(fields).alias("width"), *extra)
 
 
 def judge_trial_lines(raw: DataFrame) -> DataFrame:
@@ -63,11 +66,12 @@ def split_trial_lines(raw: DataFrame) -> DataFrame:
 def decode_trial_files(deliveries: Deliveries) -> DataFrame:
     """CSV files of any layout, each read by its own header."""
     line, header, fields = F.col("line"), F.col("header"), F.col("fields")
-    names: dict[str, Column | str] = dict(TRIALS.fields)
-    date_field = TRIALS.fields["enrolled_date"]
-    names["enrolled_date"] = F.when(F.array_contains(header, date_field), date_field).otherwise(LEGACY_DATE_FIELD)
+    *others, date_field = TRIALS.fields.values()
+    date_name = F.when(F.array_contains(header, date_field), date_field).otherwise(LEGACY_DATE_FIELD)
+    names = F.array_append(constant(others, "array<string>"), date_name)
     rows = with_computed(deliveries.csv_records(), "fields", split_record(line))
-    values = {column: null_if_marker(named_field(header, fields, name)) for column, name in names.items()}
+    rows = with_computed(rows, "picked", F.transform(names, lambda name: named_field(header, fields, name)))
+    values = _trial_values(F.col("picked"))
     return _decoded(rows, line, record_problem(line, fields, F.size(header)), values)
 
 
@@ -75,7 +79,8 @@ def decode_safety_documents(rows: DataFrame, *extra: Column) -> DataFrame:
     """Texts that should each be one JSON object. Absent members are null and unknown ones ignored."""
     text = F.col(SAFETY.raw_column)
     frame = json_text.parse_framed(text, f"struct<{text_columns(SAFETY.fields.values())}>")
-    parsed = with_computed(rows.where(has_content(text)), "frame", frame)
+    # Failing is slow for the parser, so it is spared the pieces of indented documents.
+    parsed = with_computed(rows.where(has_content(text)), "frame", F.when(text.contains("}"), frame))
     parsed = with_computed(parsed, "event", json_text.framed_value(F.col("frame"), text))
     event = F.col("event")
     values = {name: json_text.as_written(event[member]) for name, member in SAFETY.fields.items()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trialmill.functions import json_text
 from trialmill.functions.csv_text import has_open_quote, named_field, record_problem, split_record
 from trialmill.functions.text import filled_lines, without_byte_order_mark
-from trialmill.functions.values import null_if_marker, to_number
+from trialmill.functions.values import constant, null_if_marker, to_number
 from trialmill.operators.keyed import first_per_key
 from trialmill.operators.reshape import with_computed
 from trialmill.schema import FIELD_NAMES
@@ -71,20 +71,21 @@ def aligned_records(parsed: DataFrame, categorical: Sequence[str], numeric: Sequ
 
     A feature that a request names nowhere is 0. One that only this record lacks is null, to be imputed.
     """
-    record = F.col("record")
+    record, features = F.col("record"), [*categorical, *numeric]
 
-    def text(feature: str) -> Column:
-        field = FIELD_NAMES.get(feature, feature)
-        return F.when(F.array_contains("named", field), named_field(record["names"], record["values"], field)).otherwise("0")
+    def text(field: Column) -> Column:
+        value = named_field(record["names"], record["values"], field)
+        return F.when(F.array_contains("named", field), value).otherwise("0")
 
-    named = F.array_distinct(F.flatten(F.col("records.names")))
+    fields = constant([FIELD_NAMES.get(name, name) for name in features], "array<string>")
+    named = F.array_distinct(F.flatten("records.names"))
     records = parsed.withColumn("named", named).select("*", F.posexplode("records").alias("place", "record"))
-    texts = records.withColumns({name: text(name) for name in (*categorical, *numeric)})
-    written = texts.withColumns({name: json_text.as_written(F.col(name)) for name in (*categorical, *numeric)})
-    return written.select(
+    records = with_computed(records, "texts", F.transform(F.transform(fields, text), json_text.as_written))
+    texts = {name: F.get("texts", place) for place, name in enumerate(features)}
+    return records.select(
         "request_id",
         (F.col("place") + 1).alias("record_no"),
         "received_at",
-        *categorical,
-        *(to_number(F.col(name)).alias(name) for name in numeric),
+        *(texts[name].alias(name) for name in categorical),
+        *(to_number(texts[name]).alias(name) for name in numeric),
     )

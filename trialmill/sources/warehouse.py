@@ -18,6 +18,7 @@ from trialmill.schema import Feed
 
 # A load's place in the table's order, and the name under which a restarted job recognises it.
 LOAD_COLUMNS = ("load_no", "load_id")
+OPENING_LOAD = "opening"
 
 
 def _checked(name: str, pattern: str) -> str:
@@ -49,7 +50,7 @@ class Table:
         return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        return self.spark.sql(f"SELECT * FROM {self._relation()}")
 
     def create(self, schema: StructType | str, by_load: bool = False, location: str | None = None) -> "Table":
         """Create the table unless it exists, empty or over the files at ``location``."""
@@ -62,9 +63,19 @@ class Table:
         )
         return self
 
+    def start_from(self, query: str) -> "Table":
+        """Create the table as a shallow copy, whose first load is what a query over other tables returns.
+
+        Those rows are read in place, through the view ``<table>_opening``, and are never changed.
+        """
+        first_load = f"SELECT *, 1 AS load_no, '{OPENING_LOAD}' AS load_id FROM ({query})"
+        self.spark.sql(f"CREATE VIEW {self._opening} AS {first_load}")
+        return self.create(self.spark.table(self._opening).schema, by_load=True)
+
     def loads(self) -> dict[str, int]:
         """The number of every finished load by its id, the oldest first."""
-        return dict(self._partitions())
+        opening = {OPENING_LOAD: 1} if self._is_shallow_copy() else {}
+        return opening | dict(self._partitions())
 
     def next_load_no(self) -> int:
         return max(self.loads().values(), default=0) + 1
@@ -105,20 +116,33 @@ class Table:
             self._add_load(load_id or unique_name("rebuild"), folder)
             if superseded:
                 self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(superseded)}")
+            if self._is_shallow_copy():
+                self.spark.sql(f"DROP VIEW {self._opening}")
         else:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(folder)}")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def publish_view(self, select: str = "*", where: str = "true") -> DataFrame:
         """Create or replace the view ``<table>_view`` and return it."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}_view AS SELECT {select} FROM {self.name} WHERE {where}")
+        query = f"SELECT {select} FROM {self._relation()} WHERE {where}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}_view AS {query}")
         return self.read_view()
 
     def read_view(self) -> DataFrame:
         return self.spark.table(f"{self.name}_view")
 
+    @property
+    def _opening(self) -> str:
+        return f"{self.name}_{OPENING_LOAD}"
+
+    def _is_shallow_copy(self) -> bool:
+        return self.spark.catalog.tableExists(self._opening)
+
+    def _relation(self) -> str:
+        return f"(TABLE {self._opening} UNION ALL TABLE {self.name})" if self._is_shallow_copy() else self.name
+
     def _takes_loads(self) -> bool:
-        return self.exists() and "load_id" in self.read().columns
+        return self.exists() and "load_id" in self.spark.table(self.name).columns
 
     def _partitions(self) -> list[tuple[str, int]]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self._takes_loads() else []
