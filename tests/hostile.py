@@ -24,7 +24,9 @@ SAFETY_DOCUMENTS = [
     '{"StudyID":"S"},{"StudyID":"T"}', '{"StudyID":"S"}]', "{'StudyID':'S'}", ' {"Severity" : "SEVERE"}\t',
     '{"StudyID":12,"PatientID":true,"DrugName":"\\u00e9\\n\\"","EventType":{"a":[1,2.5]},"Severity":null}',
 ]
-HEADERS = ["", "\N{BYTE ORDER MARK}", "EventDate,StudyID,StudyID", '"StudyID",Age,"x,y",', " StudyID,EventDate,EventDate"]
+HEADERS = [
+    "", "\N{BYTE ORDER MARK}", "EventDate,StudyID,StudyID", '"StudyID",Age,"x,y",', " StudyID,EventDate,EventDate",
+]
 REQUESTS = [
     ("application/json", body)
     for body in (
@@ -47,7 +49,10 @@ def _extra_rows(name: str) -> list[dict]:
         "raw_safety": [{"raw_json": text} for text in SAFETY_DOCUMENTS],
         "score_requests": [{"content_type": kind, "request_body": body} for kind, body in REQUESTS],
         "source_files": [
-            *({"dataset": "trials", "file_format": "Csv", "file_text": f"{head}\r\nx,y\n{trial_lines}"} for head in HEADERS),
+            *(
+                {"dataset": "trials", "file_format": "Csv", "file_text": f"{head}\r\nx,y\n{trial_lines}"}
+                for head in HEADERS
+            ),
             *({"dataset": "safety", "file_format": "json", "file_text": text} for text in documents),
             {"dataset": "safety", "file_format": "JSON", "file_text": "\r\n".join(documents)},
             {"dataset": "safety", "file_format": "json", "file_text": " [\n\N{EM SPACE}] "},

@@ -29,7 +29,8 @@ EVENT = ENROLLMENT | {"event_type": "Rash", "severity": "Mild", "event_duration_
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """Rows given as tuples or dictionaries, under a Spark DDL schema."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark, schema: str, rows: list) -> DataFrame:

@@ -135,7 +135,8 @@ def test_split_queries_hold_out_three_tenths_of_each_class(spark, any_data):
     assert Counter(held_out(exact).values()) == dict(exact.select("severity", "class_test_rows").collect())
     for assigned in (exact, dataset_queries.build_training_dataset(spark, any_data)):
         rows = assigned.select("severity", "split").collect()
-        sizes, tests = Counter(row.severity for row in rows), Counter(row.severity for row in rows if row.split == "test")
+        sizes = Counter(row.severity for row in rows)
+        tests = Counter(row.severity for row in rows if row.split == "test")
         assert tests.total() == -(-3 * len(rows) // 10)
         assert all(abs(tests[label] - tests.total() * size / len(rows)) <= 1 for label, size in sizes.items())
 

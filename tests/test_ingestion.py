@@ -31,7 +31,9 @@ def test_merge_rules(spark, rule, inserted):
     assert column(absent_rows(staged, stored, TRIALS.merge_keys, rule), "row_id") == inserted
 
 
-@pytest.mark.parametrize("source", [Source("ftp", "csv"), Source(STORE, "csv"), Source(STAGING, "json"), Source(FILES, "csv")])
+@pytest.mark.parametrize(
+    "source", [Source("ftp", "csv"), Source(STORE, "csv"), Source(STAGING, "json"), Source(FILES, "csv")]
+)
 def test_wrong_sources_are_refused(warehouse, source):
     with pytest.raises(InputError):
         ingestion.ingest(warehouse, TRIALS, source, "batch")
@@ -39,7 +41,11 @@ def test_wrong_sources_are_refused(warehouse, source):
 
 @pytest.mark.parametrize(
     ("lines", "strict", "error"),
-    [([], False, EmptyBatchError), ([None, " ", '"open'], False, EmptyBatchError), ([LINE, '"open'], True, MalformedRecordError)],
+    [
+        ([], False, EmptyBatchError),
+        ([None, " ", '"open'], False, EmptyBatchError),
+        ([LINE, '"open'], True, MalformedRecordError),
+    ],
 )
 def test_a_refused_batch_writes_nothing(spark, warehouse, lines, strict, error):
     warehouse.raw(TRIALS).replace(raw_rows(spark, TRIALS, lines))

@@ -64,7 +64,9 @@ def test_logistic_coefficients_reach_the_minimum_that_newtons_method_finds(spark
     for _ in range(15):
         p = probabilities(best)
         gradient = ((p - truth).T * weights) @ inputs + best * penalised
-        curvature = [[(inputs.T * weights * p[:, i] * ((i == j) - p[:, j])) @ inputs for j in range(3)] for i in range(3)]
+        curvature = [
+            [(inputs.T * weights * p[:, i] * ((i == j) - p[:, j])) @ inputs for j in range(3)] for i in range(3)
+        ]
         hessian = np.block(curvature) + np.diag(np.tile(penalised, 3) + 1e-6)
         best -= np.linalg.solve(hessian, gradient.ravel()).reshape(best.shape)
 

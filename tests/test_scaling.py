@@ -72,12 +72,14 @@ def test_a_batch_is_broadcast_only_if_it_is_small(spark):
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, small_data):
-    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", executed_plan(datasets.severity_distribution(spark, small_data)))
+    plan = executed_plan(datasets.severity_distribution(spark, small_data))
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
     assert scans and not re.search("gender|weight_kg|enrolled_date|created_at", " ".join(scans))
 
 
 @pytest.mark.parametrize(
-    "query", [quality.trial_risk_features, quality.rejected_safety_rows, quality.build_stage_counts, datasets.dataset_preview]
+    "query",
+    [quality.trial_risk_features, quality.rejected_safety_rows, quality.build_stage_counts, datasets.dataset_preview],
 )
 def test_cleaning_stays_in_the_jvm_and_joins_only_on_keys(spark, small_data, query):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", executed_plan(query(spark, small_data)))

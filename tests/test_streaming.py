@@ -1,5 +1,6 @@
 """Streams fed in three shuffled batches, with a crash in between, end as the batch jobs do."""
 
+from functools import partial
 from itertools import count
 from unittest.mock import patch
 
@@ -50,7 +51,7 @@ def run_with_crash(tmp_path):
 
 def test_each_delivered_line_lands_once(hostile_data, warehouse, arriving, run_with_crash):
     target = warehouse.table("landed")
-    run_with_crash(lambda schedule: loading.land_stream(arriving("source_files"), TRIALS, target, schedule), target)
+    run_with_crash(partial(loading.land_stream, arriving("source_files"), TRIALS, target), target)
     expected = run_sql(hostile_data, files_sql.DATED_TRIAL_LINES)
     assert_same_rows(target.read().select(*expected.column_names), expected)
 
@@ -66,7 +67,7 @@ def test_the_lowest_id_wins_even_if_it_comes_last(
     warehouse = tables.sandbox(spark, hostile_data, copy=(f"psa_{feed.name}",))
     store, raw = warehouse.store(feed), f"raw_{feed.name}"
     run_with_crash(
-        lambda schedule: loading.ingest_stream(warehouse, feed, arriving(raw), schedule), store, after_writing=after_writing
+        partial(loading.ingest_stream, warehouse, feed, arriving(raw)), store, after_writing=after_writing
     )
     gained = store.read().where("load_id != 'opening'").select(F.col("row_id").alias("id"), *feed.columns)
     assert_same_rows(gained, run_sql(hostile_data, statement))
@@ -77,13 +78,13 @@ def test_the_lowest_id_wins_even_if_it_comes_last(
 
 def test_each_distinct_event_becomes_one_model_row(spark, hostile_data, warehouse, arriving, run_with_crash):
     target, trials = warehouse.table("live"), tables.read(spark, hostile_data, "psa_trials")
-    run_with_crash(lambda schedule: events.model_rows_stream(arriving("psa_safety"), trials, target, schedule), target)
+    run_with_crash(partial(events.model_rows_stream, arriving("psa_safety"), trials, target), target)
     assert_same_rows(target.read().drop(*LOAD_COLUMNS), run_sql(hostile_data, streams_sql.STREAMED_MODEL_ROWS))
 
 
 def test_daily_counts_count_each_report_once(hostile_data, warehouse, arriving, run_with_crash):
     target = warehouse.table("counts")
-    run_with_crash(lambda schedule: events.daily_severity_stream(arriving("raw_safety"), target, schedule), target, "replace")
+    run_with_crash(partial(events.daily_severity_stream, arriving("raw_safety"), target), target, "replace")
     assert_same_rows(target.read(), run_sql(hostile_data, streams_sql.DAILY_SEVERITY_COUNTS))
 
 
@@ -92,7 +93,7 @@ def test_each_request_is_answered_or_refused_once(
 ):
     answered, refused = warehouse.table(scoring.PREDICTIONS_TABLE), warehouse.table(scoring.REFUSALS_TABLE)
     requests = arriving("score_requests")
-    run_with_crash(lambda schedule: scoring.score_stream(warehouse, requests, model_folder, schedule), answered)
+    run_with_crash(partial(scoring.score_stream, warehouse, requests, model_folder), answered)
     in_batch = score_requests(tables.read(spark, hostile_data, "score_requests"), model_folder, str(tmp_path))
     assert_same_rows(answered.read().drop(*LOAD_COLUMNS), in_batch)
     verdicts = files.validate_score_requests(spark, hostile_data).where("status IN ('unsupported', 'malformed')")

@@ -114,7 +114,8 @@ def test_the_experiment_keeps_its_dataset_and_saves_the_best_model(spark, small_
     warehouse = tables.sandbox(spark, small_data, link=("psa_trials", "psa_safety"))
     results = training.run_experiment(warehouse, Source(STORE, "csv"), Source(STORE, "json"), str(tmp_path)).collect()
     best = max(results, key=lambda row: row.accuracy)
-    assert [(row.model_name, row.selected) for row in results] == [(name, name == best.model_name) for name in CANDIDATES]
+    assert tuple(row.model_name for row in results) == CANDIDATES
+    assert [row for row in results if row.selected] == [best]
     assert SeverityModel.load(spark, f"{tmp_path}/model").name == best.model_name
     assert best.accuracy > 0.7
     assert best.test_rows == -(-3 * best.dataset_rows // 10)

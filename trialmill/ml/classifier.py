@@ -1,6 +1,7 @@
 """What a candidate classifier has to offer, and helpers for those built from Spark ML models."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any, Protocol, Self, TypeVar
 
 from pyspark import SparkContext
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trialmill.ml.preparation import Preparation, nominal
 from trialmill.ml.training_set import TrainingSet
+from trialmill.runtime import concurrently
 
 Model = TypeVar("Model", bound=JavaModel)
 
@@ -37,10 +39,16 @@ def against_the_rest(vectors: DataFrame, index: int) -> DataFrame:
     return vectors.select("features", nominal(F.col("label") == index, "label", 2))
 
 
+def per_class(training: TrainingSet, fit: Callable[[int], Model]) -> list[Model]:
+    """Fit one model per class index, side by side."""
+    return concurrently(training.spark, [partial(fit, index) for index in range(len(training.classes))])
+
+
 def with_raw_outputs(vectors: DataFrame, models: Sequence[Transformer]) -> tuple[DataFrame, list[Column]]:
     """Apply several Spark ML classifiers in one pass. Returns the rows and each model's raw scores."""
     for number, model in enumerate(models):
-        vectors = model.transform(vectors).select(*vectors.columns, vector_to_array("rawPrediction").alias(f"_raw_{number}"))
+        raw_scores = vector_to_array("rawPrediction").alias(f"_raw_{number}")
+        vectors = model.transform(vectors).select(*vectors.columns, raw_scores)
     return vectors, [F.col(f"_raw_{number}") for number in range(len(models))]
 
 

@@ -166,7 +166,8 @@ class Neighbours:
         return lookup(located, merged, _POINT).drop(*_POINT)
 
     def score(self, cases: DataFrame, preparation: Preparation) -> DataFrame:
-        votes = (F.size("neighbours") - F.size(F.array_remove("neighbours.label", float(index))) for index in range(self.classes))
+        voters = F.col("neighbours.label")
+        votes = (F.size(voters) - F.size(F.array_remove(voters, float(index))) for index in range(self.classes))
         return self.with_neighbours(cases, preparation).withColumn("scores", F.array(*votes).cast("array<int>"))
 
     def save(self, folder: str) -> dict[str, Any]:

@@ -109,7 +109,9 @@ class Preparation:
         parts = [f"_{name}_slots" for name in (*self.vocabularies, *self.hash_slots)]
         parts += [f"_{name}" for name in self.medians]
         assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
-        return assembled.select(*cases.columns, "features")
+        # Slots described as binary would send tree models down their much slower path for categories.
+        plain = {"ml_attr": {"num_attrs": len(self.terms)}}
+        return assembled.select(*cases.columns, F.col("features").alias("features", metadata=plain))
 
 
 def _learn_categories(

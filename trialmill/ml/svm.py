@@ -6,7 +6,6 @@ margins (Platt, 1999).
 """
 
 from dataclasses import dataclass, fields
-from functools import partial
 from typing import Any, Self
 
 import numpy as np
@@ -17,11 +16,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmill.ml.classifier import against_the_rest, with_raw_outputs, without_summary
+from trialmill.ml.classifier import against_the_rest, per_class, with_raw_outputs, without_summary
 from trialmill.ml.preparation import Preparation
 from trialmill.ml.training_set import TrainingSet
 from trialmill.rules import SEED
-from trialmill.runtime import cached, concurrently
+from trialmill.runtime import cached
 
 LANDMARKS = 256
 PENALTY = 1.0
@@ -86,7 +85,7 @@ class KernelMachine:
                 estimator = LinearSVC(maxIter=MAX_ITERATIONS, **shared)
                 return without_summary(estimator.fit(against_the_rest(mapped, index)))
 
-            machines = concurrently(training.spark, [partial(separate, index) for index in range(len(training.classes))])
+            machines = per_class(training, separate)
             rows, outputs = with_raw_outputs(mapped, machines)
             margins = rows.select("label", array_to_vector(F.array(*(raw[1] for raw in outputs))).alias("features"))
             platt = LogisticRegression(family="multinomial", **shared).fit(margins)

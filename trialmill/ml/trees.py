@@ -14,11 +14,11 @@ from pyspark.ml.classification import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmill.ml.classifier import against_the_rest, with_raw_outputs, without_summary
+from trialmill.ml.classifier import against_the_rest, per_class, with_raw_outputs, without_summary
 from trialmill.ml.preparation import Preparation
 from trialmill.ml.training_set import TrainingSet
 from trialmill.rules import SEED
-from trialmill.runtime import concurrently
+from trialmill.runtime import concurrently, task_count
 
 FOREST_TREES = 300
 FOREST_DEPTH = 12
@@ -65,14 +65,23 @@ class Forest(_Ensemble):
 
     @classmethod
     def fit(cls, training: TrainingSet, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> Self:
-        groves = [
-            RandomForestClassifier(
-                numTrees=min(GROVE_TREES, trees - grown), maxDepth=depth, weightCol="weight", seed=SEED + number * 2**20
+        def grow(first_tree: int) -> RandomForestClassificationModel:
+            grove = RandomForestClassifier(
+                numTrees=min(GROVE_TREES, trees - first_tree),
+                maxDepth=depth,
+                weightCol="weight",
+                # Spark adds the partition number to the seed, so the groves' seeds must lie far apart.
+                seed=SEED + first_tree * 2**20,
+                cacheNodeIds=True,
+                checkpointInterval=-1,
             )
-            for number, grown in enumerate(range(0, trees, GROVE_TREES))
-        ]
-        fitted = concurrently(training.spark, [partial(grove.fit, training.vectors) for grove in groves])
-        return cls([without_summary(grove) for grove in fitted])
+            return without_summary(grove.fit(training.vectors))
+
+        return cls(concurrently(training.spark, [partial(grow, first) for first in range(0, trees, GROVE_TREES)]))
+
+    def score(self, cases: DataFrame, preparation: Preparation) -> DataFrame:
+        # Walking all trees costs a row hundreds of times what a shuffle does, so every core gets a share.
+        return super().score(cases.repartition(task_count(cases.sparkSession)), preparation)
 
     def combine(self, outputs: list[Column]) -> list[Column]:
         classes = range(self.members[0].numClasses)
@@ -90,7 +99,7 @@ class Boosting(_Ensemble):
             estimator = GBTClassifier(maxIter=steps, stepSize=BOOSTING_RATE, maxDepth=BOOSTING_DEPTH, seed=SEED)
             return estimator.fit(against_the_rest(training.vectors, index))
 
-        return cls(concurrently(training.spark, [partial(boost, index) for index in range(len(training.classes))]))
+        return cls(per_class(training, boost))
 
     def combine(self, outputs: list[Column]) -> list[Column]:
         return [margins[1] for margins in outputs]

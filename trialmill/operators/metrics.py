@@ -94,15 +94,17 @@ def metrics_documents(predictions: DataFrame, by: Sequence[str] = ()) -> DataFra
     """Per model: ``scored_rows``, ``correct_rows`` and the JSON ``document`` that the accuracy gate reads."""
 
     def entry(line: Column) -> Column:
-        scores = F.struct(*(line[score].alias(member) for score, member in SCORES.items()), line["support"].alias("support"))
-        return F.struct(line["label"], F.to_variant_object(scores))
+        scores = (line[score].alias(member) for score, member in SCORES.items())
+        return F.struct(line["label"], F.to_variant_object(F.struct(*scores, line["support"].alias("support"))))
 
     # A class that bears the name of a summary gives way to the summary.
     lines = F.filter("lines", lambda line: line["is_average"] | ~line["label"].isin("accuracy", MACRO, WEIGHTED))
     report = F.map_concat(
-        F.map_from_entries(F.transform(lines, entry)), F.create_map(F.lit("accuracy"), F.col("accuracy").cast("variant"))
+        F.map_from_entries(F.transform(lines, entry)),
+        F.create_map(F.lit("accuracy"), F.col("accuracy").cast("variant")),
     )
-    metrics = F.struct(F.struct(F.col("accuracy").alias("value")).alias("accuracy"), report.alias("classification_report"))
+    headline = F.struct(F.col("accuracy").alias("value"))
+    metrics = F.struct(headline.alias("accuracy"), report.alias("classification_report"))
     document = F.to_json(F.struct(metrics.alias("classification_metrics")))
     return _evaluations(predictions, by).select(*by, "scored_rows", "correct_rows", document.alias("document"))
 

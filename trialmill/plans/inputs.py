@@ -59,7 +59,7 @@ def with_origin(records: DataFrame) -> DataFrame:
 
 def set_aside(decoded: DataFrame, quarantine: Table, strict: bool = False, load_id: str | None = None) -> DataFrame:
     """Put unreadable records in quarantine, or fail on the first if ``strict``. Returns the readable ones."""
-    rejected = with_origin(decoded).where(F.col("problem").isNotNull()).select("row_id", "record_no", "problem", "raw_text")
+    rejected = with_origin(decoded).select("row_id", "record_no", "problem", "raw_text").dropna(subset="problem")
     if not strict:
         quarantine.append(rejected, load_id or unique_name("read"))
     elif first := rejected.first():

@@ -14,7 +14,7 @@ def _filled(name: str) -> str:
     if name in MEASUREMENTS:
         fill = f"SELECT median({_present(name)}) FROM {sql.TRAINING}"
     else:
-        fill = f"SELECT {name} FROM {sql.TRAINING} WHERE {name} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1"
+        fill = f"SELECT {name} FROM {sql.TRAINING} GROUP BY 1 ORDER BY count({name}) DESC, 1 LIMIT 1"
     return f"coalesce({_present(name)}, ({fill})) AS {name}"
 
 

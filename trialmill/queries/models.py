@@ -130,13 +130,15 @@ def train_and_register_from_files(spark: SparkSession, data_dir: str) -> DataFra
 def run_model_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all five candidates on the full dataset and save the best; one row per candidate."""
     warehouse = tables.sandbox(spark, data_dir, link=("psa_trials", "psa_safety"))
-    return training.run_experiment(warehouse, Source(STORE, "csv"), Source(STORE, "json"), warehouse.folder("experiment"))
+    sources = Source(STORE, "csv"), Source(STORE, "json")
+    return training.run_experiment(warehouse, *sources, warehouse.folder("experiment"))
 
 
 def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the logged requests with a saved model; one row per scored record."""
     requests = tables.read(spark, data_dir, "score_requests")
-    return scoring.score_requests(requests, saved_model(spark, data_dir), scratch_folder(spark, "scores")).drop("received_at")
+    scored = scoring.score_requests(requests, saved_model(spark, data_dir), scratch_folder(spark, "scores"))
+    return scored.drop("received_at")
 
 
 def files_to_registered_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ def _drain(spark: SparkSession) -> Schedule:
 def stream_land_trial_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the trial files as they arrive; returns the staging table."""
     target = Warehouse.scratch(spark).table("landed_trials")
-    loading.land_stream(tables.stream(spark, data_dir, "source_files"), TRIALS, target, _drain(spark)).awaitTermination()
+    arriving = tables.stream(spark, data_dir, "source_files")
+    loading.land_stream(arriving, TRIALS, target, _drain(spark)).awaitTermination()
     return target.read().select("file_id", "line_no", "raw_csv", "landed_at")
 
 

@@ -33,6 +33,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to occupy the cluster, for steps whose cost the size of their input does not show."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def unique_name(prefix: str) -> str:
     """A name for a folder, load or database that no other run has."""
     return f"{prefix}_{uuid.uuid4().hex[:16]}"

@@ -145,29 +145,27 @@ def _explode_lines(files: DataFrame) -> DataFrame:
 
 def _number_lines(scan: DataFrame, ids: DataFrame) -> DataFrame:
     """Number the lines of files that many tasks read: by place in their block, plus the blocks before."""
-    filled = has_content(F.col("line"))
     # Tasks count as they read, and the counts hold only for this one scan, so it is written down. The second
-    # counter sees blank lines twice, which makes its lead over the first the number of blank lines so far.
+    # counter sees filled lines twice, so its lead over the first is the number of filled lines so far.
+    filled = has_content(F.col("line"))
     lines = materialize(
         scan.select("path", F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
-        .withColumn("seen", F.monotonically_increasing_id())
-        .withColumn("first_pass", F.explode(F.when(filled, F.lit([True])).otherwise(F.lit([True, False]))))
-        .withColumns({"blanks": F.monotonically_increasing_id() - F.col("seen"), "filled": filled})
-        .where("first_pass")
+        .withColumns({"line_no": F.monotonically_increasing_id(), "filled": filled})
+        .withColumn("original", F.explode(F.when(F.col("filled"), F.lit([True, False])).otherwise(F.lit([True]))))
+        .withColumn("filled_no", F.monotonically_increasing_id() - F.col("line_no"))
+        .where("original")
     )
-    earlier = Window.partitionBy("path").orderBy("block")
+
+    def shift(counter: str, size: Column) -> Column:
+        in_earlier_blocks = F.sum(size).over(Window.partitionBy("path").orderBy("block")) - size
+        return (in_earlier_blocks + 1 - F.min(counter)).alias(f"{counter}_shift")
+
     blocks = lines.groupBy("path", "block").agg(
-        (F.sum(F.count("*")).over(earlier) - F.count("*") - F.min("seen") + 1).alias("line_shift"),
-        (
-            F.sum(F.count_if("filled")).over(earlier) - F.count_if("filled") - F.min(F.col("seen") - F.col("blanks")) + 1
-        ).alias("filled_shift"),
-    )
-    return lookup(lines.where("filled"), materialize(blocks.join(ids, "path")), ["path", "block"]).select(
-        "file_id",
-        (F.col("seen") + F.col("line_shift")).alias("line_no"),
-        (F.col("seen") - F.col("blanks") + F.col("filled_shift")).alias("filled_no"),
-        "line",
+        shift("line_no", F.count("*")), shift("filled_no", F.count_if("filled"))
     )
+    placed = lookup(lines.where("filled"), materialize(blocks.join(ids, "path")), ["path", "block"])
+    numbers = ((F.col(counter) + F.col(f"{counter}_shift")).alias(counter) for counter in ("line_no", "filled_no"))
+    return placed.select("file_id", *numbers, "line")
 
 
 def judge_files(source_files: DataFrame) -> DataFrame:

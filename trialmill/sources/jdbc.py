@@ -22,8 +22,11 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
         """The database named by ``spark.trialmill.jdbc.*``, if any, with the password from the environment."""
-        settings = spark.conf.getAll.items()
-        options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
+        options = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
         if PASSWORD_VARIABLE in os.environ:
             options["password"] = os.environ[PASSWORD_VARIABLE]
         return cls(options) if "url" in options else None
@@ -49,7 +52,9 @@ class Database:
         if split_by:
             low, high = reader.load().agg(F.min(split_by), F.max(split_by)).collect()[0]
             if low is not None:
-                reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections)
+                reader = reader.options(
+                    partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections
+                )
         return reader.load().select(*columns)
 
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:

@@ -21,15 +21,19 @@ def _record(names: Column, values: Column) -> Column:
 
 
 def _json_records(frame: Column, text: Column, body: Column) -> Column:
+    """The records of a body that was parsed as an array. An element that is no object gives a null record."""
+
+    def record(item: Column) -> Column:
+        # Reversed, so that the last of a repeated name is found first.
+        return F.when(item.isNotNull(), _record(F.reverse(F.map_keys(item)), F.reverse(F.map_values(item))))
+
     objects = json_text.framed_value(frame, text)
-    whole = F.when(json_text.opens_array(body) | (F.size(objects) == 1), objects)
-    # Reversed, so that the last of a repeated name is found first.
-    return F.transform(
-        whole, lambda item: F.when(item.isNotNull(), _record(F.reverse(F.map_keys(item)), F.reverse(F.map_values(item))))
-    )
+    return F.when(json_text.opens_array(body) | (F.size(objects) == 1), F.transform(objects, record))
 
 
 def _csv_records(lines: Column, header: Column) -> Column:
+    """The records below a header. A line that cannot be read gives a null record."""
+
     def record(line: Column, fields: Column) -> Column:
         fits = record_problem(line, fields, F.size(header)).isNull()
         return F.when(fits, _record(header, F.transform(fields, null_if_marker)))
@@ -63,7 +67,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .when(F.forall("records", lambda record: record.isNotNull()), "ok")
         .otherwise("malformed")
     )
-    return parsed.select(*requests.columns, status.alias("status"), F.when(status == "ok", F.col("records")).alias("records"))
+    records = F.when(F.col("status") == "ok", F.col("records")).alias("records")
+    return parsed.withColumn("status", status).select(*requests.columns, "status", records)
 
 
 def aligned_records(parsed: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:

@@ -23,7 +23,9 @@ class Schedule:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, rows: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``handle`` with each micro-batch and a load id, which is the same when a batch is replayed."""
 
         def handle_batch(batch: DataFrame, batch_no: int) -> None:
