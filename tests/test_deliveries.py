@@ -8,7 +8,7 @@ import pytest
 from tests.support import NOON, assert_same_rows, column, frame, settings
 from trialmill.errors import InputError, MalformedRecordError
 from trialmill.plans import landing
-from trialmill.queries import files, tables
+from trialmill.queries import files, streams, tables
 from trialmill.schema import REQUEST_SCHEMA, SAFETY, TRIALS
 from trialmill.sources.decoding import decode_files
 from trialmill.sources.deliveries import Deliveries, header_drift
@@ -43,9 +43,10 @@ def assert_landed_as_python_reads(landed, texts: dict[int, str]) -> None:
     assert not any("\n" in row.raw_json or "\r" in row.raw_json for row in rows)
 
 
-def test_safety_files_land_as_python_reads_them(spark, any_data):
+@pytest.mark.parametrize("query", [files.land_safety_files, streams.stream_land_safety_files])
+def test_safety_files_land_as_python_reads_them(spark, any_data, query):
     texts = dict(tables.deliveries(spark, any_data, SAFETY).files.collect())
-    assert_landed_as_python_reads(files.land_safety_files(spark, any_data), texts)
+    assert_landed_as_python_reads(query(spark, any_data), texts)
 
 
 def test_array_elements_of_every_type_keep_their_value(spark, warehouse):

@@ -26,6 +26,7 @@ STATEMENTS = {
     files.land_trial_files: files_sql.LANDED_TRIAL_LINES,
     files.read_trial_files: files_sql.TRIAL_FILE_RECORDS,
     files.read_safety_files: files_sql.SAFETY_FILE_RECORDS,
+    files.quarantined_file_records: files_sql.UNREADABLE_FILE_RECORDS,
     files.decode_trial_lines: files_sql.DECODED_TRIAL_LINES,
     files.convert_trial_files: files_sql.CONVERTED_TRIAL_RECORDS,
     files.case_csv_roundtrip: files_sql.HANDED_OVER_CASES,
@@ -37,6 +38,7 @@ STATEMENTS = {
     loads.ingest_safety_from_files: loads_sql.SAFETY_AFTER_FILE_BATCH,
     loads.rebuild_trials_psa: loads_sql.REBUILT_TRIALS,
     loads.rebuild_safety_psa: loads_sql.REBUILT_SAFETY,
+    loads.rebuild_trials_from_structured: loads_sql.PASSED_THROUGH_TRIALS,
     loads.promote_new_trials: loads_sql.TWICE_PROMOTED_TRIALS,
     loads.promote_safety_events_once: loads_sql.ONCE_PROMOTED_SAFETY,
     loads.promote_trials_ignoring_case: loads_sql.CASE_BLIND_OUTCOMES,

@@ -138,12 +138,18 @@ def test_each_accepted_request_gets_one_response_in_record_order(spark, model_fo
     ]
     requests = frame(spark, REQUEST_SCHEMA, [(number, *body, NOON) for number, body in enumerate(bodies)] * 2)
     scoring.score_requests(requests, model_folder, str(tmp_path))
-    responses = folders.read_json_lines(spark, f"{tmp_path}/responses", "request_id bigint, predictions array<string>")
+    responses = scoring.read_responses(spark, str(tmp_path))
     refused = folders.read_json_lines(spark, f"{tmp_path}/refused", "request_id bigint, status string")
     assert sorted(responses.collect()) == [(0, ["Mild", "Severe", "Mild"]), (1, ["Severe", "Mild"]), (2, [])]
     assert sorted(refused.collect()) == [(4, "unsupported"), (5, "malformed")]
 
 
+def test_a_response_is_as_long_as_its_request(spark, hostile_data):
+    accepted = files.validate_score_requests(spark, hostile_data).where("status = 'ok'").drop("status")
+    lengths = [(row.request_id, len(row.predictions)) for row in models.score_responses(spark, hostile_data).collect()]
+    assert sorted(lengths) == sorted(accepted.collect())
+
+
 @pytest.mark.parametrize("query", [models.score_request_batch, models.files_to_registered_model])
 def test_every_aligned_record_is_scored(spark, hostile_data, query):
     scored = query(spark, hostile_data).collect()

@@ -6,12 +6,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialmill.errors import InputError
 from trialmill.operators.merge import MergeRule
 from trialmill.plans import datasets, end_to_end, evaluation, ingestion, landing, scoring, training
 from trialmill.plans.inputs import FILES, STAGING, STORE, Source
 from trialmill.rules import CANDIDATES, MIN_ACCURACY
 from trialmill.runtime import build_session
 from trialmill.schema import DELIVERY_SCHEMA, FEEDS, REQUEST_SCHEMA, SAFETY, TRIALS
+from trialmill.sources.jdbc import SETTINGS_PREFIX, Database
 from trialmill.sources.warehouse import Warehouse
 from trialmill.streaming import events, loading
 from trialmill.streaming.batches import Schedule, read_stream
@@ -33,6 +35,10 @@ _OPTIONS = {
     **{f"{name}-source": {"default": STORE, "choices": [FILES, STAGING, STORE]} for name in FEEDS},
     **{f"{name}-format": {"default": feed.file_format} for name, feed in FEEDS.items()},
     **{f"{name}-location": {"help": "folder of the files, or a table"} for name in FEEDS},
+    "view": {"required": True, "help": "table or view, with its database"},
+    "remote-table": {"required": True, "help": f"table in the database that {SETTINGS_PREFIX}url names"},
+    "split-by": {"help": "integer column by which the table is read in parallel"},
+    "mode": {"default": "append", "choices": ["append", "reload", "recreate"]},
     "run-id": {"required": True, "help": "name of this run; give it again to resume after a stop"},
     "strict": _FLAG | {"help": "fail on an unreadable record instead of setting it aside"},
     "null-safe": _FLAG | {"help": "let null keys match each other"},
@@ -75,6 +81,12 @@ def _sources(args: argparse.Namespace) -> tuple[Source, Source]:
     )
 
 
+def _remote(spark: SparkSession) -> Database:
+    if (database := Database.from_settings(spark)) is None:
+        raise InputError(f"Name the database in {SETTINGS_PREFIX}url.")
+    return database
+
+
 def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(args.requests)
 
@@ -120,6 +132,19 @@ def _rebuild(spark, args):
     ingestion.rebuild_store(Warehouse(spark, args.database), FEEDS[args.feed], strict=args.strict)
 
 
+@_job("import-store", "database", "feed", "remote-table", "split-by", "strict")
+def _import_store(spark, args):
+    """Replace the store by a raw or structured table of a relational database."""
+    rows = _remote(spark).read(spark, args.remote_table, args.split_by)
+    ingestion.rebuild_store(Warehouse(spark, args.database), FEEDS[args.feed], rows, args.strict)
+
+
+@_job("export", "view", "remote-table", "mode")
+def _export(spark, args):
+    """Copy a table or view to a relational database."""
+    getattr(_remote(spark), args.mode)(spark.table(args.view), args.remote_table)
+
+
 @_job("build", "database", *_SOURCES, "output", "strict")
 def _build(spark, args):
     """Build, publish and split the full dataset."""

@@ -1,7 +1,6 @@
 """What a candidate classifier has to offer, and helpers for those built from Spark ML models."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 from typing import Any, Protocol, Self, TypeVar
 
 from pyspark import SparkContext
@@ -11,9 +10,8 @@ from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmill.ml.preparation import Preparation, nominal
-from trialmill.ml.training_set import TrainingSet
-from trialmill.runtime import concurrently
+from trialmill.ml.preparation import Preparation
+from trialmill.ml.training_set import TrainingSet, nominal_label
 
 Model = TypeVar("Model", bound=JavaModel)
 
@@ -36,12 +34,7 @@ class Classifier(Protocol):
 
 def against_the_rest(vectors: DataFrame, index: int) -> DataFrame:
     """The vectors with a binary label: 1 for the class of that index."""
-    return vectors.select("features", nominal(F.col("label") == index, "label", 2))
-
-
-def per_class(training: TrainingSet, fit: Callable[[int], Model]) -> list[Model]:
-    """Fit one model per class index, side by side."""
-    return concurrently(training.spark, [partial(fit, index) for index in range(len(training.classes))])
+    return vectors.select("features", nominal_label(F.col("label") == index, 2))
 
 
 def with_raw_outputs(vectors: DataFrame, models: Sequence[Transformer]) -> tuple[DataFrame, list[Column]]:

@@ -27,6 +27,7 @@ class Logistic:
 
     @classmethod
     def fit(cls, training: TrainingSet) -> Self:
+        vectors = training.vectors
         # Spark averages the loss, so the penalty is divided by the number of rows too.
         estimator = LogisticRegression(
             family="multinomial",
@@ -36,7 +37,7 @@ class Logistic:
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,
         )
-        model = estimator.fit(training.vectors)
+        model = estimator.fit(vectors)
         objective = model.summary.objectiveHistory[-1] * training.size
         return cls(without_summary(model), objective)
 

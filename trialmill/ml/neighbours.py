@@ -17,10 +17,10 @@ from typing import Any, Self
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmill.functions.values import repeatable_draw
+from trialmill.functions.values import constant, repeatable_draw
 from trialmill.ml import regions
 from trialmill.ml.preparation import Preparation
 from trialmill.ml.regions import Points, Region, matrix
@@ -47,8 +47,13 @@ _NEIGHBOURS_TYPE = "array<struct<distance: double, case_key: bigint, label: doub
 
 def with_points(cases: DataFrame, preparation: Preparation) -> DataFrame:
     """Add the imputed ``numbers``, and ``codes`` that are equal where the categories are."""
+
+    def code(name: str) -> Column:
+        place = F.array_position(constant(preparation.vocabularies[name], "array<string>"), preparation.filled(name))
+        return F.when(place > 0, place).otherwise(regions.UNSEEN)
+
     numbers = [preparation.filled(name) for name in preparation.medians]
-    codes = [F.coalesce(preparation.code(name), F.lit(regions.UNSEEN)) for name in preparation.vocabularies]
+    codes = [code(name) for name in preparation.vocabularies]
     codes += [F.xxhash64(preparation.filled(name)) for name in preparation.hash_slots]
     return cases.withColumns(
         {"numbers": F.array(*numbers).cast("array<double>"), "codes": F.array(*codes).cast("array<bigint>")}

@@ -4,33 +4,30 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.feature import FeatureHasher, OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.functions.values import constant, null_if_nan
+from trialmill.functions.values import null_if_nan
 from trialmill.operators.categories import category_counts, column_roles, commonest_category
 from trialmill.operators.medians import exact_medians
 from trialmill.rules import LABEL
-from trialmill.runtime import cached, concurrently
+from trialmill.runtime import concurrently
 from trialmill.schema import ARRIVAL_COLUMNS, CATEGORIES, MEASUREMENTS
 
-# A model lives in one process, so its width is bounded: a column with more values is hashed.
-MAX_VOCABULARY = 10_000
-MAX_HASH_SLOTS = 2**18
-
-
-def nominal(index: Column, name: str, values: int) -> Column:
-    """An index that declares how many values it can take, which spares Spark ML a pass over the data."""
-    return index.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
+# A model lives in one process, so no column may bring it more inputs than this.
+MAX_COLUMN_WIDTH = 2**18
+# An undeclared column with more values than this is an id rather than a category, and not worth listing.
+MAX_UNDECLARED_VOCABULARY = 10_000
 
 
 @dataclass(frozen=True)
 class Features:
-    """The columns that a model reads."""
+    """The columns that a model reads. A category column with over ``max_vocabulary`` values is hashed."""
 
     categorical: Sequence[str]
     numeric: Sequence[str]
+    max_vocabulary: int = MAX_COLUMN_WIDTH
 
     @classmethod
     def declared(cls, cases: DataFrame) -> "Features":
@@ -43,7 +40,7 @@ class Features:
     @classmethod
     def all_columns(cls, cases: DataFrame) -> "Features":
         """Every column but the label and the row's ids."""
-        return cls(*column_roles(cases.drop(LABEL, *ARRIVAL_COLUMNS)))
+        return cls(*column_roles(cases.drop(LABEL, *ARRIVAL_COLUMNS)), MAX_UNDECLARED_VOCABULARY)
 
 
 @dataclass(frozen=True)
@@ -56,11 +53,11 @@ class Preparation:
     medians: dict[str, float]
 
     @classmethod
-    def fit(cls, training: DataFrame, features: Features, max_vocabulary: int = MAX_VOCABULARY) -> "Preparation":
+    def fit(cls, training: DataFrame, features: Features) -> "Preparation":
         categories, medians = concurrently(
             training.sparkSession,
             [
-                partial(_learn_categories, training, features.categorical, max_vocabulary),
+                partial(_learn_categories, training, features.categorical, features.max_vocabulary),
                 partial(exact_medians, training, features.numeric),
             ],
         )
@@ -70,12 +67,16 @@ class Preparation:
     def features(self) -> Features:
         return Features(list(self.modes), list(self.medians))
 
+    @property
+    def indicators(self) -> list[str]:
+        """``column=value`` for every listed category."""
+        return [f"{name}={value}" for name, values in self.vocabularies.items() for value in values]
+
     @property
     def terms(self) -> list[str]:
         """The name of each slot of the input vector."""
-        indicators = [f"{name}={value}" for name, values in self.vocabularies.items() for value in values]
         hashed = [f"{name}#{slot}" for name, slots in self.hash_slots.items() for slot in range(slots)]
-        return [*indicators, *hashed, *self.medians]
+        return [*self.indicators, *hashed, *self.medians]
 
     def filled(self, name: str) -> Column:
         """A feature with its gaps filled."""
@@ -83,30 +84,18 @@ class Preparation:
             return F.coalesce(null_if_nan(F.col(name)), F.lit(self.medians[name]))
         return F.coalesce(F.col(name).cast("string"), F.lit(self.modes[name]))
 
-    def code(self, name: str) -> Column:
-        """The place of a filled category in its vocabulary; null if training never saw it."""
-        place = F.array_position(constant(self.vocabularies[name], "array<string>"), self.filled(name))
-        return F.nullifzero(place) - 1
-
     def transform(self, cases: DataFrame) -> DataFrame:
         """Add the input vector ``features``. A category that training never saw sets no indicator."""
-        # An unseen value gets the code after the vocabulary's last, which is the one the encoder drops.
-        codes = [
-            nominal(F.coalesce(self.code(name), F.lit(len(values))), f"_{name}", len(values) + 1)
-            for name, values in self.vocabularies.items()
-        ]
-        filled = [self.filled(name).alias(f"_{name}") for name in (*self.hash_slots, *self.medians)]
-        rows = cases.select("*", *codes, *filled)
+        rows = cases.withColumns({f"_{name}": self.filled(name) for name in (*self.modes, *self.medians)})
+        parts = []
         if self.vocabularies:
-            encoder = OneHotEncoder(
-                inputCols=[f"_{name}" for name in self.vocabularies],
-                outputCols=[f"_{name}_slots" for name in self.vocabularies],
-            )
-            rows = encoder.fit(rows).transform(rows)
+            own = F.array(*(F.concat(F.lit(f"{name}="), f"_{name}") for name in self.vocabularies))
+            encoder = CountVectorizerModel.from_vocabulary(self.indicators, "_categories", "_indicators")
+            rows = encoder.transform(rows.withColumn("_categories", own))
+            parts.append("_indicators")
         for name, slots in self.hash_slots.items():
-            hasher = FeatureHasher(numFeatures=slots, inputCols=[f"_{name}"], outputCol=f"_{name}_slots")
-            rows = hasher.transform(rows)
-        parts = [f"_{name}_slots" for name in (*self.vocabularies, *self.hash_slots)]
+            parts.append(f"_{name}_slots")
+            rows = FeatureHasher(numFeatures=slots, inputCols=[f"_{name}"], outputCol=parts[-1]).transform(rows)
         parts += [f"_{name}" for name in self.medians]
         assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
         # Slots described as binary would send tree models down their much slower path for categories.
@@ -120,14 +109,13 @@ def _learn_categories(
     """Each column's mode, and either its vocabulary or its number of hash slots."""
     if not columns:
         return {}, {}, {}
-    with cached(category_counts(training, columns)) as counts:
-        summary = counts.groupBy("feature").agg(commonest_category().alias("mode"), F.count("*").alias("size"))
-        found = sorted(summary.collect(), key=lambda row: columns.index(row.feature))
-        listed = [row.feature for row in found if row.size <= max_vocabulary]
-        values = counts.where(F.col("feature").isin(listed)).groupBy("feature").agg(F.collect_list("category"))
-        vocabularies = dict(values.collect())
+    counts = category_counts(training, columns)
+    summary = counts.groupBy("feature").agg(commonest_category().alias("mode"), F.count("*").alias("size"))
+    found = sorted(summary.collect(), key=lambda row: columns.index(row.feature))
+    listed = [row.feature for row in found if row.size <= max_vocabulary]
+    values = [F.sort_array(F.collect_set(F.col(name).cast("string"))).alias(name) for name in listed]
     return (
         {row.feature: row.mode for row in found},
-        {name: sorted(vocabularies[name]) for name in listed},
-        {row.feature: min(2 ** row.size.bit_length(), MAX_HASH_SLOTS) for row in found if row.feature not in listed},
+        training.agg(*values).collect()[0].asDict() if listed else {},
+        {row.feature: min(2 ** row.size.bit_length(), MAX_COLUMN_WIDTH) for row in found if row.feature not in listed},
     )

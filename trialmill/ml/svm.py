@@ -1,11 +1,13 @@
 """A support vector classifier with a radial kernel, in time linear in the number of rows.
 
 The kernel is approximated from a few landmark cases (the Nyström method; Williams and Seeger, 2001), which
-turns the problem into a linear one for Spark ML. Probabilities come from a logistic regression on the
-margins (Platt, 1999).
+turns the problem into a linear one for Spark ML. One machine per pair of classes votes for the answer, and
+probabilities come from a logistic regression on the machines' margins (Platt, 1999).
 """
 
 from dataclasses import dataclass, fields
+from functools import partial
+from itertools import combinations
 from typing import Any, Self
 
 import numpy as np
@@ -16,14 +18,14 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmill.ml.classifier import against_the_rest, per_class, with_raw_outputs, without_summary
+from trialmill.ml.classifier import against_the_rest, with_raw_outputs, without_summary
 from trialmill.ml.preparation import Preparation
 from trialmill.ml.training_set import TrainingSet
 from trialmill.rules import SEED
-from trialmill.runtime import cached
+from trialmill.runtime import cached, concurrently
 
 LANDMARKS = 256
-PENALTY = 1.0
+MISFIT_COST = 1.0
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-3
 
@@ -59,9 +61,18 @@ def kernel_projection(landmarks: np.ndarray, gamma: float, weights: np.ndarray)
     return project(vector_to_array("features"))
 
 
+def _pairs(classes: int) -> list[tuple[int, int]]:
+    return list(combinations(range(classes), 2))
+
+
+def _penalty(rows: int) -> dict[str, Any]:
+    """Settings that weigh the summed loss, times the cost, against half the squared unscaled coefficients."""
+    return {"regParam": 1 / (MISFIT_COST * rows), "standardization": False, "tol": TOLERANCE}
+
+
 @dataclass(frozen=True)
 class KernelMachine:
-    """Per class, a weighted sum of kernels around the landmarks; and the map from margins to probabilities."""
+    """Per pair of classes, a weighted sum of kernels around the landmarks; and the margins' calibration."""
 
     gamma: float
     landmarks: np.ndarray
@@ -77,18 +88,19 @@ class KernelMachine:
         landmarks = np.array([row.features.toArray() for row in drawn])
         basis = whitening(landmarks, gamma)
         coordinates = array_to_vector(kernel_projection(landmarks, gamma, basis)).alias("features")
-        shared = {"regParam": 1 / (PENALTY * training.size), "standardization": False, "tol": TOLERANCE}
+        sizes = list(training.counts.values())
 
         with cached(training.vectors.select("label", coordinates)) as mapped:
 
-            def separate(index: int) -> LinearSVCModel:
-                estimator = LinearSVC(maxIter=MAX_ITERATIONS, **shared)
-                return without_summary(estimator.fit(against_the_rest(mapped, index)))
+            def separate(first: int, second: int) -> LinearSVCModel:
+                rivals = against_the_rest(mapped.where(F.col("label").isin(first, second)), first)
+                penalty = _penalty(sizes[first] + sizes[second])
+                return without_summary(LinearSVC(maxIter=MAX_ITERATIONS, **penalty).fit(rivals))
 
-            machines = per_class(training, separate)
+            machines = concurrently(training.spark, [partial(separate, *pair) for pair in _pairs(len(sizes))])
             rows, outputs = with_raw_outputs(mapped, machines)
             margins = rows.select("label", array_to_vector(F.array(*(raw[1] for raw in outputs))).alias("features"))
-            platt = LogisticRegression(family="multinomial", **shared).fit(margins)
+            platt = LogisticRegression(family="multinomial", **_penalty(training.size)).fit(margins)
 
         return cls(
             gamma,
@@ -108,16 +120,18 @@ class KernelMachine:
         ]
         odds = F.transform("_logits", lambda logit: F.exp(logit - F.array_max("_logits")))
         total = F.aggregate("_odds", F.lit(0.0), lambda so_far, value: so_far + value)
+        # A probability is less than a vote, so it only breaks ties.
+        scores = [F.col("probabilities")[index] / 2 for index in range(len(logits))]
+        for (first, second), margin in zip(_pairs(len(scores)), margins, strict=True):
+            scores[first] += (margin >= 0).cast("int")
+            scores[second] += (margin < 0).cast("int")
         return (
             preparation.transform(cases)
             .withColumn("_sums", sums)
             .withColumn("_logits", F.array(*logits))
             .withColumn("_odds", odds)
-            .select(
-                *cases.columns,
-                F.array(*margins).alias("scores"),
-                F.transform("_odds", lambda value: value / total).alias("probabilities"),
-            )
+            .withColumn("probabilities", F.transform("_odds", lambda value: value / total))
+            .select(*cases.columns, F.array(*scores).alias("scores"), "probabilities")
         )
 
     def save(self, folder: str) -> dict[str, Any]:

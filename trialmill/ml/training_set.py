@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trialmill.errors import InputError
 from trialmill.functions.values import mapped
-from trialmill.ml.preparation import Features, Preparation, nominal
+from trialmill.ml.preparation import Features, Preparation
 from trialmill.operators.labels import balanced_weights, class_counts, labelled
 from trialmill.rules import LABEL
 from trialmill.runtime import checkpoint, concurrently
@@ -28,6 +28,11 @@ def partitions_for(rows: int) -> int:
     return math.ceil(max(math.sqrt(rows / 10_000), rows / MAX_PARTITION_ROWS, 1))
 
 
+def nominal_label(index: Column, classes: int) -> Column:
+    """A ``label`` that declares its number of classes, which spares Spark ML a pass over the data."""
+    return index.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
+
+
 def _case_key(cases: DataFrame) -> Column:
     ids = arrival_order(cases)
     if not ids:
@@ -70,7 +75,7 @@ class TrainingSet:
             raise InputError(f"Training needs at least two classes, but found {self.classes}.")
         spread = self.cases.repartition(partitions_for(self.size), "case_key").sortWithinPartitions("case_key")
         weight = mapped(F.col(LABEL), balanced_weights(self.counts), "double").alias("weight")
-        label = nominal(F.col("label"), "label", len(self.counts))
+        label = nominal_label(F.col("label"), len(self.counts))
         return checkpoint(self.preparation.transform(spread).select("case_key", label, "features", weight))
 
     @property

@@ -14,11 +14,11 @@ from pyspark.ml.classification import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmill.ml.classifier import against_the_rest, per_class, with_raw_outputs, without_summary
+from trialmill.ml.classifier import against_the_rest, with_raw_outputs, without_summary
 from trialmill.ml.preparation import Preparation
 from trialmill.ml.training_set import TrainingSet
 from trialmill.rules import SEED
-from trialmill.runtime import concurrently, task_count
+from trialmill.runtime import concurrently, spread
 
 FOREST_TREES = 300
 FOREST_DEPTH = 12
@@ -80,8 +80,7 @@ class Forest(_Ensemble):
         return cls(concurrently(training.spark, [partial(grow, first) for first in range(0, trees, GROVE_TREES)]))
 
     def score(self, cases: DataFrame, preparation: Preparation) -> DataFrame:
-        # Walking all trees costs a row hundreds of times what a shuffle does, so every core gets a share.
-        return super().score(cases.repartition(task_count(cases.sparkSession)), preparation)
+        return super().score(spread(cases), preparation)
 
     def combine(self, outputs: list[Column]) -> list[Column]:
         classes = range(self.members[0].numClasses)
@@ -95,11 +94,13 @@ class Boosting(_Ensemble):
 
     @classmethod
     def fit(cls, training: TrainingSet, steps: int = BOOSTING_STEPS) -> Self:
+        vectors = training.vectors
+
         def boost(index: int) -> GBTClassificationModel:
             estimator = GBTClassifier(maxIter=steps, stepSize=BOOSTING_RATE, maxDepth=BOOSTING_DEPTH, seed=SEED)
-            return estimator.fit(against_the_rest(training.vectors, index))
+            return estimator.fit(against_the_rest(vectors, index))
 
-        return cls(per_class(training, boost))
+        return cls(concurrently(training.spark, [partial(boost, index) for index in range(len(training.classes))]))
 
     def combine(self, outputs: list[Column]) -> list[Column]:
         return [margins[1] for margins in outputs]

@@ -20,13 +20,13 @@ FILES, STAGING, STORE = "files", "staging", "store"
 class Source:
     """Delivered ``files``, raw ``staging`` or the persistent ``store``, and the format the feed came in.
 
-    ``location`` is the folder or the deliveries, or else the name of a table to use in place of the
-    warehouse's own.
+    For files, ``location`` is their folder or the deliveries. Otherwise it may be a table, by name or as a
+    DataFrame, to read in place of the warehouse's own.
     """
 
     kind: str
     file_format: str
-    location: str | Deliveries | None = None
+    location: str | Deliveries | DataFrame | None = None
 
     def validate(self, feed: Feed, kinds: Collection[str] = (FILES, STAGING, STORE)) -> None:
         if self.kind not in kinds:
@@ -40,8 +40,14 @@ class Source:
         return open_deliveries(warehouse, feed, self.location)
 
     def table(self, warehouse: Warehouse, feed: Feed) -> DataFrame:
+        if isinstance(self.location, DataFrame):
+            return self.location
+        if self.location:
+            return warehouse.spark.table(self.location)
         own = warehouse.raw(feed) if self.kind == STAGING else warehouse.store(feed)
-        return warehouse.spark.table(self.location or own.name)
+        if not own.exists():
+            raise InputError(f"Nothing has been loaded into {own.name} yet.")
+        return own.read()
 
 
 def open_deliveries(warehouse: Warehouse, feed: Feed, files: str | Deliveries) -> Deliveries:

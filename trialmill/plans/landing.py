@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trialmill.functions.text import strip
 from trialmill.functions.values import clock_time
 from trialmill.plans.inputs import open_deliveries, set_aside
-from trialmill.runtime import cached, concurrently
+from trialmill.runtime import concurrently, materialize
 from trialmill.schema import TRIALS, Feed
 from trialmill.sources import folders
 from trialmill.sources.decoding import decode_files
@@ -50,17 +50,16 @@ def land(warehouse: Warehouse, feed: Feed, files: str | Deliveries, table_name:
 
 def read_files(warehouse: Warehouse, feed: Feed, files: str | Deliveries, strict: bool = False) -> DataFrame:
     """The readable records of delivered files, as text. The others go to the feed's quarantine."""
-    decoded = decode_files(open_deliveries(warehouse, feed, files), feed)
+    decoded = materialize(decode_files(open_deliveries(warehouse, feed, files), feed))
     return set_aside(decoded, warehouse.quarantine(feed), strict)
 
 
 def convert(records: DataFrame, output_folder: str) -> None:
     """Replace the outputs ``jsonl`` and ``tsv`` below a folder by the records, changing no value."""
-    with cached(records):
-        concurrently(
-            records.sparkSession,
-            [
-                lambda: folders.write_json_lines(records, f"{output_folder}/jsonl"),
-                lambda: folders.write_csv(records, f"{output_folder}/tsv", separator="\t"),
-            ],
-        )
+    concurrently(
+        records.sparkSession,
+        [
+            lambda: folders.write_json_lines(records, f"{output_folder}/jsonl"),
+            lambda: folders.write_csv(records, f"{output_folder}/tsv", separator="\t"),
+        ],
+    )

@@ -1,6 +1,6 @@
 """Batch scoring of logged requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.ml.model import SeverityModel
@@ -45,3 +45,8 @@ def score_requests(requests: DataFrame, model_folder: str, output_folder: str) -
             ],
         )
     return predictions
+
+
+def read_responses(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The current responses of ``score_requests``."""
+    return folders.read_json_lines(spark, f"{output_folder}/responses", "request_id bigint, predictions array<string>")

@@ -9,7 +9,7 @@ from trialmill.operators.split import TEST, TRAIN
 from trialmill.plans import landing
 from trialmill.queries import tables
 from trialmill.runtime import concurrently, scratch_folder
-from trialmill.schema import CATEGORIES, MEASUREMENTS, SAFETY, TRIALS
+from trialmill.schema import CATEGORIES, MEASUREMENTS, SAFETY, TRIALS, Feed
 from trialmill.sources import decoding, deliveries, folders, requests
 from trialmill.sources.warehouse import Warehouse
 
@@ -47,6 +47,19 @@ def read_safety_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_files(Warehouse.scratch(spark), SAFETY, tables.deliveries(spark, data_dir, SAFETY))
 
 
+def quarantined_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reading the files of both feeds sets aside, for the sites to correct and send again."""
+    warehouse = Warehouse.scratch(spark)
+
+    def rejected(feed: Feed) -> DataFrame:
+        landing.read_files(warehouse, feed, tables.deliveries(spark, data_dir, feed))
+        rows = warehouse.quarantine(feed).read().withColumnRenamed("row_id", "file_id")
+        return rows.select(F.lit(feed.name).alias("dataset"), "file_id", "record_no", "problem", "raw_text")
+
+    trials, events = concurrently(spark, [partial(rejected, TRIALS), partial(rejected, SAFETY)])
+    return trials.union(events)
+
+
 def decode_trial_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed trial line decoded as quoted CSV, with a verdict and what a plain comma split would count."""
     return decoding.judge_trial_lines(tables.read(spark, data_dir, "raw_trials"))

@@ -56,16 +56,26 @@ def _by_header(column: str) -> str:
     return f"{sql.unless_marker(f'fields[{place}]')} AS {column}"
 
 
-TRIAL_FILE_RECORDS = f"""
+_TRIAL_RECORDS = f"""(
 WITH files AS (SELECT file_id, {sql.csv_lines("file_text")} AS lines FROM {_TRIAL_FILES}),
 numbered AS (
     SELECT file_id, {sql.csv_fields("lines[1]")} AS header,
         generate_subscripts(lines, 1) - 1 AS record_no, unnest(lines) AS record
-    FROM files),
-records AS (SELECT *, {sql.csv_fields("record")} AS fields FROM numbered WHERE record_no > 0)
+    FROM files)
+SELECT *, {sql.csv_fields("record")} AS fields, {sql.csv_closed("record")} AS closed
+FROM numbered WHERE record_no > 0)"""
+
+TRIAL_FILE_RECORDS = f"""
 SELECT file_id, record_no, {sql.listed(TRIALS.columns, _by_header)}
-FROM records
-WHERE {sql.csv_closed("record")} AND len(fields) <= len(header)"""
+FROM {_TRIAL_RECORDS} WHERE closed AND len(fields) <= len(header)"""
+
+UNREADABLE_FILE_RECORDS = f"""
+SELECT 'trials' AS dataset, file_id, record_no, if(closed, 'too_wide', 'open_quote') AS problem, record AS raw_text
+FROM {_TRIAL_RECORDS} WHERE NOT closed OR len(fields) > len(header)
+UNION ALL
+SELECT 'safety', file_id, line_no, 'not_an_object', line FROM {_numbered_lines(_SAFETY_FILES)}
+WHERE {sql.stripped("line")} <> '' AND {sql.json_kind("line")} IS DISTINCT FROM 'OBJECT'
+"""
 
 SAFETY_FILE_RECORDS = sql.safety_objects(
     f"(SELECT *, line AS raw_json FROM {_numbered_lines(_SAFETY_FILES)})", "file_id, line_no"

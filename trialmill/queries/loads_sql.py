@@ -36,6 +36,8 @@ SELECT id, {sql.listed(TRIALS.columns, lambda name: f"pieces[{TRIALS.columns.ind
 FROM (SELECT id, string_split(raw_csv, ',') AS pieces FROM raw_trials)
 WHERE len(pieces) <= 12"""
 
+PASSED_THROUGH_TRIALS = f"SELECT row_id, {sql.TRIAL_COLUMNS} FROM stg_trials"
+
 TRIALS_AFTER_LANDED_BATCH = _store_after(TRIALS, READABLE_TRIAL_LINES, "id")
 SAFETY_AFTER_LANDED_BATCH = _store_after(SAFETY, REBUILT_SAFETY, "id")
 TRIALS_AFTER_FILE_BATCH = _store_after(TRIALS, files_sql.TRIAL_FILE_RECORDS, "file_id", "record_no")

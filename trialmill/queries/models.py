@@ -141,6 +141,13 @@ def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.drop("received_at")
 
 
+def score_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that batch scoring writes: per accepted request, its predictions in record order."""
+    output = scratch_folder(spark, "scores")
+    scoring.score_requests(tables.read(spark, data_dir, "score_requests"), saved_model(spark, data_dir), output)
+    return scoring.read_responses(spark, output)
+
+
 def files_to_registered_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, ingest, retrain, gate and score; one row per scored record, with the gate's verdict."""
     warehouse = tables.sandbox(spark, data_dir, copy=("stg_trials", "stg_safety", "psa_trials", "psa_safety"))

@@ -16,12 +16,20 @@ def _drain(spark: SparkSession) -> Schedule:
     return Schedule(scratch_folder(spark, "stream"))
 
 
+def _land(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    target = Warehouse.scratch(spark).table(f"landed_{feed.name}")
+    loading.land_stream(tables.stream(spark, data_dir, "source_files"), feed, target, _drain(spark)).awaitTermination()
+    return target.read()
+
+
 def stream_land_trial_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the trial files as they arrive; returns the staging table."""
-    target = Warehouse.scratch(spark).table("landed_trials")
-    arriving = tables.stream(spark, data_dir, "source_files")
-    loading.land_stream(arriving, TRIALS, target, _drain(spark)).awaitTermination()
-    return target.read().select("file_id", "line_no", "raw_csv", "landed_at")
+    return _land(spark, data_dir, TRIALS).select("file_id", "line_no", "raw_csv", "landed_at")
+
+
+def stream_land_safety_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the safety files as they arrive, whatever their JSON layout; returns the staging table."""
+    return _land(spark, data_dir, SAFETY).select("file_id", "doc_no", "layout", "raw_json", "landed_at")
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

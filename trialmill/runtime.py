@@ -8,11 +8,12 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 16
+AMPLE_FILES_PER_CORE = 16
 
 
 def build_session(app_name: str = "trialmill") -> SparkSession:
@@ -33,11 +34,6 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def task_count(spark: SparkSession) -> int:
-    """Enough tasks to occupy the cluster, for steps whose cost the size of their input does not show."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def unique_name(prefix: str) -> str:
     """A name for a folder, load or database that no other run has."""
     return f"{prefix}_{uuid.uuid4().hex[:16]}"
@@ -78,6 +74,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Even out rows ahead of a step that costs far more than a shuffle.
+
+    Rows that come from many files per core are left where they are: no single file can hold up the stage then.
+    """
+    files, cores = len(rows.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism
+    return rows if files >= AMPLE_FILES_PER_CORE * cores else rows.repartition(max(files, cores), *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block runs several actions on them."""

@@ -14,10 +14,12 @@ from trialmill.functions.csv_text import named_field, record_problem, split_reco
 from trialmill.functions.text import has_content
 from trialmill.functions.values import constant, null_if_marker
 from trialmill.operators.reshape import with_computed
+from trialmill.runtime import spread
 from trialmill.schema import LEGACY_DATE_FIELD, SAFETY, TRIALS, Feed, arrival_order, text_columns
 from trialmill.sources.deliveries import Deliveries
 
 TRIAL_WIDTH = len(TRIALS.columns)
+CHUNK_LINES = 1_000
 
 
 def _decoded(rows: DataFrame, text: Column, problem: Column, values: Mapping[str, Column], *extra: Column) -> DataFrame:
@@ -30,6 +32,11 @@ def _decoded(rows: DataFrame, text: Column, problem: Column, values: Mapping[str
     )
 
 
+def _in_chunks(lines: DataFrame, place: str) -> DataFrame:
+    """Let several tasks decode a file that holds a large share of all lines."""
+    return spread(lines, "file_id", F.floor(F.col(place) / CHUNK_LINES))
+
+
 def _trial_values(fields: Column) -> dict[str, Column]:
     return {name: null_if_marker(F.get(fields, place)) for place, name in enumerate(TRIALS.columns)}
 
@@ -69,7 +76,7 @@ def decode_trial_files(deliveries: Deliveries) -> DataFrame:
     *others, date_field = TRIALS.fields.values()
     date_name = F.when(F.array_contains(header, date_field), date_field).otherwise(LEGACY_DATE_FIELD)
     names = F.array_append(constant(others, "array<string>"), date_name)
-    rows = with_computed(deliveries.csv_records(), "fields", split_record(line))
+    rows = with_computed(_in_chunks(deliveries.csv_records(), "record_no"), "fields", split_record(line))
     rows = with_computed(rows, "picked", F.transform(names, lambda name: named_field(header, fields, name)))
     values = _trial_values(F.col("picked"))
     return _decoded(rows, line, record_problem(line, fields, F.size(header)), values)
@@ -91,7 +98,8 @@ def decode_files(deliveries: Deliveries, feed: Feed) -> DataFrame:
     """A feed's records straight from its files: trial CSV or safety JSON lines."""
     if feed is TRIALS:
         return decode_trial_files(deliveries)
-    return decode_safety_documents(deliveries.lines().withColumnRenamed("line", SAFETY.raw_column))
+    lines = _in_chunks(deliveries.lines(), "line_no")
+    return decode_safety_documents(lines.withColumnRenamed("line", SAFETY.raw_column))
 
 
 def decode_raw(raw: DataFrame, feed: Feed) -> DataFrame:

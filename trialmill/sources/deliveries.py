@@ -5,7 +5,7 @@ Deliveries come as a table with one whole file per row, or as a folder.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialmill.errors import InputError

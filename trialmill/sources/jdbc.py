@@ -4,8 +4,9 @@ import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+
+from trialmill.runtime import spread
 
 SETTINGS_PREFIX = "spark.trialmill.jdbc."
 PASSWORD_VARIABLE = "TRIALMILL_JDBC_PASSWORD"
@@ -33,30 +34,56 @@ class Database:
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows, creating the table if it is missing."""
-        self._writer(rows, table).save(mode="append")
+        self._load(rows, table, mode="append")
 
     def reload(self, rows: DataFrame, table: str) -> None:
         """Empty the table, keeping its definition, and load the rows. A missing table is created."""
-        self._writer(rows, table).save(mode="overwrite", truncate=True)
+        self._load(rows, table, mode="overwrite", truncate="true")
 
     def recreate(self, rows: DataFrame, table: str) -> None:
         """Drop the table and create it anew from the rows."""
-        self._writer(rows, table).save(mode="overwrite")
+        self._load(rows, table, mode="overwrite")
 
     def read(
         self, spark: SparkSession, table: str, split_by: str | None = None, columns: Sequence[str] = ("*",)
     ) -> DataFrame:
         """The chosen columns of a table, read in parallel over ranges of the integer column ``split_by``."""
-        reader = spark.read.format("jdbc").options(fetchsize=self.batch_rows, preferTimestampNTZ=True)
-        reader = reader.options(**self.options).option("dbtable", table)
+        reader = self._reader(spark).option("dbtable", table)
         if split_by:
-            low, high = reader.load().agg(F.min(split_by), F.max(split_by)).collect()[0]
+            dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+            column = dialect.quoteIdentifier(split_by)
+            low, high = self._ask(spark, f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}")
             if low is not None:
                 reader = reader.options(
                     partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections
                 )
         return reader.load().select(*columns)
 
-    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
-        writer = rows.write.format("jdbc").options(batchsize=self.batch_rows, numPartitions=self.connections)
-        return writer.options(**self.options).option("dbtable", table)
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        reader = spark.read.format("jdbc").options(fetchsize=self.batch_rows, preferTimestampNTZ=True)
+        return reader.options(**self.options)
+
+    def _ask(self, spark: SparkSession, query: str) -> Row:
+        """The one row of an aggregate that the database computes itself."""
+        return self._reader(spark).load(query=query).collect()[0]
+
+    def _load(self, rows: DataFrame, table: str, **preparation: str) -> None:
+        """Prepare the table by a write without rows, insert the rows, and check their number.
+
+        Each task is one transaction, so a failed task leaves nothing behind. But one whose executor is lost just
+        after its commit is run again, and only a count can reveal that.
+        """
+
+        def write(content: DataFrame, **how: str) -> None:
+            writer = content.write.format("jdbc").options(batchsize=self.batch_rows, numPartitions=self.connections)
+            writer.options(**self.options).save(dbtable=table, **how)
+
+        def size() -> int:
+            return self._ask(rows.sparkSession, f"SELECT COUNT(*) AS row_count FROM {table}")[0]
+
+        offered = rows.count()
+        write(rows.limit(0), **preparation)
+        expected = size() + offered
+        write(spread(rows), mode="append")
+        if (found := size()) != expected:
+            raise RuntimeError(f"{table} has {found} rows instead of {expected} and must be reloaded.")
