@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import assert_same_rows, settings
 from trialmill import cli
 from trialmill.queries import tables
 from trialmill.runtime import unique_name
-from trialmill.schema import FEEDS
+from trialmill.schema import FEEDS, TRIALS
+from trialmill.sources.jdbc import SETTINGS_PREFIX
 
 
 def test_the_jobs_hand_over_to_each_other(spark, small_data, tmp_path, capsys):
@@ -34,6 +36,16 @@ def test_the_jobs_hand_over_to_each_other(spark, small_data, tmp_path, capsys):
     assert list((tmp_path / "scores" / "responses").glob("*/*.json"))
 
 
+def test_a_store_can_be_exported_to_a_database_and_imported_again(spark, small_data, warehouse):
+    stored = tables.sandbox(spark, small_data, link=("psa_trials",)).store(TRIALS)
+    with settings(spark, {f"{SETTINGS_PREFIX}url": "jdbc:derby:memory:cli_test;create=true"}):
+        cli.main(f"export --view {stored.name} --remote-table trials --mode recreate".split(), spark)
+        target = f"--database {warehouse.database} --feed trials"
+        cli.main(f"import-store {target} --remote-table trials --split-by row_id".split(), spark)
+    columns = ["row_id", *TRIALS.columns]
+    assert_same_rows(warehouse.store(TRIALS).read().select(columns), stored.read().select(columns))
+
+
 def test_a_job_without_its_required_options_does_not_start():
     with pytest.raises(SystemExit):
         cli.main(["ingest", "--feed", "trials"])

@@ -79,7 +79,7 @@ def test_landing_without_files_leaves_the_table_alone(warehouse, tmp_path):
 
 @pytest.mark.parametrize("feed", [TRIALS, SAFETY], ids=lambda feed: feed.name)
 def test_files_read_by_many_tasks_give_what_whole_files_give(spark, hostile_data, tmp_path, feed):
-    texts = [row.file_text for row in tables.deliveries(spark, hostile_data, feed).files.collect()]
+    texts = [row.file_text for row in tables.deliveries(spark, hostile_data, feed).files.collect() if row.file_text]
     texts = [text for text in texts if documents_of(text)[0] == "lines" and not re.match(r"\s*(\[|{\s*\n)", text)]
     for number, text in enumerate(texts, 1):
         (tmp_path / f"{number:03}.{feed.file_format}").write_bytes(text.encode())

@@ -49,6 +49,23 @@ def test_replacing_keeps_the_definition_and_may_read_the_table(spark, tmp_path,
     assert column(table.read(), "id") == [1, 2]
 
 
+def test_a_table_knows_whether_it_only_grew(spark, warehouse):
+    table = warehouse.table("numbers")
+    for load_id in "ab":
+        table.append(spark.range(2), load_id)
+    assert [table.only_grew_since(load_no) for load_no in (0, 1, 2)] == [False, True, True]
+    table.rewrite_load(spark.range(1), "a")
+    table.append(spark.range(2), "c")
+    assert [table.only_grew_since(load_no) for load_no in (1, 2, 3)] == [False, False, True]
+
+
+def test_a_managed_table_is_not_replaced(spark, warehouse):
+    table = warehouse.table("managed")
+    spark.range(2).write.saveAsTable(table.name)
+    with pytest.raises(InputError, match="not an external table"):
+        table.replace(spark.range(1))
+
+
 def test_a_shallow_copy_grows_and_is_replaced_without_touching_its_original(spark, warehouse):
     original = warehouse.table("original")
     original.replace(spark.range(2))

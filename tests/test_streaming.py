@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column, run_sql
+from tests.support import assert_same_rows, column, executed_plan, run_sql
+from trialmill.plans.ingestion import ingest
+from trialmill.plans.inputs import STAGING, Source
 from trialmill.plans.scoring import score_requests
 from trialmill.queries import files, files_sql, streams_sql, tables
 from trialmill.schema import SAFETY, TRIALS
@@ -49,11 +51,24 @@ def run_with_crash(tmp_path):
     return run
 
 
+def test_micro_batches_get_adaptive_execution_to_split_hot_keys(arriving, tmp_path):
+    plans = []
+
+    def handle(batch, _):
+        plans.append(executed_plan(batch.groupBy("study_id").count()))
+
+    Schedule(str(tmp_path)).start(arriving("psa_safety"), handle).awaitTermination()
+    assert len(plans) == 3 and all("AdaptiveSparkPlan" in plan for plan in plans)
+
+
 def test_each_delivered_line_lands_once(hostile_data, warehouse, arriving, run_with_crash):
     target = warehouse.table("landed")
     run_with_crash(partial(loading.land_stream, arriving("source_files"), TRIALS, target), target)
     expected = run_sql(hostile_data, files_sql.DATED_TRIAL_LINES)
     assert_same_rows(target.read().select(*expected.column_names), expected)
+    stored = ingest(warehouse, TRIALS, Source(STAGING, "csv", target.name), "batch").select("row_id", "record_no")
+    aside = warehouse.quarantine(TRIALS).read().select("row_id", "record_no")
+    assert sorted(stored.union(aside).collect()) == sorted(target.read().select("file_id", "line_no").collect())
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,7 @@ from trialmill.runtime import unique_name
 from trialmill.schema import Feed, arrival_order
 from trialmill.sources.decoding import readable
 from trialmill.sources.deliveries import Deliveries
-from trialmill.sources.warehouse import Table, Warehouse
+from trialmill.sources.warehouse import LOAD_COLUMNS, Table, Warehouse
 
 FILES, STAGING, STORE = "files", "staging", "store"
 
@@ -57,7 +57,9 @@ def open_deliveries(warehouse: Warehouse, feed: Feed, files: str | Deliveries) -
 
 def with_origin(records: DataFrame) -> DataFrame:
     """Name a record's place alike for all sources: ``row_id`` of its raw row or file, and ``record_no`` or 0."""
-    order = arrival_order(records)
+    records = records.drop(*LOAD_COLUMNS)
+    if not (order := arrival_order(records)):
+        raise InputError("Raw staging needs an id column.")
     within = F.col(order[1]) if len(order) > 1 else F.lit(0)
     others = [name for name in records.columns if name not in order]
     return records.select(F.col(order[0]).alias("row_id"), within.cast("bigint").alias("record_no"), *others)

@@ -51,7 +51,10 @@ class Deliveries:
     def from_folder(
         cls, spark: SparkSession, folder: str, feed: Feed, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
     ) -> "Deliveries":
-        """The files below a folder whose extension starts with the feed's format, numbered in path order."""
+        """The files below a folder whose extension starts with the feed's format, numbered in path order.
+
+        A file of zero bytes is no delivery and gets no number.
+        """
         extension = "".join(f"[{letter}{letter.upper()}]" for letter in feed.file_format)
         paths = [folder] if filesystem.exists(spark, folder) else []
 

@@ -23,6 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its path."""
+    system, target = _resolve(spark, path)
+    system.mkdirs(target)
+    return path
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern, in name order."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)

@@ -15,11 +15,15 @@ from pyspark.sql.types import StructType
 from trialmill.errors import InputError
 from trialmill.runtime import scratch_folder, unique_name
 from trialmill.schema import Feed
+from trialmill.sources import filesystem
 
 # A load's place in the table's order, and the name under which a restarted job recognises it.
 LOAD_COLUMNS = ("load_no", "load_id")
 OPENING_LOAD = "opening"
 
+# The table property that holds the number of the newest load at the time of the last rewrite.
+_REWRITTEN_AT = "trialmill.rewritten_at_load"
+
 
 def _checked(name: str, pattern: str) -> str:
     if not re.fullmatch(pattern, name, re.ASCII):
@@ -54,13 +58,13 @@ class Table:
 
     def create(self, schema: StructType | str, by_load: bool = False, location: str | None = None) -> "Table":
         """Create the table unless it exists, empty or over the files at ``location``."""
+        if self.exists():
+            return self
         if isinstance(schema, StructType):
             schema = StructType([field for field in schema if field.name not in LOAD_COLUMNS]).toNullable().toDDL()
         partitioning = "PARTITIONED BY (load_no int, load_id string)" if by_load else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING parquet {partitioning} "
-            f"LOCATION {_literal(location or f'{self.home}/root')}"
-        )
+        placement = f"LOCATION {_literal(location or filesystem.make_folder(self.spark, f'{self.home}/root'))}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING parquet {partitioning} {placement}")
         return self
 
     def start_from(self, query: str) -> "Table":
@@ -80,6 +84,13 @@ class Table:
     def next_load_no(self) -> int:
         return max(self.loads().values(), default=0) + 1
 
+    def only_grew_since(self, load_no: int) -> bool:
+        """Whether everything that the table held after that load is still there, unchanged."""
+        if load_no not in self.loads().values():
+            return False
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        return int(properties.get(_REWRITTEN_AT, 0)) < load_no
+
     def read_load(self, load_id: str) -> DataFrame:
         return self.read().where(F.col("load_id") == load_id)
 
@@ -101,6 +112,7 @@ class Table:
         """Exchange the rows of one finished load."""
         folder = self._write(self._conformed(rows))
         partition = _partition(load_id, self.loads()[load_id])
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_REWRITTEN_AT}' = {self.next_load_no() - 1})")
         self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {_literal(folder)}")
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
@@ -109,6 +121,8 @@ class Table:
         A table of loads is left with one load, which it shows next to the old ones for a moment.
         """
         self.create(rows.schema, by_load=load_id is not None)
+        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise InputError(f"{self.name} is not an external table, so replacing it could delete its files.")
         rows = self._conformed(rows)
         folder = self._write(rows)
         if self._takes_loads():
