@@ -45,7 +45,10 @@ def with_class_weights(cases: DataFrame) -> DataFrame:
 
 
 def class_distribution(dataset: DataFrame) -> DataFrame:
-    """Each severity's ``row_count``, ``share`` and ``position``, the commonest first."""
+    """Each severity's ``row_count``, ``share`` and ``position``, the commonest first.
+
+    The windows see one row per class.
+    """
     ranking = Window.orderBy(F.desc("row_count"), LABEL)
     all_classes = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counts = dataset.groupBy(LABEL).agg(F.count("*").alias("row_count"))

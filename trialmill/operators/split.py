@@ -91,8 +91,9 @@ def stratified_split(
         last_tickets |= found
         reach *= 4
 
-    is_test = F.lit(False)
-    for label, last in last_tickets.items():
+    def holds_out(label: str, last: Row) -> Column:
         bound = F.struct(*(F.lit(value).alias(name) for name, value in last.asDict().items()))
-        is_test |= (F.col(LABEL) == label) & (ticket <= bound)
+        return F.when(F.col(LABEL) == label, ticket <= bound)
+
+    is_test = F.coalesce(*(holds_out(*entry) for entry in last_tickets.items()), F.lit(False))
     return cases.withColumn("split", _side(is_test))
