@@ -9,6 +9,7 @@ from trialmill.errors import EmptyBatchError, InputError, MalformedRecordError
 from trialmill.operators.merge import MergeRule, absent_rows
 from trialmill.plans import ingestion
 from trialmill.plans.inputs import FILES, STAGING, STORE, Source
+from trialmill.plans.replay import replay_loads
 from trialmill.schema import SAFETY, TRIALS
 
 LINE = "S1,P1,D1,50,F,70,170,24,100,200,0,2023-01-05"
@@ -98,11 +99,21 @@ def test_replay_gives_the_outcome_of_one_load_after_another(spark, warehouse, in
     warehouse.staging(SAFETY).append(records(spark, SAFETY, staged[::-1]), "waiting")
     warehouse.store(SAFETY).append(records(spark, SAFETY, [{}]), "opening")
     if interruption == "after_each_load":
-        assert [ingestion.replay_loads(warehouse, SAFETY, max_loads=1).count() for _ in loads] == [1, 2, 3]
+        assert [replay_loads(warehouse, SAFETY, max_loads=1).count() for _ in loads] == [1, 2, 3]
     elif interruption == "before_the_audit":
         with stop_before_writing("load_audit_safety"):
-            ingestion.replay_loads(warehouse, SAFETY, max_loads=2)
-    audit = ingestion.replay_loads(warehouse, SAFETY)
+            replay_loads(warehouse, SAFETY, max_loads=2)
+    audit = replay_loads(warehouse, SAFETY)
     expected = [(times[0], 4, 3, 1, 1, 4), (times[1], 1, 0, 0, 1, 4), (times[2], 3, 2, 1, 1, 6)]
     assert_same_rows(audit, frame(spark, audit.schema.toDDL(), expected))
     assert column(warehouse.store(SAFETY).read(), "event_type") == [None, None, "Cough", "Cough", "Fever", "Rash"]
+
+
+def test_an_earlier_load_staged_during_a_stop_is_still_merged(spark, warehouse):
+    staging = warehouse.staging(SAFETY)
+    staging.append(records(spark, SAFETY, [{}]), "on_time")
+    with stop_before_writing("load_audit_safety"):
+        replay_loads(warehouse, SAFETY)
+    staging.append(records(spark, SAFETY, [{"event_type": "Cough", "created_at": NOON - timedelta(days=7)}]), "late")
+    assert column(replay_loads(warehouse, SAFETY), "inserted_rows") == [1, 1]
+    assert column(warehouse.store(SAFETY).read(), "event_type") == ["Cough", "Rash"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.errors import InputError
 from trialmill.operators.merge import MergeRule
-from trialmill.plans import datasets, end_to_end, evaluation, ingestion, landing, scoring, training
+from trialmill.plans import datasets, end_to_end, evaluation, ingestion, landing, replay, scoring, training
 from trialmill.plans.inputs import FILES, STAGING, STORE, Source
 from trialmill.rules import CANDIDATES, MIN_ACCURACY
 from trialmill.runtime import build_session
@@ -123,7 +123,7 @@ def _promote(spark, args):
 @_job("replay", "database", "feed", "max-loads")
 def _replay(spark, args):
     """Backfill the waiting loads in order, with an audit row each."""
-    ingestion.replay_loads(Warehouse(spark, args.database), FEEDS[args.feed], args.max_loads)
+    replay.replay_loads(Warehouse(spark, args.database), FEEDS[args.feed], args.max_loads)
 
 
 @_job("rebuild", "database", "feed", "strict")

@@ -53,7 +53,11 @@ def repeatable_draw(ids: Sequence[str], seed: int = SEED) -> Column:
     return F.xxhash64(F.lit(seed), *ids) / float(2**64) + 0.5
 
 
+def wall_time(moment: datetime) -> Column:
+    """A time without a zone as a literal. ``lit`` would read it in the local zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def clock_time(zone: str) -> Column:
     """The present time in a zone, as a constant: retried tasks stamp the same value."""
-    now = datetime.now(ZoneInfo(zone)).replace(tzinfo=None)
-    return F.lit(now.isoformat()).cast("timestamp_ntz")
+    return wall_time(datetime.now(ZoneInfo(zone)).replace(tzinfo=None))

@@ -1,31 +1,22 @@
 """Jobs that bring records into structured staging and the persistent store."""
 
 import logging
-import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.errors import EmptyBatchError, InputError
 from trialmill.functions.values import clock_time
-from trialmill.operators.keyed import all_present
-from trialmill.operators.merge import EXACT, MergeRule, absent_rows, absent_rows_by_load
+from trialmill.operators.merge import EXACT, MergeRule, absent_rows
 from trialmill.operators.ordering import with_single_id
 from trialmill.plans.inputs import FILES, STAGING, Source, set_aside, with_origin
 from trialmill.runtime import cached, unique_name
 from trialmill.schema import TRIALS, Feed, conform
 from trialmill.sources import decoding
-from trialmill.sources.warehouse import LOAD_COLUMNS, Table, Warehouse
+from trialmill.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-LOADS_PER_REPLAY_STEP = 1_000
-_REPLAY_PREFIX = "replay_"
-_AUDIT_SCHEMA = (
-    "created_at timestamp_ntz, offered_rows bigint, inserted_rows bigint, null_key_rows bigint, "
-    "skipped_rows bigint, stored_rows bigint"
-)
-
 
 def as_batch(records: DataFrame, batch_no: int) -> DataFrame:
     """Decoded records as rows of staging or of the store, all with one UTC ``created_at``."""
@@ -93,58 +84,3 @@ def rebuild_store(warehouse: Warehouse, feed: Feed, raw: DataFrame | None = None
         if feed is TRIALS and decoded.where(F.col("width") == decoding.TRIAL_WIDTH).isEmpty():
             raise InputError(f"No staged trial line has {decoding.TRIAL_WIDTH} fields.")
         return publish(set_aside(decoded, warehouse.quarantine(feed), strict, load_id)).drop("record_no")
-
-
-def replay_loads(warehouse: Warehouse, feed: Feed, max_loads: int | None = None) -> DataFrame:
-    """Offer each waiting load, the staged rows of one ``created_at``, to the store once, earliest first.
-
-    Many loads are merged in one pass, with the outcome of merging them one by one. The audit table records
-    the finished ones, so the job can be stopped, also by ``max_loads``, and resumed. Returns that table.
-    """
-    staged = warehouse.staging(feed).read()
-    store = warehouse.store(feed).create(staged.schema, by_load=True)
-    audit = warehouse.table(f"load_audit_{feed.name}").create(_AUDIT_SCHEMA, by_load=True)
-    moment = F.timestamp_diff("MICROSECOND", F.lit("0001-01-01").cast("timestamp_ntz"), "created_at")
-    allowance = math.inf if max_loads is None else max_loads
-
-    def waiting() -> DataFrame:
-        return staged.join(audit.read().select("created_at"), "created_at", "left_anti")
-
-    def merge_through(last_moment: int) -> None:
-        step_id = f"{_REPLAY_PREFIX}{last_moment}"
-        offered = waiting().where(moment <= last_moment)
-        inserted = store.append(absent_rows_by_load(offered, store.read(), feed.merge_keys), step_id)
-        earlier = store.read().where(F.col("load_no") < store.loads()[step_id])
-        audit.append(_audit_rows(offered, inserted, earlier, feed), step_id)
-
-    # A run that stopped between its two appends has left a step without audit rows.
-    for step_id in store.loads().keys() - audit.loads().keys():
-        if step_id.startswith(_REPLAY_PREFIX):
-            merge_through(int(step_id.removeprefix(_REPLAY_PREFIX)))
-    while allowance > 0:
-        step_size = min(allowance, LOADS_PER_REPLAY_STEP)
-        next_loads = waiting().select(moment.alias("moment")).distinct().orderBy("moment").take(step_size)
-        if next_loads:
-            merge_through(next_loads[-1].moment)
-        allowance = allowance - step_size if len(next_loads) == step_size else 0
-    publish_store_view(store)
-    return audit.read().drop(*LOAD_COLUMNS)
-
-
-def _audit_rows(offered: DataFrame, inserted: DataFrame, earlier: DataFrame, feed: Feed) -> DataFrame:
-    """One row per load of a replay step. A step has few loads, so their running total is a small window."""
-    marked = offered.select("created_at").unionByName(
-        inserted.select("created_at", (~all_present(feed.merge_keys)).alias("null_key")), allowMissingColumns=True
-    )
-    counts = marked.groupBy("created_at").agg(
-        F.count_if(F.col("null_key").isNull()).alias("offered_rows"),
-        F.count("null_key").alias("inserted_rows"),
-        F.count_if("null_key").alias("null_key_rows"),
-    )
-    gained = F.sum("inserted_rows").over(Window.orderBy("created_at"))
-    return counts.withColumns(
-        {
-            "skipped_rows": F.col("offered_rows") - F.col("inserted_rows"),
-            "stored_rows": earlier.agg(F.count("*")).scalar() + gained,
-        }
-    )
