@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, run_sql
 from trialmill.errors import InputError
 from trialmill.ml import svm
-from trialmill.ml.model import SeverityModel
+from trialmill.ml.model import MAX_DENSE_COLUMN_WIDTH, SeverityModel
+from trialmill.ml.preparation import Features
 from trialmill.ml.training_set import TrainingSet
 from trialmill.queries import features_sql, models, tables
 from trialmill.rules import SEVERITIES
@@ -112,6 +113,16 @@ def test_the_forest_does_not_depend_on_how_its_input_is_stored(spark, small_data
     assert_same_rows(*scores)
 
 
+def test_dense_classifiers_hash_a_wide_column_that_the_linear_one_lists(spark, medium_data):
+    cases = tables.read(spark, medium_data, "train_cases")
+    training = TrainingSet.prepare(cases, Features.all_columns(cases))
+    model = SeverityModel.fit("gradient_boosting", training, steps=1)
+    assert len(training.preparation.vocabularies["patient_id"]) > MAX_DENSE_COLUMN_WIDTH
+    assert model.preparation.hash_slots == {"patient_id": MAX_DENSE_COLUMN_WIDTH}
+    assert model.preparation.features == training.preparation.features
+    assert model.predict(cases).where("predicted IS NULL").isEmpty()
+
+
 def test_one_class_is_not_enough(spark, small_data):
     training = TrainingSet.prepare(tables.read(spark, small_data, "train_cases").where("severity = 'Mild'"))
     with pytest.raises(InputError, match="two classes"):

@@ -11,7 +11,7 @@ from trialmill.ml.model import SeverityModel
 from trialmill.plans import evaluation, scoring, training
 from trialmill.plans.inputs import STORE, Source
 from trialmill.plans.registry import gate, registry
-from trialmill.queries import files, metrics, models, tables
+from trialmill.queries import files, metrics, models, streams, tables
 from trialmill.rules import CANDIDATES, SEVERITIES
 from trialmill.schema import PREDICTION_SCHEMA, REQUEST_SCHEMA
 from trialmill.sources import folders
@@ -150,7 +150,9 @@ def test_a_response_is_as_long_as_its_request(spark, hostile_data):
     assert sorted(lengths) == sorted(accepted.collect())
 
 
-@pytest.mark.parametrize("query", [models.score_request_batch, models.files_to_registered_model])
+@pytest.mark.parametrize(
+    "query", [models.score_request_batch, streams.stream_score_requests, models.files_to_registered_model]
+)
 def test_every_aligned_record_is_scored(spark, hostile_data, query):
     scored = query(spark, hostile_data).collect()
     aligned = files.align_score_records(spark, hostile_data).collect()

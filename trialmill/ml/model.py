@@ -29,6 +29,10 @@ CLASSIFIERS: dict[str, type[Classifier]] = {
     "knn": Neighbours,
 }
 
+# These classifiers expand every row to its full width, so they cannot afford wide columns.
+DENSE_CLASSIFIERS = (Forest, Boosting, KernelMachine)
+MAX_DENSE_COLUMN_WIDTH = 1_024
+
 
 def class_name(classes: list[str], index: Column) -> Column:
     """The class at an index."""
@@ -47,6 +51,8 @@ class SeverityModel:
     @classmethod
     def fit(cls, name: str, training: TrainingSet, **settings: int) -> "SeverityModel":
         """Fit one of the ``CLASSIFIERS``; ``settings`` go to its ``fit``."""
+        if CLASSIFIERS[name] in DENSE_CLASSIFIERS:
+            training = training.narrowed(MAX_DENSE_COLUMN_WIDTH)
         return cls(name, training.classes, training.preparation, CLASSIFIERS[name].fit(training, **settings))
 
     def predict(self, cases: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """From cases to model inputs: imputed one-hot categories, then imputed unscaled numbers."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.feature import CountVectorizerModel, FeatureHasher, VectorAssembler
@@ -78,6 +78,13 @@ class Preparation:
         hashed = [f"{name}#{slot}" for name, slots in self.hash_slots.items() for slot in range(slots)]
         return [*self.indicators, *hashed, *self.medians]
 
+    def narrowed(self, width: int) -> "Preparation":
+        """The same preparation, but hashing into ``width`` slots every column that would take more."""
+        widths = {name: len(values) for name, values in self.vocabularies.items()} | self.hash_slots
+        listed = {name: values for name, values in self.vocabularies.items() if len(values) <= width}
+        hashed = {name: min(own, width) for name, own in widths.items() if name not in listed}
+        return replace(self, vocabularies=listed, hash_slots=hashed)
+
     def filled(self, name: str) -> Column:
         """A feature with its gaps filled."""
         if name in self.medians:

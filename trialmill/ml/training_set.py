@@ -59,6 +59,11 @@ class TrainingSet:
         label = mapped(F.col(LABEL), {name: index for index, name in enumerate(counts)}, "double")
         return cls(preparation, counts, rows.withColumns({"case_key": _case_key(rows), "label": label}))
 
+    def narrowed(self, width: int) -> "TrainingSet":
+        """These rows with at most ``width`` inputs per column."""
+        preparation = self.preparation.narrowed(width)
+        return self if preparation == self.preparation else TrainingSet(preparation, self.counts, self.cases)
+
     @property
     def vectors(self) -> DataFrame:
         """``case_key``, ``label``, ``features`` and the balanced ``weight``, ready for Spark ML.
