@@ -65,7 +65,12 @@ class _Stock:
         A filling's items are out of the stock for as long as it is the current one.
         """
         size = self._largest_up_to(min(limit, room - least_waste))
+        smallest = (self.present & -self.present).bit_length() - 1
         while size > 0 and self.steps > 0:
+            if most_waste < room - size < smallest:
+                # These sizes leave too much to waste and too little for another item.
+                size = self._largest_up_to(room - smallest)
+                continue
             for copies in range(min(self.counts[size], (room - least_waste) // size), 0, -1):
                 self.steps -= 1
                 items = [size] * copies
@@ -89,33 +94,28 @@ class _Stock:
             replaceable, covered = replaceable | replaceable << shift, covered + shift
         return bool((replaceable | several) & self.present)
 
-    def completions(self, capacity: int, most_waste: int) -> Iterator[Bin]:
-        """The undominated bins around the largest item, in bands of rising waste."""
+    def completions(self, capacity: int, most_waste: int, tolerance: int) -> Iterator[Bin]:
+        """The undominated bins around the largest item, in bands of rising waste. The first ends at ``tolerance``."""
         largest = self.present.bit_length() - 1
-        room, least = capacity - largest, 0
+        room, least, most = capacity - largest, 0, tolerance
         self.take([largest])
         while least <= min(most_waste, room):
-            for filling in self._fillings(room, largest, least, min(2 * least, most_waste)):
+            for filling in self._fillings(room, largest, least, min(most, most_waste)):
                 if not self._dominated(filling, room - sum(filling)):
                     yield [largest, *filling]
-            least = 2 * least + 1
+            least, most = most + 1, 2 * most + 2
         self.put_back([largest])
 
 
-def pack(sizes: list[int], capacity: int, steps: int) -> list[Bin]:
-    """Pack all items into as few bins as a search of ``steps`` steps finds; the fewest possible if it ends sooner.
-
-    Best-fit decreasing gives the first incumbent, and completes the search's partial packing whenever that has
-    halved the items left. A branch is pruned once it wastes more than a packing with one bin fewer can afford.
-    """
-    best, fewest, total = best_fit_decreasing(sizes, capacity), lower_bound(sizes, capacity), sum(sizes)
-    stock = _Stock(sizes, steps)
-    filled, waste, left, milestone = [], 0, len(sizes), len(sizes) // 2
+def _improve(best: list[Bin], stock: _Stock, capacity: int, fewest: int, tolerance: int) -> list[Bin]:
+    """Search depth first for packings of the stock with fewer bins than the incumbent, and return the best."""
+    total, left = sum(stock.counts.elements()), stock.counts.total()
+    filled, waste, milestone = [], 0, left // 2
 
     def affordable() -> int:
         return (len(best) - 1) * capacity - total - waste
 
-    branches = [stock.completions(capacity, affordable())]
+    branches = [stock.completions(capacity, affordable(), tolerance)]
     while branches and len(best) > fewest and stock.steps > 0:
         if len(filled) == len(branches):
             undone = filled.pop()
@@ -129,5 +129,23 @@ def pack(sizes: list[int], capacity: int, steps: int) -> list[Bin]:
             best = min(best, filled + best_fit_decreasing(stock.counts.elements(), capacity), key=len)
             milestone = left // 2
         if left and affordable() >= 0:
-            branches.append(stock.completions(capacity, affordable()))
+            branches.append(stock.completions(capacity, affordable(), tolerance))
+    return best
+
+
+def pack(sizes: list[int], capacity: int, steps: int) -> list[Bin]:
+    """Pack all items into as few bins as a search of ``steps`` steps finds; the fewest possible if it ends sooner.
+
+    Best-fit decreasing gives the first incumbent, and completes the search's partial packing whenever that has
+    halved the items left. A branch is pruned once it wastes more than a packing with one bin fewer can afford.
+    Tight bins first can use up small items too early, so if half the steps do not settle it, the search starts
+    again and prefers large items among all bins that waste no more than the incumbent's average.
+    """
+    best, fewest, tolerance = best_fit_decreasing(sizes, capacity), lower_bound(sizes, capacity), 0
+    for _ in range(2):
+        stock = _Stock(sizes, steps // 2)
+        best = _improve(best, stock, capacity, fewest, tolerance)
+        if stock.steps > 0 or len(best) == fewest:
+            break
+        tolerance = capacity - sum(sizes) // len(best)
     return best
