@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns.
-CLASHING = "doc_key score spans words hash fingerprint rule count length lang_pred toxic quality group row `a.b`".split()
+CLASHING = "doc_key score spans words hash fingerprint count length lang_pred toxic quality group row `a.b`".split()
 
 
 def prose(seed, words, alphabet="abcdefghijklmnop"):

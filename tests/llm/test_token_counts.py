@@ -1,5 +1,7 @@
 import os
 import random
+import struct
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -46,8 +48,12 @@ def test_counts_of_the_corpus_and_odd_rows_equal_full_tokenization(spark, medium
 
 
 def test_counts_equal_those_of_sentencepiece_in_unigram_mode(small_data, model_file):
-    # Appended to a serialised model, these bytes set its type to unigram.
-    processor = sentencepiece.SentencePieceProcessor(model_proto=Path(model_file).read_bytes() + b"\x12\x02\x18\x01")
-    texts = [" ".join(text.split()[:100]) for text, in table_rows(small_data, "documents", "text")]
-    counter = PieceCounter(UnigramVocabulary.from_sentencepiece(model_file))
+    # SentencePiece adds in single precision, where the -1e9 that this model gives runs of spaces drowns all other
+    # scores. Both sides get -1e5 instead. The appended bytes set the model's type to unigram.
+    score_field = partial(struct.pack, "<Bf", 0x15)
+    model = Path(model_file).read_bytes().replace(score_field(-1e9), score_field(-1e5)) + b"\x12\x02\x18\x01"
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    scores = UnigramVocabulary.from_sentencepiece(model_file).scores
+    counter = PieceCounter(UnigramVocabulary({piece: max(score, -1e5) for piece, score in scores.items()}, True))
+    texts = [" ".join(text.split()[:100]) for (text,) in table_rows(small_data, "documents", "text")]
     assert counter.count(pa.array(texts)).tolist() == [len(ids) for ids in processor.encode(texts)]

@@ -43,7 +43,7 @@ class UnigramVocabulary:
         """The ordinary pieces of a SentencePiece model. Control symbols and byte pieces never match text.
 
         The pieces of a BPE model are scored by rank. Read from one, this is a unigram tokenizer of its own, whose
-        counts are close to those of the merges but not the same.
+        counts are higher than those of the merges.
         """
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
