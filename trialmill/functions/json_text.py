@@ -13,6 +13,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+_MEMBER_AFTER_ARRAY = r'\]\s*+,\s*+"'
 
 # A Unicode noncharacter, which is reserved for use inside programs.
 _TAG = chr(0xFDD0)
@@ -34,6 +35,9 @@ def parse_framed(text: Column, value_type: str) -> Column:
     """Parse a text as one value of a type. Read the result with ``is_one_value`` and ``framed_value``."""
     checksum = F.xxhash64(text).cast("string")
     frame = F.concat(F.lit('{"items":['), _tag_numbers(text), F.lit('],"checksum":'), checksum, F.lit("}"))
+    # A text could end the frame's array and begin another member. The few that might are parsed twice.
+    intact = ~text.rlike(_MEMBER_AFTER_ARRAY) | (F.size(F.json_object_keys(frame)) == 2)
+    frame = F.when(~text.contains("]") | intact, frame)
     return F.from_json(frame, f"items array<{value_type}>, checksum bigint", _STRICT)
 
 
