@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 16
-AMPLE_FILES_PER_CORE = 16
+AMPLE_TASKS_PER_CORE = 16
 
 
 def build_session(app_name: str = "trialmill") -> SparkSession:
@@ -74,13 +74,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _scan_tasks(rows: DataFrame) -> int:
+    """An upper bound on the tasks that read the files behind the rows, from their number and their bytes."""
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    settings = spark._jsparkSession.sessionState().conf()
+    sources = [leaves.apply(place) for place in range(leaves.size())]
+    sizes = [source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation"]
+    splits = sum(size for size in sizes if size < settings.defaultSizeInBytes()) // settings.filesMaxPartitionBytes()
+    return max(len(rows.inputFiles()), 1) + max(splits, spark.sparkContext.defaultParallelism - 1)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Even out rows ahead of a step that costs far more than a shuffle.
+    """Even out rows ahead of a step that costs far more than a shuffle, over no fewer tasks than read them.
 
-    Rows that come from many files per core are left where they are: no single file can hold up the stage then.
+    Rows that many tasks per core read are left where they are: no single one can hold up the stage then.
     """
-    files, cores = len(rows.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism
-    return rows if files >= AMPLE_FILES_PER_CORE * cores else rows.repartition(max(files, cores), *keys)
+    tasks, cores = _scan_tasks(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return rows if tasks >= AMPLE_TASKS_PER_CORE * cores else rows.repartition(tasks, *keys)
 
 
 @contextmanager
