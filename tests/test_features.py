@@ -44,10 +44,10 @@ def test_preparation_fills_gaps_ignores_unseen_values_and_skips_empty_columns(sp
     assert vectors == [[1, 0, 2.5], [0, 0, 7], [0, 1, 2.5]]
 
 
-def test_a_column_with_very_many_values_is_hashed_not_dropped(spark):
+def test_a_column_chosen_for_it_is_hashed_not_dropped(spark):
     cases = spark.range(100).select(F.col("id").cast("string").alias("patient"), (F.col("id") > 9).alias("adult"))
     assert categories.column_roles(cases) == (["patient"], ["adult"])
-    preparation = Preparation.fit(cases, Features(["patient"], ["adult"], max_vocabulary=99))
+    preparation = Preparation.fit(cases, Features(["patient"], ["adult"], hashed=["patient"], hash_slots=128))
     vectors = np.array([row.features.toArray() for row in preparation.transform(cases).collect()])
     assert (preparation.vocabularies, vectors.shape[1]) == ({}, len(preparation.terms))
     assert (vectors[:, :-1].sum(axis=1) == 1).all()

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, run_sql
 from trialmill.errors import InputError
 from trialmill.ml import svm
-from trialmill.ml.model import MAX_DENSE_COLUMN_WIDTH, SeverityModel
-from trialmill.ml.preparation import Features
-from trialmill.ml.training_set import TrainingSet
-from trialmill.queries import features_sql, models, tables
+from trialmill.ml.model import FitSettings, SeverityModel, fit_candidates
+from trialmill.ml.training_set import PARTITION_BYTES, TrainingSet, partitions_for
+from trialmill.operators.labels import class_counts
+from trialmill.queries import features_sql, files, models, tables
 from trialmill.rules import SEVERITIES
 
 QUICK_SETTINGS = {
@@ -46,7 +46,7 @@ def test_held_out_accuracy_beats_the_commonest_class(spark, medium_data, query,
         assert (np.array(SEVERITIES)[probabilities.argmax(axis=1)] == answers.predicted).mean() > 0.8
 
 
-def test_logistic_coefficients_reach_the_minimum_that_newtons_method_finds(spark, any_data):
+def test_logistic_coefficients_and_answers_are_those_of_newtons_method(spark, any_data):
     vectors = run_sql(any_data, features_sql.FEATURE_VECTORS).to_pandas().query("split == 'train'").dropna()
     inputs = np.column_stack([np.stack(vectors.features), np.ones(len(vectors))])
     truth = (vectors.severity.to_numpy()[:, None] == np.array(SEVERITIES)).astype(float)
@@ -77,6 +77,12 @@ def test_logistic_coefficients_reach_the_minimum_that_newtons_method_finds(spark
     assert published[0].objective == pytest.approx(reached, rel=1e-9)
     assert reached == pytest.approx(objective(best), rel=0.002)
 
+    preparation = TrainingSet.prepare(tables.read(spark, any_data, "train_cases")).preparation
+    records = preparation.transform(files.align_score_records(spark, any_data))
+    answers = records.join(models.score_request_batch(spark, any_data), ["request_id", "record_no"]).collect()
+    likeliest = (np.array([[*row.features.toArray(), 1] for row in answers]) @ best.T).argmax(axis=1)
+    assert np.mean([SEVERITIES[index] == row.predicted for index, row in zip(likeliest, answers)]) >= 0.9
+
 
 def test_the_approximate_kernel_is_close_to_the_radial_one(spark, medium_data):
     vectors = TrainingSet.prepare(tables.read(spark, medium_data, "train_cases")).vectors
@@ -113,14 +119,28 @@ def test_the_forest_does_not_depend_on_how_its_input_is_stored(spark, small_data
     assert_same_rows(*scores)
 
 
-def test_dense_classifiers_hash_a_wide_column_that_the_linear_one_lists(spark, medium_data):
-    cases = tables.read(spark, medium_data, "train_cases")
-    training = TrainingSet.prepare(cases, Features.all_columns(cases))
-    model = SeverityModel.fit("gradient_boosting", training, steps=1)
-    assert len(training.preparation.vocabularies["patient_id"]) > MAX_DENSE_COLUMN_WIDTH
-    assert model.preparation.hash_slots == {"patient_id": MAX_DENSE_COLUMN_WIDTH}
-    assert model.preparation.features == training.preparation.features
-    assert model.predict(cases).where("predicted IS NULL").isEmpty()
+def test_each_of_two_thousand_drugs_has_its_own_slot_in_every_model(spark):
+    columns = "id AS case_id", "concat('drug ', id) AS drug_name", "if(id % 2 = 0, 'Mild', 'Severe') AS severity"
+    training = TrainingSet.prepare(spark.range(2000).selectExpr(*columns, "double(id % 7) AS age"), partitions=3)
+    settings = FitSettings(forest_trees=2, forest_depth=2, boosting_steps=1, svm_landmarks=5, svm_iterations=2)
+    fitted = fit_candidates(training, settings=settings)
+    assert all(model.preparation == training.preparation for model in fitted)
+    assert training.vectors.rdd.getNumPartitions() == 3
+    assert (fitted[1].classifier.members[0].getMaxDepth(), len(fitted[3].classifier.landmarks)) == (2, 5)
+    encoded = training.preparation.transform(spark.range(3000).selectExpr(*columns, "0d AS age")).orderBy("case_id")
+    slots = [row.features.indices.tolist() for row in encoded.collect()]
+    assert (sorted(slots[:2000]), slots[2000:]) == ([[slot] for slot in range(2000)], [[]] * 1000)
+
+
+def test_the_tasks_of_a_fit_follow_its_bytes():
+    assert partitions_for(10**8) * PARTITION_BYTES >= 10**8 * 8 * svm.LANDMARKS
+
+
+def test_only_a_fit_limits_the_number_of_classes(spark):
+    cases = spark.range(2400).selectExpr("id AS case_id", "string(id % 1200) AS severity", "1d AS age")
+    assert len(class_counts(cases)) == 1200
+    with pytest.raises(InputError, match="different values"):
+        TrainingSet.prepare(cases)
 
 
 def test_one_class_is_not_enough(spark, small_data):

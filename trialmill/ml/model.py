@@ -10,28 +10,43 @@ from pyspark.sql import functions as F
 
 from trialmill.errors import InputError
 from trialmill.functions.values import constant
+from trialmill.ml import svm, trees
 from trialmill.ml.classifier import Classifier
 from trialmill.ml.logistic import Logistic
 from trialmill.ml.neighbours import Neighbours
 from trialmill.ml.preparation import Preparation
-from trialmill.ml.svm import KernelMachine
 from trialmill.ml.training_set import TrainingSet
-from trialmill.ml.trees import Boosting, Forest
 from trialmill.rules import CANDIDATES
 from trialmill.runtime import concurrently
 from trialmill.sources import filesystem, folders
 
 CLASSIFIERS: dict[str, type[Classifier]] = {
     "logistic_regression": Logistic,
-    "random_forest": Forest,
-    "gradient_boosting": Boosting,
-    "svm": KernelMachine,
+    "random_forest": trees.Forest,
+    "gradient_boosting": trees.Boosting,
+    "svm": svm.KernelMachine,
     "knn": Neighbours,
 }
 
-# These classifiers expand every row to its full width, so they cannot afford wide columns.
-DENSE_CLASSIFIERS = (Forest, Boosting, KernelMachine)
-MAX_DENSE_COLUMN_WIDTH = 1_024
+
+@dataclass(frozen=True)
+class FitSettings:
+    """What a caller may choose about the fits. Without ``partitions``, the data's size decides."""
+
+    partitions: int | None = None
+    forest_trees: int = trees.FOREST_TREES
+    forest_depth: int = trees.FOREST_DEPTH
+    boosting_steps: int = trees.BOOSTING_STEPS
+    svm_landmarks: int = svm.LANDMARKS
+    svm_iterations: int = svm.MAX_ITERATIONS
+
+    def of(self, name: str) -> dict[str, int]:
+        """The arguments of one classifier's ``fit``."""
+        return {
+            "random_forest": {"trees": self.forest_trees, "depth": self.forest_depth},
+            "gradient_boosting": {"steps": self.boosting_steps},
+            "svm": {"landmark_count": self.svm_landmarks, "iterations": self.svm_iterations},
+        }.get(name, {})
 
 
 def class_name(classes: list[str], index: Column) -> Column:
@@ -51,8 +66,6 @@ class SeverityModel:
     @classmethod
     def fit(cls, name: str, training: TrainingSet, **settings: int) -> "SeverityModel":
         """Fit one of the ``CLASSIFIERS``; ``settings`` go to its ``fit``."""
-        if CLASSIFIERS[name] in DENSE_CLASSIFIERS:
-            training = training.narrowed(MAX_DENSE_COLUMN_WIDTH)
         return cls(name, training.classes, training.preparation, CLASSIFIERS[name].fit(training, **settings))
 
     def predict(self, cases: DataFrame) -> DataFrame:
@@ -83,8 +96,11 @@ class SeverityModel:
         return cls(saved["name"], saved["classes"], Preparation(**saved["preparation"]), classifier)
 
 
-def fit_candidates(training: TrainingSet, names: Sequence[str] = CANDIDATES) -> list[SeverityModel]:
+def fit_candidates(
+    training: TrainingSet, names: Sequence[str] = CANDIDATES, settings: FitSettings = FitSettings()
+) -> list[SeverityModel]:
     """Fit several classifiers side by side on the same rows."""
     if not names or not set(names) <= CLASSIFIERS.keys():
         raise InputError(f"Candidates must be among {list(CLASSIFIERS)}, not {list(names)}.")
-    return concurrently(training.spark, [partial(SeverityModel.fit, name, training) for name in names])
+    fits = [partial(SeverityModel.fit, name, training, **settings.of(name)) for name in names]
+    return concurrently(training.spark, fits)

@@ -1,7 +1,7 @@
 """From cases to model inputs: imputed one-hot categories, then imputed unscaled numbers."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.feature import CountVectorizerModel, FeatureHasher, VectorAssembler
@@ -15,19 +15,23 @@ from trialmill.rules import LABEL
 from trialmill.runtime import concurrently
 from trialmill.schema import ARRIVAL_COLUMNS, CATEGORIES, MEASUREMENTS
 
-# A model lives in one process, so no column may bring it more inputs than this.
-MAX_COLUMN_WIDTH = 2**18
-# An undeclared column with more values than this is an id rather than a category, and not worth listing.
-MAX_UNDECLARED_VOCABULARY = 10_000
+# Columns with a value per patient rather than a list of categories.
+ID_FEATURES = ("patient_id",)
+HASH_SLOTS = 4096
 
 
 @dataclass(frozen=True)
 class Features:
-    """The columns that a model reads. A category column with over ``max_vocabulary`` values is hashed."""
+    """The columns that a model reads.
+
+    Every training value of a category column gets an indicator of its own, however many there are. Only the values
+    of the columns named in ``hashed`` share ``hash_slots`` indicators.
+    """
 
     categorical: Sequence[str]
     numeric: Sequence[str]
-    max_vocabulary: int = MAX_COLUMN_WIDTH
+    hashed: Sequence[str] = ()
+    hash_slots: int = HASH_SLOTS
 
     @classmethod
     def declared(cls, cases: DataFrame) -> "Features":
@@ -38,9 +42,9 @@ class Features:
         return cls([name for name in categorical if name in present], [name for name in numeric if name in present])
 
     @classmethod
-    def all_columns(cls, cases: DataFrame) -> "Features":
+    def all_columns(cls, cases: DataFrame, hashed: Sequence[str] = ID_FEATURES) -> "Features":
         """Every column but the label and the row's ids."""
-        return cls(*column_roles(cases.drop(LABEL, *ARRIVAL_COLUMNS)), MAX_UNDECLARED_VOCABULARY)
+        return cls(*column_roles(cases.drop(LABEL, *ARRIVAL_COLUMNS)), hashed)
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,7 @@ class Preparation:
         categories, medians = concurrently(
             training.sparkSession,
             [
-                partial(_learn_categories, training, features.categorical, features.max_vocabulary),
+                partial(_learn_categories, training, features),
                 partial(exact_medians, training, features.numeric),
             ],
         )
@@ -78,13 +82,6 @@ class Preparation:
         hashed = [f"{name}#{slot}" for name, slots in self.hash_slots.items() for slot in range(slots)]
         return [*self.indicators, *hashed, *self.medians]
 
-    def narrowed(self, width: int) -> "Preparation":
-        """The same preparation, but hashing into ``width`` slots every column that would take more."""
-        widths = {name: len(values) for name, values in self.vocabularies.items()} | self.hash_slots
-        listed = {name: values for name, values in self.vocabularies.items() if len(values) <= width}
-        hashed = {name: min(own, width) for name, own in widths.items() if name not in listed}
-        return replace(self, vocabularies=listed, hash_slots=hashed)
-
     def filled(self, name: str) -> Column:
         """A feature with its gaps filled."""
         if name in self.medians:
@@ -111,18 +108,20 @@ class Preparation:
 
 
 def _learn_categories(
-    training: DataFrame, columns: Sequence[str], max_vocabulary: int
+    training: DataFrame, features: Features
 ) -> tuple[dict[str, str], dict[str, list[str]], dict[str, int]]:
     """Each column's mode, and either its vocabulary or its number of hash slots."""
-    if not columns:
-        return {}, {}, {}
-    counts = category_counts(training, columns)
-    summary = counts.groupBy("feature").agg(commonest_category().alias("mode"), F.count("*").alias("size"))
-    found = sorted(summary.collect(), key=lambda row: columns.index(row.feature))
-    listed = [row.feature for row in found if row.size <= max_vocabulary]
-    values = [F.sort_array(F.collect_set(F.col(name).cast("string"))).alias(name) for name in listed]
+    hashed = [name for name in features.categorical if name in features.hashed]
+    listed = [name for name in features.categorical if name not in hashed]
+    modes, vocabularies = {}, {}
+    if listed:
+        for name, value, _ in sorted(category_counts(training, listed).collect(), key=lambda row: (-row[2], row[1])):
+            modes.setdefault(name, value)
+            vocabularies.setdefault(name, []).append(value)
+    if hashed:
+        modes |= dict(category_counts(training, hashed).groupBy("feature").agg(commonest_category()).collect())
     return (
-        {row.feature: row.mode for row in found},
-        training.agg(*values).collect()[0].asDict() if listed else {},
-        {row.feature: min(2 ** row.size.bit_length(), MAX_COLUMN_WIDTH) for row in found if row.feature not in listed},
+        {name: modes[name] for name in features.categorical if name in modes},
+        {name: sorted(vocabularies[name]) for name in listed if name in modes},
+        {name: features.hash_slots for name in hashed if name in modes},
     )

@@ -82,7 +82,8 @@ class KernelMachine:
     calibration_intercepts: np.ndarray
 
     @classmethod
-    def fit(cls, training: TrainingSet, landmark_count: int = LANDMARKS) -> Self:
+    def fit(cls, training: TrainingSet, landmark_count: int = LANDMARKS, iterations: int = MAX_ITERATIONS) -> Self:
+        """Each pair's machine stops when it has converged, or after ``iterations``."""
         gamma = scale_gamma(training.vectors)
         drawn = training.vectors.orderBy(F.xxhash64(F.lit(SEED), "case_key")).take(landmark_count)
         landmarks = np.array([row.features.toArray() for row in drawn])
@@ -95,7 +96,7 @@ class KernelMachine:
             def separate(first: int, second: int) -> LinearSVCModel:
                 rivals = against_the_rest(mapped.where(F.col("label").isin(first, second)), first)
                 penalty = _penalty(sizes[first] + sizes[second])
-                return without_summary(LinearSVC(maxIter=MAX_ITERATIONS, **penalty).fit(rivals))
+                return without_summary(LinearSVC(maxIter=iterations, **penalty).fit(rivals))
 
             machines = concurrently(training.spark, [partial(separate, *pair) for pair in _pairs(len(sizes))])
             rows, outputs = with_raw_outputs(mapped, machines)

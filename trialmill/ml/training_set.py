@@ -16,16 +16,19 @@ from trialmill.rules import LABEL
 from trialmill.runtime import checkpoint, concurrently
 from trialmill.schema import arrival_order
 
-MAX_PARTITION_ROWS = 1_000_000
+# A label with more classes is free text, which no classifier can be trained on.
+MAX_CLASSES = 1_000
+PARTITION_BYTES = 128 * 2**20
+# The most that a fit caches per row: the kernel machine's 256 coordinates.
+ROW_BYTES = 2_048
 
 
-def partitions_for(rows: int) -> int:
-    """How many tasks an iterative fit should have.
+def partitions_for(rows: int, row_bytes: int = ROW_BYTES) -> int:
+    """How many tasks an iterative fit should have: one per 128 MiB that it caches, and a few even for small data.
 
-    Every iteration pays for each task and waits for the longest, which is cheapest near the square root of
-    the row count. The number ignores the cluster's size, so that seeded fits are the same everywhere.
+    The number ignores the cluster's size, so that seeded fits are the same everywhere.
     """
-    return math.ceil(max(math.sqrt(rows / 10_000), rows / MAX_PARTITION_ROWS, 1))
+    return math.ceil(max(math.sqrt(rows / 4_000), rows * row_bytes / PARTITION_BYTES, 1))
 
 
 def nominal_label(index: Column, classes: int) -> Column:
@@ -42,27 +45,30 @@ def _case_key(cases: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled ``cases`` with a unique ``case_key`` and ``label``, the index of their class."""
+    """Labelled ``cases`` with a unique ``case_key`` and ``label``, the index of their class.
+
+    Fits run in ``partitions`` tasks, by default as many as the data's size calls for.
+    """
 
     preparation: Preparation
     counts: dict[str, int]
     cases: DataFrame
+    partitions: int
     _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     @classmethod
-    def prepare(cls, cases: DataFrame, features: Features | None = None) -> "TrainingSet":
+    def prepare(
+        cls, cases: DataFrame, features: Features | None = None, partitions: int | None = None
+    ) -> "TrainingSet":
         rows = labelled(cases)
         features = features or Features.declared(rows)
         counts, preparation = concurrently(
-            rows.sparkSession, [lambda: class_counts(rows), lambda: Preparation.fit(rows, features)]
+            rows.sparkSession, [lambda: class_counts(rows, MAX_CLASSES), lambda: Preparation.fit(rows, features)]
         )
         label = mapped(F.col(LABEL), {name: index for index, name in enumerate(counts)}, "double")
-        return cls(preparation, counts, rows.withColumns({"case_key": _case_key(rows), "label": label}))
-
-    def narrowed(self, width: int) -> "TrainingSet":
-        """These rows with at most ``width`` inputs per column."""
-        preparation = self.preparation.narrowed(width)
-        return self if preparation == self.preparation else TrainingSet(preparation, self.counts, self.cases)
+        # Tree fits hold four bytes per input of a row.
+        partitions = partitions or partitions_for(sum(counts.values()), max(ROW_BYTES, 4 * len(preparation.terms)))
+        return cls(preparation, counts, rows.withColumns({"case_key": _case_key(rows), "label": label}), partitions)
 
     @property
     def vectors(self) -> DataFrame:
@@ -78,7 +84,7 @@ class TrainingSet:
     def _vectors(self) -> DataFrame:
         if len(self.counts) < 2:
             raise InputError(f"Training needs at least two classes, but found {self.classes}.")
-        spread = self.cases.repartition(partitions_for(self.size), "case_key").sortWithinPartitions("case_key")
+        spread = self.cases.repartition(self.partitions, "case_key").sortWithinPartitions("case_key")
         weight = mapped(F.col(LABEL), balanced_weights(self.counts), "double").alias("weight")
         label = nominal_label(F.col("label"), len(self.counts))
         return checkpoint(self.preparation.transform(spread).select("case_key", label, "features", weight))

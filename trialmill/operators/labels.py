@@ -10,9 +10,6 @@ from trialmill.functions.values import mapped
 from trialmill.operators.reshape import per_column
 from trialmill.rules import LABEL
 
-# A label with more classes is free text, which no classifier can be trained on.
-MAX_CLASSES = 1_000
-
 
 def labelled(cases: DataFrame) -> DataFrame:
     """The cases that have a label. The column itself is required."""
@@ -21,12 +18,13 @@ def labelled(cases: DataFrame) -> DataFrame:
     return cases.where(F.col(LABEL).isNotNull())
 
 
-def class_counts(cases: DataFrame) -> dict[str, int]:
-    """Rows per class, in alphabetical order."""
-    counts = labelled(cases).groupBy(LABEL).count().orderBy(LABEL).take(MAX_CLASSES + 1)
-    if len(counts) > MAX_CLASSES:
-        raise InputError(f"{LABEL} has more than {MAX_CLASSES} different values.")
-    return dict(counts)
+def class_counts(cases: DataFrame, max_classes: int | None = None) -> dict[str, int]:
+    """Rows per class, in alphabetical order. More than ``max_classes``, if that is given, are an error."""
+    counts = labelled(cases).groupBy(LABEL).count()
+    found = counts.collect() if max_classes is None else counts.orderBy(LABEL).take(max_classes + 1)
+    if max_classes is not None and len(found) > max_classes:
+        raise InputError(f"{LABEL} has more than {max_classes} different values.")
+    return dict(sorted(found))
 
 
 def balanced_weights(counts: Mapping[str, int]) -> dict[str, float]:
