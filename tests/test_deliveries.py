@@ -5,15 +5,33 @@ import re
 
 import pytest
 
-from tests.support import NOON, assert_same_rows, column, frame, settings
-from trialmill.errors import InputError, MalformedRecordError
+from tests.support import NOON, assert_same_rows, column, frame, raw_rows, settings
+from trialmill.errors import MalformedRecordError
 from trialmill.plans import landing
 from trialmill.queries import files, streams, tables
 from trialmill.schema import REQUEST_SCHEMA, SAFETY, TRIALS
-from trialmill.sources.decoding import decode_files
+from trialmill.sources.decoding import decode_files, decode_raw
 from trialmill.sources.deliveries import Deliveries, header_drift
 from trialmill.sources.requests import aligned_records, parse_requests
 
+# Made up to mislead a parser, or a reader that sees only a part of the file.
+RUNAWAY_JSON = [
+    '{"StudyID":"S1"}], "more": [{"StudyID":"S2"}',
+    '[{"StudyID":"S1"}]],"more":[[{"StudyID":"S2"}]',
+    '[{"Age":1}]],"x":[',
+    '{"StudyID":"S1"}],"items":[{"StudyID":"S2"}',
+]
+ELEMENTS = [{"StudyID": 'a,"],[{\\', "x": [1.5, {"y": [[], "é,😀"]}]}, "\\", ',",', -1e30, None, [], True] * 90
+AWKWARD_JSON = [
+    *(json.dumps(value, indent=indent) for value in (ELEMENTS, {"all": ELEMENTS}) for indent in (None, 1)),
+    json.dumps(ELEMENTS, ensure_ascii=False)[:-1],
+    *(f"\N{BYTE ORDER MARK}{text}" for text in ('{"StudyID":"a"}\n{"StudyID":"b"}', ' \n{"StudyID":"a"}', "[1,2]")),
+    *('[broken\n{"a":1}\n{"a":2}', '{"StudyID":"a",\n"Severity":\n"Mild"}', '{"a":1},\n{"a":2}', "[1,2]\n[3,4]"),
+    *(" [ \n] ", "[1,2],", "[1,,2]", "[1,2,]", "[1],[2]", "[1,2]3", "[1,2}"),
+    *('"a,b"', "1.50\n", "[[1,2]]", "  \n\n", "[]"),
+    *RUNAWAY_JSON,
+]
+
 
 def delivered(spark, texts: dict[int, str]) -> Deliveries:
     return Deliveries(frame(spark, "file_id bigint, file_text string", list(texts.items())))
@@ -80,23 +98,23 @@ def test_landing_without_files_leaves_the_table_alone(warehouse, tmp_path):
 @pytest.mark.parametrize("feed", [TRIALS, SAFETY], ids=lambda feed: feed.name)
 def test_files_read_by_many_tasks_give_what_whole_files_give(spark, hostile_data, tmp_path, feed):
     texts = [row.file_text for row in tables.deliveries(spark, hostile_data, feed).files.collect() if row.file_text]
-    texts = [text for text in texts if documents_of(text)[0] == "lines" and not re.match(r"\s*(\[|{\s*\n)", text)]
+    texts += AWKWARD_JSON
     for number, text in enumerate(texts, 1):
-        (tmp_path / f"{number:03}.{feed.file_format}").write_bytes(text.encode())
+        (tmp_path / f"{number:03} x.{feed.file_format}").write_bytes(text.encode())
     whole = delivered(spark, dict(enumerate(texts, 1)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"}):
-        split = Deliveries.from_folder(spark, str(tmp_path), feed, max_whole_bytes=180)
-    assert split.large_lines is not None
-    assert_same_rows(landing.raw_rows(split, feed), landing.raw_rows(whole, feed))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}):
+        split = Deliveries.from_folder(spark, str(tmp_path), feed, max_whole_bytes=3)
+        assert split.large is not None
+        assert_same_rows(landing.raw_rows(split, feed), landing.raw_rows(whole, feed))
     assert_same_rows(decode_files(split, feed), decode_files(whole, feed))
     assert_same_rows(header_drift(split), header_drift(whole))
 
 
-def test_an_array_too_large_for_one_task_is_refused(spark, tmp_path):
-    (tmp_path / "events.json").write_text(json.dumps([{"Severity": "Mild"}] * 20, indent=1))
-    assert Deliveries.from_folder(spark, str(tmp_path), SAFETY).json_documents().count() == 20
-    with pytest.raises(InputError, match="JSON lines"):
-        Deliveries.from_folder(spark, str(tmp_path), SAFETY, max_whole_bytes=100).json_documents()
+def test_a_text_cannot_pass_as_one_value_by_closing_brackets_it_never_opened(spark):
+    assert column(decode_raw(raw_rows(spark, SAFETY, RUNAWAY_JSON), SAFETY), "problem") == ["not_an_object"] * 4
+    assert column(delivered(spark, dict(enumerate(RUNAWAY_JSON))).json_documents(), "layout") == ["lines"] * 4
+    requests = [(number, "application/json", text, NOON) for number, text in enumerate(RUNAWAY_JSON)]
+    assert column(parse_requests(frame(spark, REQUEST_SCHEMA, requests)), "status") == ["malformed"] * 4
 
 
 def test_unreadable_records_keep_their_number_in_quarantine(spark, warehouse):

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # Unicode has no white space beyond U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 _CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
@@ -31,7 +33,7 @@ def filled_lines(text: Column) -> Column:
 
 def without_byte_order_mark(text: Column) -> Column:
     """The text without the mark that some editors put in front of a file."""
-    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def title_case(text: Column) -> Column:

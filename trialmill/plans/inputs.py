@@ -50,9 +50,9 @@ class Source:
         return own.read()
 
 
-def open_deliveries(warehouse: Warehouse, feed: Feed, files: str | Deliveries) -> Deliveries:
+def open_deliveries(warehouse: Warehouse, feed: Feed, files: str | Deliveries, names: str | None = None) -> Deliveries:
     """Deliveries as they are given, or those in the folder of that name."""
-    return files if isinstance(files, Deliveries) else Deliveries.from_folder(warehouse.spark, files, feed)
+    return files if isinstance(files, Deliveries) else Deliveries.from_folder(warehouse.spark, files, feed, names)
 
 
 def with_origin(records: DataFrame) -> DataFrame:
@@ -60,14 +60,19 @@ def with_origin(records: DataFrame) -> DataFrame:
     records = records.drop(*LOAD_COLUMNS)
     if not (order := arrival_order(records)):
         raise InputError("Raw staging needs an id column.")
-    within = F.col(order[1]) if len(order) > 1 else F.lit(0)
+    within = F.col(order[1]) if order[1:] and order[0] != "id" else F.lit(0)
     others = [name for name in records.columns if name not in order]
     return records.select(F.col(order[0]).alias("row_id"), within.cast("bigint").alias("record_no"), *others)
 
 
+def unreadable(decoded: DataFrame) -> DataFrame:
+    """The place, ``problem`` and ``raw_text`` of the records that could not be decoded."""
+    return with_origin(decoded).select("row_id", "record_no", "problem", "raw_text").dropna(subset="problem")
+
+
 def set_aside(decoded: DataFrame, quarantine: Table, strict: bool = False, load_id: str | None = None) -> DataFrame:
     """Put unreadable records in quarantine, or fail on the first if ``strict``. Returns the readable ones."""
-    rejected = with_origin(decoded).select("row_id", "record_no", "problem", "raw_text").dropna(subset="problem")
+    rejected = unreadable(decoded)
     if not strict:
         quarantine.append(rejected, load_id or unique_name("read"))
     elif first := rejected.first():

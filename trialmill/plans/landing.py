@@ -7,7 +7,7 @@ from trialmill.functions.text import strip
 from trialmill.functions.values import clock_time
 from trialmill.plans.inputs import open_deliveries, set_aside
 from trialmill.runtime import concurrently, materialize
-from trialmill.schema import TRIALS, Feed
+from trialmill.schema import TRIALS, Feed, with_delivered_names
 from trialmill.sources import folders
 from trialmill.sources.decoding import decode_files
 from trialmill.sources.deliveries import Deliveries
@@ -18,6 +18,11 @@ IDS_PER_FILE = 10**12
 _MAX_ID = 2**63 - 1
 
 
+def place_column(feed: Feed) -> str:
+    """The column of landed rows that tells their place in their file."""
+    return "line_no" if feed is TRIALS else "doc_no"
+
+
 def raw_rows(deliveries: Deliveries, feed: Feed) -> DataFrame:
     """What landing makes of the files: stripped trial lines without headers, or one safety document per row."""
     if feed is TRIALS:
@@ -26,15 +31,17 @@ def raw_rows(deliveries: Deliveries, feed: Feed) -> DataFrame:
     return deliveries.json_documents().withColumnRenamed("document", feed.raw_column)
 
 
-def land(warehouse: Warehouse, feed: Feed, files: str | Deliveries, table_name: str | None = None) -> DataFrame:
+def land(
+    warehouse: Warehouse, feed: Feed, files: str | Deliveries, table_name: str | None = None, names: str | None = None
+) -> DataFrame:
     """Replace the rows of a raw staging table by the delivered files, undecoded.
 
     Ids rise in file and row order. Without any file the table is left alone. Returns the landed rows, which
-    also tell their file and their place in it.
+    also tell their file and their place in it. ``names`` is a glob for files with an unusual extension.
     """
-    deliveries = open_deliveries(warehouse, feed, files)
+    deliveries = open_deliveries(warehouse, feed, files, names)
     table = warehouse.table(table_name) if table_name else warehouse.raw(feed)
-    place = "line_no" if feed is TRIALS else "doc_no"
+    place = place_column(feed)
     rows = raw_rows(deliveries, feed).withColumn("created_at", clock_time("UTC"))
 
     first_file, last_file = deliveries.file_ids().agg(F.min("file_id"), F.max("file_id")).collect()[0]
@@ -55,7 +62,8 @@ def read_files(warehouse: Warehouse, feed: Feed, files: str | Deliveries, strict
 
 
 def convert(records: DataFrame, output_folder: str) -> None:
-    """Replace the outputs ``jsonl`` and ``tsv`` below a folder by the records, changing no value."""
+    """Replace the outputs ``jsonl`` and ``tsv`` below a folder by the records, under their delivered names."""
+    records = with_delivered_names(records)
     concurrently(
         records.sparkSession,
         [

@@ -9,7 +9,7 @@ from trialmill.operators.split import TEST, TRAIN
 from trialmill.plans import landing
 from trialmill.queries import tables
 from trialmill.runtime import concurrently, scratch_folder
-from trialmill.schema import CATEGORIES, MEASUREMENTS, SAFETY, TRIALS, Feed
+from trialmill.schema import CATEGORIES, MEASUREMENTS, SAFETY, TRIALS, Feed, with_column_names, with_delivered_names
 from trialmill.sources import decoding, deliveries, folders, requests
 from trialmill.sources.warehouse import Warehouse
 
@@ -69,7 +69,7 @@ def convert_trial_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the trial files to JSON lines and to tab-separated text, and read both back."""
     records, folder = read_trial_files(spark, data_dir), scratch_folder(spark, "converted")
     landing.convert(records, folder)
-    as_json = folders.read_json_lines(spark, f"{folder}/jsonl", records.schema)
+    as_json = with_column_names(folders.read_json_lines(spark, f"{folder}/jsonl", with_delivered_names(records).schema))
     as_tsv = folders.read_csv(spark, f"{folder}/tsv", {"file_id": "bigint", "record_no": "bigint"}, separator="\t")
     return as_json.select(F.lit("jsonl").alias("output_format"), "*").union(as_tsv.select(F.lit("tsv"), "*"))
 

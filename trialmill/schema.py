@@ -151,6 +151,11 @@ def with_column_names(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(renames) if renames else rows
 
 
+def with_delivered_names(rows: DataFrame) -> DataFrame:
+    """Give columns the names that they have in delivered files, for outputs that other tools read."""
+    return rows.withColumnsRenamed(FIELD_NAMES)
+
+
 def conform(rows: DataFrame, feed: Feed, pad: bool = True) -> DataFrame:
     """Reduce a structured table to its arrival order and the feed's columns, as text.
 

@@ -32,7 +32,7 @@ def _decoded(rows: DataFrame, text: Column, problem: Column, values: Mapping[str
     )
 
 
-def _in_chunks(lines: DataFrame, place: str) -> DataFrame:
+def in_chunks(lines: DataFrame, place: str) -> DataFrame:
     """Let several tasks decode a file that holds a large share of all lines."""
     return spread(lines, "file_id", F.floor(F.col(place) / CHUNK_LINES))
 
@@ -76,7 +76,7 @@ def decode_trial_files(deliveries: Deliveries) -> DataFrame:
     *others, date_field = TRIALS.fields.values()
     date_name = F.when(F.array_contains(header, date_field), date_field).otherwise(LEGACY_DATE_FIELD)
     names = F.array_append(constant(others, "array<string>"), date_name)
-    rows = with_computed(_in_chunks(deliveries.csv_records(), "record_no"), "fields", split_record(line))
+    rows = with_computed(in_chunks(deliveries.csv_records(), "record_no"), "fields", split_record(line))
     rows = with_computed(rows, "picked", F.transform(names, lambda name: named_field(header, fields, name)))
     values = _trial_values(F.col("picked"))
     return _decoded(rows, line, record_problem(line, fields, F.size(header)), values)
@@ -98,7 +98,7 @@ def decode_files(deliveries: Deliveries, feed: Feed) -> DataFrame:
     """A feed's records straight from its files: trial CSV or safety JSON lines."""
     if feed is TRIALS:
         return decode_trial_files(deliveries)
-    lines = _in_chunks(deliveries.lines(), "line_no")
+    lines = in_chunks(deliveries.lines(), "line_no")
     return decode_safety_documents(lines.withColumnRenamed("line", SAFETY.raw_column))
 
 

@@ -5,10 +5,9 @@ Deliveries come as a table with one whole file per row, or as a folder.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmill.errors import InputError
 from trialmill.functions import json_text
 from trialmill.functions.csv_text import split_record
 from trialmill.functions.text import (
@@ -25,6 +24,7 @@ from trialmill.operators.reshape import with_computed
 from trialmill.runtime import materialize
 from trialmill.schema import FEEDS, LEGACY_DATE_FIELD, SAFETY, TRIALS, Feed
 from trialmill.sources import filesystem
+from trialmill.sources.large_files import LargeFiles
 
 MAX_WHOLE_FILE_BYTES = 64 * 2**20
 
@@ -33,13 +33,12 @@ MAX_WHOLE_FILE_BYTES = 64 * 2**20
 class Deliveries:
     """The files of one feed.
 
-    ``files`` has ``file_id`` and ``file_text``; its other columns are passed on. ``large_lines`` has the
-    files that are too large for one task, as ``file_id``, ``line_no``, ``filled_no`` and ``line``. Both
-    numbers count from 1, the second without blank lines.
+    ``files`` has ``file_id`` and ``file_text``; its other columns are passed on. ``large`` has the files
+    that many tasks read. Which of the two holds a file changes the plan, never the result.
     """
 
     files: DataFrame
-    large_lines: DataFrame | None = None
+    large: LargeFiles | None = None
 
     @classmethod
     def from_table(cls, source_files: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> "Deliveries":
@@ -49,46 +48,55 @@ class Deliveries:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, feed: Feed, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+        cls,
+        spark: SparkSession,
+        folder: str,
+        feed: Feed,
+        names: str | None = None,
+        max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
     ) -> "Deliveries":
-        """The files below a folder whose extension starts with the feed's format, numbered in path order.
+        """The files below a folder that match the glob ``names``, numbered in path order.
 
-        A file of zero bytes is no delivery and gets no number.
+        By default their extension starts with the feed's format. A file of zero bytes is no delivery.
         """
         extension = "".join(f"[{letter}{letter.upper()}]" for letter in feed.file_format)
         paths = [folder] if filesystem.exists(spark, folder) else []
 
-        def scan(source: str, **options: bool) -> DataFrame:
-            reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}*", **options)
+        def scan(source: str, **options: bool | str) -> DataFrame:
+            reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names or f"*.{extension}*", **options)
             return reader.load(paths, source).withColumn("path", F.col("_metadata.file_path"))
 
+        def in_blocks(**options: str) -> DataFrame:
+            block = F.col("_metadata.file_block_start").alias("block")
+            return scan("text", **options).where(size > max_whole_bytes).select("path", block, "value")
+
         size = F.col("_metadata.file_size")
         listing = with_position(scan("binaryFile").select("path", "length"), ["path"], "file_id")
-        ids = listing.select("path", (F.col("file_id") + 1).alias("file_id"))
-        whole = lookup(scan("text", wholetext=True).where(size <= max_whole_bytes), ids, ["path"])
+        listing = listing.withColumn("file_id", F.col("file_id") + 1)
+        whole = lookup(scan("text", wholetext=True).where(size <= max_whole_bytes), listing, ["path"])
         files = whole.select("file_id", F.col("value").alias("file_text"))
-        if listing.where(F.col("length") > max_whole_bytes).isEmpty():
+        if (large := listing.where(F.col("length") > max_whole_bytes)).isEmpty():
             return cls(files)
-        return cls(files, _number_lines(scan("text").where(size > max_whole_bytes), ids))
+        return cls(files, LargeFiles(large, in_blocks(), in_blocks(lineSep=",") if feed is SAFETY else None))
 
     @property
     def max_lines_per_file(self) -> int:
         """An upper bound: a text value holds under 2 GiB, and object stores take files of a few TiB."""
-        return 2**31 if self.large_lines is None else 10**12
+        return 2**31 if self.large is None else 10**12
 
     def file_ids(self) -> DataFrame:
         """The ``file_id`` of every file, possibly repeated."""
-        return self._with_large(self.files.select("file_id"), self.large_lines)
+        return self._with_large(self.files.select("file_id"), self.large and self.large.listing)
 
     def lines(self) -> DataFrame:
         """Every ``line`` that is not blank, with its ``line_no`` among all lines of its file."""
-        return self._with_large(_explode_lines(self.files), self.large_lines)
+        return self._with_large(_explode_lines(self.files), self.large and self.large.lines)
 
     def headers(self) -> DataFrame:
         """The ``header`` fields of every CSV file that has a line."""
         first_line = F.get(filled_lines(without_byte_order_mark(F.col("file_text"))), 0)
         headers = with_computed(self.files, "header", split_record(first_line)).drop("file_text")
-        return self._with_large(headers.where(F.col("header").isNotNull()), self._large_headers())
+        return self._with_large(headers.where(F.col("header").isNotNull()), self.large and self._large_headers())
 
     def csv_records(self) -> DataFrame:
         """Every ``line`` below a ``header``, with its ``record_no`` from 1. Blank lines do not count."""
@@ -97,8 +105,8 @@ class Deliveries:
             "*", F.posexplode("lines").alias("record_no", "line")
         )
         records = records.drop("file_text", "lines").withColumn("record_no", F.col("record_no").cast("bigint"))
-        if self.large_lines is not None:
-            large = lookup(self.large_lines, materialize(self._large_headers()), ["file_id"])
+        if self.large:
+            large = lookup(self.large.lines, materialize(self._large_headers()), ["file_id"])
             records = self._with_large(records, large.withColumn("record_no", F.col("filled_no") - 1))
         return records.where(F.col("record_no") > 0)
 
@@ -118,22 +126,13 @@ class Deliveries:
         )
         documents = files.select("*", F.posexplode(pieces).alias("doc_no", "document")).drop("file_text", "frame")
         documents = documents.withColumn("doc_no", F.col("doc_no").cast("bigint") + 1)
-        return self._with_large(documents, self._large_documents()).withColumn("document", strip(F.col("document")))
-
-    def _large_headers(self) -> DataFrame | None:
-        if self.large_lines is None:
-            return None
-        first_lines = self.large_lines.where(F.col("filled_no") == 1)
-        return first_lines.select("file_id", split_record(F.col("line")).alias("header"))
-
-    def _large_documents(self) -> DataFrame | None:
-        if self.large_lines is None:
-            return None
-        spans_lines = json_text.opens_array(F.col("line")) | (strip(F.col("line")) == "{")
-        if not self.large_lines.where((F.col("filled_no") == 1) & spans_lines).isEmpty():
-            raise InputError("A JSON array or indented document is too large for one task; deliver it as JSON lines.")
-        renamed = self.large_lines.withColumnsRenamed({"filled_no": "doc_no", "line": "document"})
-        return renamed.withColumn("layout", F.lit("lines"))
+        documents = self._with_large(documents, self.large and self.large.json_documents)
+        return documents.withColumn("document", strip(F.col("document")))
+
+    def _large_headers(self) -> DataFrame:
+        line = without_byte_order_mark(F.col("line"))
+        opening = self.large.lines.where((F.col("filled_no") <= 2) & has_content(line))
+        return opening.groupBy("file_id").agg(split_record(F.min_by(line, "filled_no")).alias("header"))
 
     @staticmethod
     def _with_large(rows: DataFrame, large: DataFrame | None) -> DataFrame:
@@ -146,31 +145,6 @@ def _explode_lines(files: DataFrame) -> DataFrame:
     return numbered.where(has_content(F.col("line")))
 
 
-def _number_lines(scan: DataFrame, ids: DataFrame) -> DataFrame:
-    """Number the lines of files that many tasks read: by place in their block, plus the blocks before."""
-    # Tasks count as they read, and the counts hold only for this one scan, so it is written down. The second
-    # counter sees filled lines twice, so its lead over the first is the number of filled lines so far.
-    filled = has_content(F.col("line"))
-    lines = materialize(
-        scan.select("path", F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
-        .withColumns({"line_no": F.monotonically_increasing_id(), "filled": filled})
-        .withColumn("original", F.explode(F.when(F.col("filled"), F.lit([True, False])).otherwise(F.lit([True]))))
-        .withColumn("filled_no", F.monotonically_increasing_id() - F.col("line_no"))
-        .where("original")
-    )
-
-    def shift(counter: str, size: Column) -> Column:
-        in_earlier_blocks = F.sum(size).over(Window.partitionBy("path").orderBy("block")) - size
-        return (in_earlier_blocks + 1 - F.min(counter)).alias(f"{counter}_shift")
-
-    blocks = lines.groupBy("path", "block").agg(
-        shift("line_no", F.count("*")), shift("filled_no", F.count_if("filled"))
-    )
-    placed = lookup(lines.where("filled"), materialize(blocks.join(ids, "path")), ["path", "block"])
-    numbers = ((F.col(counter) + F.col(f"{counter}_shift")).alias(counter) for counter in ("line_no", "filled_no"))
-    return placed.select("file_id", *numbers, "line")
-
-
 def judge_files(source_files: DataFrame) -> DataFrame:
     """Add ``line_count`` and ``status``: unknown_dataset, wrong_format, empty or ok."""
     dataset, text = F.col("dataset"), F.col("file_text")
