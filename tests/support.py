@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from unittest.mock import patch
 
@@ -117,6 +117,23 @@ def stop_before_writing(table_name: str):
         yield
 
 
+def stops_after_catalog_changes(spark, changes: int, job) -> bool:
+    """Run a job and let it die after so many changes to the catalog. False if it finishes with fewer."""
+    run, done = spark.sql, []
+
+    def interrupted(statement):
+        result = run(statement)
+        if statement.startswith(("ALTER", "CREATE", "DROP")):
+            done.append(statement)
+            if len(done) == changes:
+                raise InterruptedError
+        return result
+
+    with patch.object(spark, "sql", interrupted), suppress(InterruptedError):
+        job()
+    return len(done) == changes
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan, with what Spark made of it while running."""
     rows.collect()

@@ -2,11 +2,12 @@
 
 import math
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column, frame, records, stop_before_writing
+from tests.support import assert_same_rows, column, frame, records, stop_before_writing, stops_after_catalog_changes
 from trialmill.errors import InputError
 from trialmill.operators import audits, split
 from trialmill.operators.cleaning import BASIC, FULL, clean_safety, clean_trials
@@ -101,6 +102,31 @@ def test_an_incremental_refresh_equals_a_full_rebuild(spark, hostile_data, tmp_p
     assert_mart_is_current(loads=1)
 
 
+@pytest.mark.parametrize("changes", [2, 3], ids=["before_the_switch", "after_the_switch"])
+def test_a_stopped_rebuild_of_the_mart_doubles_nothing(spark, warehouse, tmp_path, changes):
+    for feed in (TRIALS, SAFETY):
+        warehouse.store(feed).append(records(spark, feed, [{}]), "stored")
+        warehouse.staging(feed).append(records(spark, feed, [{"patient_id": "P2"}]), "waiting")
+    mart = warehouse.table(datasets.TRAINING_TABLE)
+    build = partial(datasets.build_training_dataset, warehouse, str(tmp_path))
+    build()
+    assert stops_after_catalog_changes(spark, changes, build)
+    assert column(mart.read_view(), "patient_id") == ["P1"]
+    datasets.refresh_training_dataset(warehouse, "refresh")
+    assert column(mart.read_view(), "patient_id") == ["P1", "P2"]
+
+
+def test_a_build_whose_join_is_empty_still_counts_every_stage(spark, warehouse, tmp_path):
+    warehouse.store(TRIALS).append(records(spark, TRIALS, [{"bmi": "junk"}] * 2), "all")
+    warehouse.store(SAFETY).append(records(spark, SAFETY, [{}, {}, {"event_type": "Cough"}]), "all")
+    sources = Source(STORE, "csv"), Source(STORE, "json")
+    built = datasets.build_dataset(warehouse, *sources, str(tmp_path), view_name="own")
+    loaded = {"trials_loaded": 2, "safety_loaded": 3}
+    assert built.stage_counts == loaded | {"trials_cleaned": 0, "safety_cleaned": 2, "joined": 0, "final": 0}
+    assert spark.table(f"{warehouse.database}.own").isEmpty()
+    assert "StudyID" in spark.read.csv(f"{tmp_path}/train", header=True).columns
+
+
 @pytest.mark.parametrize(
     ("counts", "quotas"),
     [

@@ -1,19 +1,22 @@
 """Tables, output folders and databases: what a write replaces, keeps and survives."""
 
 import random
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column, frame, settings
+from tests.support import assert_same_rows, column, frame, settings, stops_after_catalog_changes
 from trialmill import runtime
 from trialmill.errors import InputError
+from trialmill.plans.maintenance import maintain
 from trialmill.plans.snapshots import append_snapshot
 from trialmill.rules import MISSING_MARKERS
-from trialmill.sources import folders
+from trialmill.sources import filesystem, folders
 from trialmill.sources.jdbc import PASSWORD_VARIABLE, SETTINGS_PREFIX, Database
-from trialmill.sources.warehouse import Warehouse
+from trialmill.sources.warehouse import Warehouse, loaded_after
 
 
 def failing_rows(spark):
@@ -54,11 +57,50 @@ def test_a_table_knows_whether_it_only_grew(spark, warehouse):
     for load_id in "ab":
         table.append(spark.range(2), load_id)
     assert [table.only_grew_since(load_no) for load_no in (0, 1, 2)] == [False, True, True]
-    table.rewrite_load(spark.range(1), "a")
+    table.withdraw(table.read_load("a").where("id = 1"), ["id"])
     table.append(spark.range(2), "c")
     assert [table.only_grew_since(load_no) for load_no in (1, 2, 3)] == [False, False, True]
 
 
+@pytest.mark.parametrize(
+    ("change", "after"),
+    [
+        (lambda table: table.replace(table.spark.range(7, 9), "anew"), [7, 8]),
+        (lambda table: table.withdraw(table.read().where("id = 1"), ["id"]), [0, 0]),
+        (maintain, [0, 0, 1, 1]),
+    ],
+    ids=["replace", "withdraw", "maintain"],
+)
+def test_a_stop_after_any_statement_leaves_the_old_or_the_new_rows(spark, warehouse, change, after):
+    for changes in count(1):
+        table = warehouse.table(f"numbers_{changes}")
+        for load_id in "ab":
+            table.append(spark.range(0, 2, 1, 1), load_id)
+        table.publish_view()
+        stopped = stops_after_catalog_changes(spark, changes, lambda: change(table))
+        table.append(spark.range(20, 21, 1, 1), "later")
+        assert column(table.read_view(), "id") in ([*after, 20], *[[0, 0, 1, 1, 20]] * stopped)
+        if not stopped:
+            break
+
+
+def test_maintenance_keeps_every_row_and_deletes_only_unused_folders_of_its_own_run(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.append(spark.range(50), "replaced")
+    table.replace(spark.range(3), "a")
+    table.append(spark.range(3, 6).withColumn("provenance", F.lit("kept")), "b")
+    table.append(spark.range(6, 9), "c")
+    spark.range(0, 1, 1, 1).write.parquet(foreign := f"{table.home}/files_of_another_run")
+    rows, loads = table.read().drop("part_no").toArrow(), table.loads()
+    first, second = maintain(table), maintain(table)
+    assert first.files_before > first.files_after == second.files_before == second.files_after == 2
+    assert second.left_unused == [foreign]
+    assert_same_rows(table.read().drop("part_no"), rows)
+    assert (table.loads(), column(table.read().where(loaded_after(loads["b"])), "id")) == (loads, [6, 7, 8])
+    repeated = table.append(spark.range(0).withColumn("provenance", F.lit("")), "b")
+    assert sorted(repeated.collect()) == [(3, "kept"), (4, "kept"), (5, "kept")]
+
+
 def test_a_managed_table_is_not_replaced(spark, warehouse):
     table = warehouse.table("managed")
     spark.range(2).write.saveAsTable(table.name)
@@ -105,9 +147,30 @@ def test_an_output_is_replaced_only_by_a_finished_write(spark, tmp_path):
     with pytest.raises(Exception, match="stopped on purpose"):
         folders.write_csv(failing_rows(spark), str(tmp_path))
     assert column(folders.read_csv(spark, str(tmp_path), {"id": "bigint"}), "id") == [0, 1]
+    assert column(spark.read.csv(str(tmp_path), header=True, pathGlobFilter="*.csv"), "id") == ["0", "1"]
     assert keepsake.exists()
 
 
+def test_other_tools_read_only_the_last_write_and_a_stopped_exchange_is_noticed(spark, tmp_path):
+    folder, move, moves = str(tmp_path / "out"), filesystem.move, count()
+    folders.write_json_lines(spark.range(5), folder)
+    with patch.object(filesystem, "move", lambda *paths: move(*paths) if next(moves) < 2 else 1 / 0):
+        with pytest.raises(ZeroDivisionError):
+            folders.write_json_lines(spark.range(9), folder)
+    with pytest.raises(InputError, match="run it again"):
+        folders.read_json_lines(spark, folder, "id bigint")
+    folders.write_json_lines(spark.range(2), folder)
+    assert column(spark.read.json(folder, recursiveFileLookup=True), "id") == [0, 1]
+
+
+def test_a_case_wider_than_its_header_is_not_cut_silently(spark, tmp_path):
+    (tmp_path / "train.csv").write_text('severity,age\n"Mi,ld"\n')
+    assert folders.read_cases(spark, str(tmp_path)).collect() == [("Mi,ld", None)]
+    (tmp_path / "wide.csv").write_text("severity,age\nMild,1,2\n")
+    with pytest.raises(Exception, match="wider than its header"):
+        folders.read_cases(spark, str(tmp_path)).count()
+
+
 @pytest.mark.parametrize("separator", [",", "\t"])
 def test_delimited_text_changes_no_value(spark, tmp_path, separator):
     chance = random.Random(2)

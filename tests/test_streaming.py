@@ -9,14 +9,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, executed_plan, run_sql
+from trialmill.plans import landing
 from trialmill.plans.ingestion import ingest
 from trialmill.plans.inputs import STAGING, Source
 from trialmill.plans.scoring import score_requests
 from trialmill.queries import files, files_sql, streams_sql, tables
 from trialmill.schema import SAFETY, TRIALS
-from trialmill.sources.decoding import decode_raw
+from trialmill.sources.decoding import decode_raw, readable
 from trialmill.sources.warehouse import LOAD_COLUMNS, Table
-from trialmill.streaming import events, loading, scoring
+from trialmill.streaming import batches, events, loading, scoring
 from trialmill.streaming.batches import Schedule, read_stream
 
 
@@ -61,14 +62,55 @@ def test_micro_batches_get_adaptive_execution_to_split_hot_keys(arriving, tmp_pa
     assert len(plans) == 3 and all("AdaptiveSparkPlan" in plan for plan in plans)
 
 
-def test_each_delivered_line_lands_once(hostile_data, warehouse, arriving, run_with_crash):
+def test_each_delivered_line_lands_once(hostile_data, warehouse, arriving, tmp_path):
     target = warehouse.table("landed")
-    run_with_crash(partial(loading.land_stream, arriving("source_files"), TRIALS, target), target)
+    loading.land_stream(arriving("source_files"), TRIALS, target, Schedule(str(tmp_path))).awaitTermination()
     expected = run_sql(hostile_data, files_sql.DATED_TRIAL_LINES)
     assert_same_rows(target.read().select(*expected.column_names), expected)
-    stored = ingest(warehouse, TRIALS, Source(STAGING, "csv", target.name), "batch").select("row_id", "record_no")
-    aside = warehouse.quarantine(TRIALS).read().select("row_id", "record_no")
-    assert sorted(stored.union(aside).collect()) == sorted(target.read().select("file_id", "line_no").collect())
+    stored = ingest(warehouse, TRIALS, Source(STAGING, "csv", target.name), "batch").select("row_id")
+    aside = warehouse.quarantine(TRIALS).read().select("row_id")
+    assert column(stored.union(aside), "row_id") == column(target.read(), "id")
+
+
+@pytest.mark.parametrize("feed", [TRIALS, SAFETY], ids=lambda feed: feed.name)
+def test_the_landing_stream_feeds_the_ingestion_stream_across_a_restart(spark, hostile_data, tmp_path, feed):
+    warehouse, arrivals = tables.sandbox(spark, hostile_data, copy=(f"psa_{feed.name}",)), str(tmp_path / "arrivals")
+    delivered = tables.read(spark, hostile_data, "source_files")
+    for half in (1, 0):
+        delivered.where(f"file_id & 1 = {half}").write.parquet(arrivals, "append")
+        arriving = read_stream(spark, arrivals, tables.SCHEMAS["source_files"])
+        for stream in loading.files_to_store(warehouse, feed, arriving, Schedule(str(tmp_path))):
+            stream.awaitTermination()
+        # Without these records, both stages look as if they had died just after writing their first batch.
+        for commit in tmp_path.glob("*/commits/*0*"):
+            commit.unlink()
+    landed = warehouse.table(f"landed_{feed.name}").read()
+    at_once = landing.raw_rows(tables.deliveries(spark, hostile_data, feed), feed)
+    assert_same_rows(landed.select(at_once.columns), at_once)
+    assert landed.dropna(subset=["id", "created_at"]).select("id").distinct().count() == at_once.count()
+    records = readable(decode_raw(at_once.withColumnRenamed(landing.place_column(feed), "record_no"), feed))
+    known, expected = set(tables.read(spark, hostile_data, f"psa_{feed.name}").select(*feed.merge_keys).collect()), []
+    for row in records.orderBy("file_id", "record_no").collect():
+        key = tuple(row[name] for name in feed.merge_keys)
+        expected += [row] * (None in key or key not in known)
+        known.add(key)
+    gained = warehouse.store(feed).read().where("load_id != 'opening'").orderBy("row_id", "record_no")
+    assert gained.select("row_id", "record_no", *feed.columns).collect() == expected
+
+
+def test_a_raw_row_without_an_id_is_refused(warehouse, arriving, tmp_path):
+    raw = arriving("raw_trials").withColumn("id", F.lit(None).cast("bigint"))
+    with pytest.raises(StreamingQueryException, match="has no id"):
+        loading.ingest_stream(warehouse, TRIALS, raw, Schedule(str(tmp_path))).awaitTermination()
+
+
+def test_many_micro_batches_leave_few_partitions(spark, warehouse):
+    table = warehouse.table("numbers")
+    with patch.object(batches, "BATCHES_PER_COMPACTION", 4):
+        for number in sorted([*range(13), 3, 7]):
+            batches.append_batch(table, spark.range(number, number + 1, 1, 1), f"stream_a_{number}")
+            assert spark.sql(f"SHOW PARTITIONS {table.name}_loads").count() <= 4
+    assert sorted(table.read().select("id", "load_no").collect()) == [(number, number + 1) for number in range(13)]
 
 
 @pytest.mark.parametrize(

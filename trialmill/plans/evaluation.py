@@ -24,14 +24,14 @@ def evaluate(spark: SparkSession, model_folder: str, input_folder: str, output_f
     if not results:
         raise InputError(f"There is no labelled case in {input_folder}.")
     log.info("%s is right on %d of %d cases.", model.name, results[0].correct_rows, results[0].scored_rows)
-    with folders.new_version(spark, output_folder) as version:
-        filesystem.write_text(spark, f"{version}/{DOCUMENT_NAME}", results[0].document)
-    return f"{version}/{DOCUMENT_NAME}"
+    with folders.replacing(spark, output_folder, DOCUMENT_NAME) as target:
+        filesystem.write_text(spark, f"{target}/{DOCUMENT_NAME}", results[0].document)
+    return f"{output_folder}/{DOCUMENT_NAME}"
 
 
 def read_evaluation(spark: SparkSession, output_folder: str) -> DataFrame:
     """The current result of ``evaluate``: one row with the ``document`` and its ``metrics_path``."""
-    path = f"{folders.current_version(spark, output_folder)}/{DOCUMENT_NAME}"
+    path = f"{output_folder}/{DOCUMENT_NAME}"
     return spark.read.text(path).select(F.col("value").alias("document"), F.lit(path).alias("metrics_path"))
 
 
@@ -42,7 +42,9 @@ def publish_metrics(predictions: DataFrame, folder: str) -> DataFrame:
     """
     spark = predictions.sparkSession
     documents = metrics_documents(predictions, MODEL_KEYS)
+    if filesystem.exists(spark, folder):
+        earlier = folders.read_json_lines(spark, folder, documents.schema)
+        both = documents.withColumn("age", F.lit(0)).union(earlier.withColumn("age", F.lit(1)))
+        documents = first_per_key(both, MODEL_KEYS, ["age"]).drop("age")
     folders.write_json_lines(documents.withColumn("document", F.parse_json("document")), folder)
-    written = spark.read.json(folders.finished_versions(spark, folder), schema=documents.schema)
-    located = written.withColumn("metrics_path", F.col("_metadata.file_path"))
-    return first_per_key(located, MODEL_KEYS, [F.desc("metrics_path")])
+    return folders.read_json_lines(spark, folder, documents.schema).withColumn("metrics_path", F.lit(folder))

@@ -1,11 +1,13 @@
 """The streaming jobs, each run until its input is drained."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.queries import tables
 from trialmill.queries.models import saved_model
-from trialmill.runtime import scratch_folder
+from trialmill.runtime import concurrently, scratch_folder
 from trialmill.schema import SAFETY, TRIALS, Feed
 from trialmill.sources.warehouse import LOAD_COLUMNS, Warehouse
 from trialmill.streaming import events, loading, scoring
@@ -50,6 +52,21 @@ def stream_ingest_safety(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, SAFETY)
 
 
+def stream_files_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry both feeds from arriving files through raw staging into the stores; returns what the stores gain."""
+    warehouse, schedule = tables.sandbox(spark, data_dir, copy=("psa_trials", "psa_safety")), _drain(spark)
+
+    def gained(feed: Feed) -> DataFrame:
+        for stream in loading.files_to_store(warehouse, feed, tables.stream(spark, data_dir, "source_files"), schedule):
+            stream.awaitTermination()
+        rows = warehouse.store(feed).read().where(F.col("load_id").startswith(LOAD_PREFIX))
+        place = F.col("row_id").alias("file_id"), F.col("record_no").alias("position")
+        return rows.select(F.lit(feed.name).alias("dataset"), *place, *feed.columns)
+
+    trials, safety = concurrently(spark, [partial(gained, TRIALS), partial(gained, SAFETY)])
+    return trials.unionByName(safety, allowMissingColumns=True)
+
+
 def stream_model_ready_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the model-ready table current as safety events arrive; returns that table."""
     target = Warehouse.scratch(spark).table("model_ready_live")

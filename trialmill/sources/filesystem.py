@@ -5,6 +5,10 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from trialmill.runtime import unique_name
+
+_made_in_this_run: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,6 +41,36 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(target) or ())
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, target = _resolve(spark, folder)
+    return system.getContentSummary(target).getLength()
+
+
+def move(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file into a folder that does not hold one of its name."""
+    system, source = _resolve(spark, path)
+    _, target = _resolve(spark, f"{make_folder(spark, folder)}/{source.getName()}")
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"Cannot move {path} into {folder}.")
+
+
+def own_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """The path for a new folder, which ``remove_if_own`` may remove later in this run."""
+    folder = absolute(spark, f"{parent}/{unique_name(prefix)}")
+    _made_in_this_run.add(folder)
+    return folder
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if this run made it with ``own_folder``, and tell whether it did. Any other path stays."""
+    if folder not in _made_in_this_run:
+        return False
+    _made_in_this_run.remove(folder)
+    system, target = _resolve(spark, folder)
+    return system.delete(target, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. An existing one is an error."""
     system, target = _resolve(spark, path)

@@ -1,7 +1,8 @@
 """Output folders: CSV, tab-separated and JSON-lines hand-offs between jobs.
 
-An output is replaced by writing a new numbered version inside its folder, and readers take the newest
-finished one. So a stopped job leaves the previous output in force, and no job has to delete anything.
+The current files of an output lie directly in its folder, where any tool can read them. A new output is written in
+full before it takes their place, and the files it replaces are kept below ``_earlier``, which readers skip. Models
+are kept as numbered versions instead, because the registry refers to each one by its path.
 """
 
 from collections.abc import Iterator, Mapping
@@ -12,12 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialmill.errors import InputError
+from trialmill.functions.csv_text import split_record
 from trialmill.functions.values import null_if_marker, null_if_nan
 from trialmill.operators.labels import labelled
+from trialmill.runtime import unique_name
 from trialmill.schema import CASE_TYPES, text_columns, with_column_names
 from trialmill.sources import filesystem
 
 FINISHED = "_SUCCESS"
+EARLIER = "_earlier"
+_MISFIT = "_misfit_record"
 _VERSION = "v" + "[0-9]" * 6
 
 # Values may hold line breaks, so a file can only be read by one task and must not grow large.
@@ -52,26 +57,60 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
         filesystem.write_text(spark, f"{version}/{FINISHED}", "")
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds a complete output."""
+    return filesystem.exists(spark, f"{folder}/{FINISHED}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, pattern: str = "part-*") -> Iterator[str]:
+    """A path to write to. When the block succeeds, its files that match the pattern replace those of the folder.
+
+    The folder has no ``_SUCCESS`` while files change places. Files of other names are left alone.
+    """
+    if not filesystem.exists(spark, folder):
+        yield folder
+    else:
+        name = unique_name("output")
+        yield f"{folder}/_{name}"
+        earlier = filesystem.make_folder(spark, f"{folder}/{EARLIER}/before_{name}")
+        for path in filesystem.find(spark, folder, FINISHED) + filesystem.find(spark, folder, pattern):
+            filesystem.move(spark, path, earlier)
+        for path in filesystem.find(spark, f"{folder}/_{name}", pattern):
+            filesystem.move(spark, path, folder)
+    if not is_finished(spark, folder):
+        filesystem.write_text(spark, f"{folder}/{FINISHED}", "")
+
+
+def _whole(spark: SparkSession, folder: str) -> str:
+    if filesystem.exists(spark, f"{folder}/{EARLIER}") and not is_finished(spark, folder):
+        raise InputError(f"The job that was replacing {folder} has stopped; run it again.")
+    return folder
+
+
 def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> None:
     """Replace an output by delimited text with headers."""
-    with new_version(rows.sparkSession, folder) as version:
-        rows.write.options(**_LOSSLESS_CSV, sep=separator, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(version)
+    with replacing(rows.sparkSession, folder) as target:
+        rows.write.options(**_LOSSLESS_CSV, sep=separator, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(target)
 
 
 def read_csv(spark: SparkSession, folder: str, types: Mapping[str, str], separator: str = ",") -> DataFrame:
     """All ``*.csv`` files of an output, which must share one header.
 
     No type is guessed: columns are text unless ``types`` declares them. Missing-value markers are null.
+    A record with more fields than the header fails the job.
     """
 
     def reader() -> DataFrameReader:
         return spark.read.options(**_LOSSLESS_CSV, sep=separator, pathGlobFilter="*.csv", enforceSchema=False)
 
-    version = current_version(spark, folder)
-    if not filesystem.exists(spark, version) or not reader().text(version).inputFiles():
+    if not filesystem.exists(spark, _whole(spark, folder)) or not reader().text(folder).inputFiles():
         raise InputError(f"There is no CSV file in {folder}.")
-    header = reader().csv(version).columns
-    texts = with_column_names(reader().schema(text_columns(header)).csv(version))
+    header, misfit = reader().csv(folder).columns, F.col(_MISFIT)
+    texts = reader().csv(folder, text_columns([*header, _MISFIT]), columnNameOfCorruptRecord=_MISFIT)
+    complaint = F.concat_ws(" ", F.lit(f"A record in {folder} is wider than its header; it begins with"), texts[0])
+    fits = F.when(F.size(split_record(misfit)) > len(header), F.raise_error(complaint)).otherwise(True)
+    texts = with_column_names(texts.where(fits).drop(_MISFIT))
     values = {name: null_if_marker(F.col(name)) for name in texts.columns if name not in types}
     for name in types.keys() & texts.columns:
         typed = F.col(name).try_cast(types[name])
@@ -86,10 +125,10 @@ def read_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Replace an output by JSON lines that spell out their nulls."""
-    with new_version(rows.sparkSession, folder) as version:
-        rows.write.json(version, ignoreNullFields=False)
+    with replacing(rows.sparkSession, folder) as target:
+        rows.write.json(target, ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """An output of ``write_json_lines``."""
-    return spark.read.json(current_version(spark, folder), schema=schema, mode="FAILFAST")
+    return spark.read.json(_whole(spark, folder), schema=schema, mode="FAILFAST")

@@ -1,14 +1,18 @@
 """The catalog tables and views that jobs publish.
 
-Every write goes to a new Parquet folder, and one catalog statement then makes that folder part of the
-table. Readers see all of a write or none of it, a job may read the table it is changing, and no file is
-ever deleted. Tables that grow have one partition per load, so the catalog also records which loads are done.
+Every write goes to a new Parquet folder, and one catalog statement then makes it visible. Readers see all of a
+write or none of it, and a job may read the table it is changing.
+
+A table that grows is a view over ``<table>_loads``, which has a partition per load, so the catalog also records
+which loads are done. The view shows one generation of those partitions. To exchange several at once, a job adds
+the next generation and points the view at it.
 """
 
 import re
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,12 +21,17 @@ from trialmill.runtime import scratch_folder, unique_name
 from trialmill.schema import Feed
 from trialmill.sources import filesystem
 
-# A load's place in the table's order, and the name under which a restarted job recognises it.
-LOAD_COLUMNS = ("load_no", "load_id")
+# A load's place in the table's order, the name under which a restarted job recognises it, and the number of the
+# newest load that shares its files.
+LOAD_COLUMNS = ("load_no", "load_id", "part_no")
 OPENING_LOAD = "opening"
+TARGET_FILE_BYTES = 128 * 2**20
 
-# The table property that holds the number of the newest load at the time of the last rewrite.
-_REWRITTEN_AT = "trialmill.rewritten_at_load"
+_PARTITIONING = "PARTITIONED BY (generation int, part_no int, part_id string, part_folder string)"
+_NAME = r"\w+"
+_FILES, _NO_FILES = "files", "root"
+# The note that holds the number of the newest load at the time when rows last left the table.
+_REWRITTEN_AT = "rewritten_at_load"
 
 
 def _checked(name: str, pattern: str) -> str:
@@ -35,13 +44,40 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _partition(load_id: str, load_no: int) -> str:
-    return f"PARTITION (load_no = {load_no}, load_id = {_literal(load_id)})"
+def loaded_after(load_no: int) -> Column:
+    """Whether a row came with a later load. The files of earlier loads are not opened."""
+    return (F.col("part_no") > load_no) & (F.col("load_no") > load_no)
+
+
+@dataclass(frozen=True, order=True)
+class _Load:
+    """A finished load, and the folder that holds its rows and those of the earlier loads merged into it."""
+
+    number: int
+    id: str
+    folder: str
+
+    def partition(self, generation: int) -> str:
+        names = f"part_id = {_literal(self.id)}, part_folder = {_literal(self.folder)}"
+        return f"PARTITION (generation = {generation}, part_no = {self.number}, {names})"
+
+
+@dataclass(frozen=True)
+class _State:
+    """The generation that a growing table shows, its loads, and whether the rows of another table come first."""
+
+    generation: int
+    loads: list[_Load]
+    has_opening: bool
+
+    @property
+    def newest(self) -> int:
+        return self.loads[-1].number if self.loads else int(self.has_opening)
 
 
 @dataclass(frozen=True)
 class Table:
-    """An external Parquet table and the folder in which its new files are put.
+    """A table over Parquet files, and the folder in which its new files are put.
 
     Columns that the definition lacks are written too, so the files keep their provenance.
     """
@@ -54,7 +90,9 @@ class Table:
         return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
-        return self.spark.sql(f"SELECT * FROM {self._relation()}")
+        """The current rows, including those that another job or a stream has added since the last read."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
 
     def create(self, schema: StructType | str, by_load: bool = False, location: str | None = None) -> "Table":
         """Create the table unless it exists, empty or over the files at ``location``."""
@@ -62,9 +100,14 @@ class Table:
             return self
         if isinstance(schema, StructType):
             schema = StructType([field for field in schema if field.name not in LOAD_COLUMNS]).toNullable().toDDL()
-        partitioning = "PARTITIONED BY (load_no int, load_id string)" if by_load else ""
-        placement = f"LOCATION {_literal(location or filesystem.make_folder(self.spark, f'{self.home}/root'))}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING parquet {partitioning} {placement}")
+        placement = f"LOCATION {_literal(location or filesystem.make_folder(self.spark, self._path(_NO_FILES)))}"
+        if by_load:
+            definition = f"({schema}, load_no int, load_id string) USING parquet {_PARTITIONING} {placement}"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._partitioned} {definition}")
+            shown = self._shown(0, self.spark.catalog.tableExists(self._opening))
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {shown}")
+        else:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING parquet {placement}")
         return self
 
     def start_from(self, query: str) -> "Table":
@@ -72,75 +115,113 @@ class Table:
 
         Those rows are read in place, through the view ``<table>_opening``, and are never changed.
         """
-        first_load = f"SELECT *, 1 AS load_no, '{OPENING_LOAD}' AS load_id FROM ({query})"
+        first_load = f"SELECT *, 1 AS load_no, '{OPENING_LOAD}' AS load_id, 1 AS part_no FROM ({query})"
         self.spark.sql(f"CREATE VIEW {self._opening} AS {first_load}")
         return self.create(self.spark.table(self._opening).schema, by_load=True)
 
     def loads(self) -> dict[str, int]:
         """The number of every finished load by its id, the oldest first."""
-        opening = {OPENING_LOAD: 1} if self._is_shallow_copy() else {}
-        return opening | dict(self._partitions())
+        if not self._takes_loads():
+            return {}
+        state = self._state()
+        return ({OPENING_LOAD: 1} if state.has_opening else {}) | {load.id: load.number for load in state.loads}
 
     def next_load_no(self) -> int:
         return max(self.loads().values(), default=0) + 1
 
     def only_grew_since(self, load_no: int) -> bool:
         """Whether everything that the table held after that load is still there, unchanged."""
-        if load_no not in self.loads().values():
-            return False
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        return int(properties.get(_REWRITTEN_AT, 0)) < load_no
+        return 0 < load_no < self.next_load_no() and self.notes().get(_REWRITTEN_AT, 0) < load_no
+
+    def note(self, **numbers: int) -> None:
+        """Record some numbers, all at once, with a table of loads."""
+        properties = ", ".join(f"'trialmill.{name}' = {number}" for name, number in numbers.items())
+        self.spark.sql(f"ALTER TABLE {self._partitioned} SET TBLPROPERTIES ({properties})")
+
+    def notes(self) -> dict[str, int]:
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self._partitioned}").collect()
+        return {key.removeprefix("trialmill."): int(value) for key, value in properties if key.startswith("trialmill.")}
 
     def read_load(self, load_id: str) -> DataFrame:
-        return self.read().where(F.col("load_id") == load_id)
+        return self.read().where(loaded_after(self.loads()[load_id] - 1) & (F.col("load_id") == load_id))
 
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Add the rows as one load, unless a load of that id is finished. Returns that load as written."""
-        _checked(load_id, r"[\w.-]+")
         if not self.create(rows.schema, by_load=True)._takes_loads():
-            raise InputError(f"{self.name} is not partitioned by {LOAD_COLUMNS} and cannot take loads.")
-        rows = self._conformed(rows)
-        if load_no := self.loads().get(load_id):
-            details = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {_partition(load_id, load_no)}").collect()
-            folder = next(row.data_type for row in details if row.col_name == "Location")
-        else:
-            folder = self._write(rows)
-            self._add_load(load_id, folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def rewrite_load(self, rows: DataFrame, load_id: str) -> None:
-        """Exchange the rows of one finished load."""
-        folder = self._write(self._conformed(rows))
-        partition = _partition(load_id, self.loads()[load_id])
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_REWRITTEN_AT}' = {self.next_load_no() - 1})")
-        self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {_literal(folder)}")
+            raise InputError(f"{self.name} was not created as a table of loads.")
+        rows, state = self._conformed(rows), self._state()
+        if finished := next((load for load in state.loads if load.id == load_id), None):
+            holders = [self._path(load.folder) for load in state.loads if load >= finished]
+            written = self.spark.read.schema(rows.withColumn("load_no", F.lit(0)).schema).parquet(*holders)
+            return written.where(F.col("load_no") == finished.number).drop("load_no")
+        load = self._write_load(rows, state.newest + 1, load_id)
+        self._add(state.generation, [load])
+        return self.spark.read.schema(rows.schema).parquet(self._path(load.folder))
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-        """Exchange all rows and keep the definition. Returns the rows as written.
-
-        A table of loads is left with one load, which it shows next to the old ones for a moment.
-        """
-        self.create(rows.schema, by_load=load_id is not None)
-        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise InputError(f"{self.name} is not an external table, so replacing it could delete its files.")
-        rows = self._conformed(rows)
-        folder = self._write(rows)
+        """Exchange all rows in one step and keep the definition. Returns the rows as written."""
+        rows = self.create(rows.schema, by_load=load_id is not None)._conformed(rows)
         if self._takes_loads():
-            superseded = [_partition(*load) for load in self._partitions()]
-            self._add_load(load_id or unique_name("rebuild"), folder)
-            if superseded:
-                self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(superseded)}")
-            if self._is_shallow_copy():
-                self.spark.sql(f"DROP VIEW {self._opening}")
+            newest = self._state().newest
+            load = self._write_load(rows, newest + 1, load_id or unique_name("rebuild"))
+            self.note(**{_REWRITTEN_AT: newest})
+            self._switch_to([load], has_opening=False)
+            folder = load.folder
+        elif self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
+            folder = self._write(rows)
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(self._path(folder))}")
         else:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(folder)}")
-        return self.spark.read.schema(rows.schema).parquet(folder)
+            raise InputError(f"{self.name} is not an external table, so replacing it could delete its files.")
+        return self.spark.read.schema(rows.schema).parquet(self._path(folder))
 
-    def publish_view(self, select: str = "*", where: str = "true") -> DataFrame:
-        """Create or replace the view ``<table>_view`` and return it."""
-        query = f"SELECT {select} FROM {self._relation()} WHERE {where}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}_view AS {query}")
-        return self.read_view()
+    def withdraw(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Remove, in one step, rows that were read from this table. Only the folders that hold one are rewritten."""
+        if touched := {row.part_no for row in rows.select("part_no").distinct().collect()}:
+            state = self._state()
+            self.note(**{_REWRITTEN_AT: state.newest})
+            merged = [load for load in state.loads if load.number in touched]
+            kept = self._files_of(merged).join(rows, ["load_no", *keys], "left_anti")
+            self._switch_to(self._with_merged(state.loads, merged, kept), state.has_opening)
+
+    def compact(self, forget: Callable[[str], bool] = lambda load_id: False) -> None:
+        """Combine small files in one step. Every row keeps its load, and large files are left as they are.
+
+        A merged load stays on record as finished, unless ``forget`` says that its id can never come again.
+        """
+        if not self._takes_loads():
+            return
+        state, small, files, size = self._state(), [], 0, 0
+        for load in state.loads:
+            own_files = len(filesystem.find(self.spark, self._path(load.folder), "*.parquet"))
+            own_size = filesystem.total_bytes(self.spark, self._path(load.folder))
+            if own_size < own_files * TARGET_FILE_BYTES // 4:
+                small, files, size = [*small, load], files + own_files, size + own_size
+        if files > (needed := size // TARGET_FILE_BYTES + 1):
+            loads = self._with_merged(state.loads, small, self._files_of(small).coalesce(needed))
+            self._switch_to([x for x in loads if x.folder != _NO_FILES or not forget(x.id)], state.has_opening)
+
+    def stored_files(self) -> int:
+        """How many data files the table's folder holds, used or not."""
+        return len(filesystem.find(self.spark, self.home, f"{_FILES}_*/*.parquet"))
+
+    def unused_folders(self) -> list[str]:
+        """The folders that were written for this table and are not, or no longer, part of it."""
+        used = [load.folder for load in self._state().loads] if self._takes_loads() else [self.location()]
+        names = {path.rsplit("/", 1)[-1] for path in used}
+        stored = filesystem.find(self.spark, self.home, f"{_FILES}_*")
+        return [path for path in stored if path.rsplit("/", 1)[-1] not in names]
+
+    def location(self) -> str:
+        """The folder of a table that takes no loads."""
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
+        return [row.data_type for row in details if row.col_name == "Location"][-1]
+
+    def publish_view(self, select: str = "*", where: str = "true", name: str | None = None) -> DataFrame:
+        """Create or replace a view in the table's database, by default ``<table>_view``, and return it."""
+        view = f"{self.name.split('.')[0]}.{_checked(name, _NAME)}" if name else f"{self.name}_view"
+        verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {view} AS SELECT {select} FROM {self.name} WHERE {where}")
+        return self.spark.table(view)
 
     def read_view(self) -> DataFrame:
         return self.spark.table(f"{self.name}_view")
@@ -149,19 +230,30 @@ class Table:
     def _opening(self) -> str:
         return f"{self.name}_{OPENING_LOAD}"
 
-    def _is_shallow_copy(self) -> bool:
-        return self.spark.catalog.tableExists(self._opening)
-
-    def _relation(self) -> str:
-        return f"(TABLE {self._opening} UNION ALL TABLE {self.name})" if self._is_shallow_copy() else self.name
+    @property
+    def _partitioned(self) -> str:
+        return f"{self.name}_loads"
 
     def _takes_loads(self) -> bool:
-        return self.exists() and "load_id" in self.spark.table(self.name).columns
+        return self.spark.catalog.tableExists(self._partitioned) and self.exists()
+
+    def _path(self, folder: str) -> str:
+        return f"{self.home}/{folder}"
+
+    def _shown(self, generation: int, has_opening: bool) -> str:
+        own = f"SELECT * EXCEPT (generation, part_id, part_folder) FROM {self._partitioned}"
+        return f"{f'TABLE {self._opening} UNION ALL ' * has_opening}{own} WHERE generation = {generation}"
+
+    def _partitions(self) -> list[tuple[int, _Load]]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._partitioned}").collect()
+        specs = (re.findall("=([^/]*)", row.partition) for row in listed)
+        return sorted((int(generation), _Load(int(number), *names)) for generation, number, *names in specs)
 
-    def _partitions(self) -> list[tuple[str, int]]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self._takes_loads() else []
-        specs = (re.fullmatch(r"load_no=(\d+)/load_id=(.+)", row.partition) for row in listed)
-        return sorted(((spec[2], int(spec[1])) for spec in specs), key=lambda load: load[1])
+    def _state(self) -> _State:
+        definition = self.spark.sql(f"SHOW CREATE TABLE {self.name}").collect()[0][0]
+        shown = int(re.findall(r"WHERE generation = (\d+)", definition)[-1])
+        loads = [load for generation, load in self._partitions() if generation == shown]
+        return _State(shown, loads, "UNION ALL" in definition)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         given = dict(rows.dtypes)
@@ -169,13 +261,34 @@ class Table:
         return rows.withColumns(casts).drop(*LOAD_COLUMNS)
 
     def _write(self, rows: DataFrame) -> str:
-        folder = f"{self.home}/{unique_name('files')}"
-        rows.write.parquet(folder)
-        return folder
+        path = filesystem.own_folder(self.spark, self.home, _FILES)
+        rows.write.parquet(path)
+        return path.rsplit("/", 1)[1]
+
+    def _write_load(self, rows: DataFrame, number: int, load_id: str) -> _Load:
+        stamps = {"load_no": F.lit(number), "load_id": F.lit(_checked(load_id, r"[\w.-]+"))}
+        return _Load(number, load_id, self._write(rows.withColumns(stamps)))
+
+    def _files_of(self, loads: list[_Load]) -> DataFrame:
+        return self.spark.read.parquet(*[self._path(load.folder) for load in loads], mergeSchema=True)
+
+    def _with_merged(self, loads: list[_Load], merged: list[_Load], rows: DataFrame) -> list[_Load]:
+        """The loads, with the rows of the merged ones written into one folder, under the newest of them."""
+        folders = dict.fromkeys(merged, _NO_FILES) | {merged[-1]: self._write(rows)}
+        return [replace(load, folder=folders.get(load, load.folder)) for load in loads]
+
+    def _add(self, generation: int, loads: list[_Load]) -> None:
+        added = " ".join(f"{load.partition(generation)} LOCATION {_literal(self._path(load.folder))}" for load in loads)
+        self.spark.sql(f"ALTER TABLE {self._partitioned} ADD {added}")
 
-    def _add_load(self, load_id: str, folder: str) -> None:
-        partition = _partition(load_id, self.next_load_no())
-        self.spark.sql(f"ALTER TABLE {self.name} ADD {partition} LOCATION {_literal(folder)}")
+    def _switch_to(self, loads: list[_Load], has_opening: bool) -> None:
+        """Make these loads the table. Only the second statement changes what readers see, and none deletes a file."""
+        others = self._partitions()
+        generation = max((number for number, _ in others), default=0) + 1
+        self._add(generation, loads)
+        self.spark.sql(f"ALTER VIEW {self.name} AS {self._shown(generation, has_opening)}")
+        if others:
+            self.spark.sql(f"ALTER TABLE {self._partitioned} DROP {', '.join(x.partition(n) for n, x in others)}")
 
 
 class Warehouse:
@@ -183,7 +296,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
         self.spark = spark
-        self.database = _checked(database, r"\w+")
+        self.database = _checked(database, _NAME)
         placement = f"LOCATION {_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {placement}")
         self.location = dict(spark.sql(f"DESCRIBE DATABASE {database}").collect())["Location"]
@@ -198,7 +311,7 @@ class Warehouse:
         return f"{self.location}/outputs/{name}"
 
     def table(self, name: str) -> Table:
-        name = _checked(name, r"\w+")
+        name = _checked(name, _NAME)
         return Table(self.spark, f"{self.database}.{name}", f"{self.location}/{name}")
 
     def raw(self, feed: Feed) -> Table:

@@ -4,9 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from trialmill.sources.warehouse import Table
 
 LOAD_PREFIX = "stream_"
+BATCHES_PER_COMPACTION = 32
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -16,6 +19,17 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{parent}/{{{name}}}")
 
 
+def append_batch(table: Table, rows: DataFrame, load_id: str) -> None:
+    """Append a micro-batch once, and now and then combine the small loads, so that partitions do not pile up.
+
+    Only the latest batch can be replayed, so the table need not remember the ids of this stream's earlier ones.
+    """
+    table.append(rows, load_id)
+    stream, batch_no = load_id.rsplit("_", 1)
+    if (int(batch_no) + 1) % BATCHES_PER_COMPACTION == 0:
+        table.compact(forget=lambda earlier: earlier.startswith(stream) and earlier != load_id)
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Where a stream keeps its progress, and how often it runs. Without an interval it drains and stops."""
@@ -32,6 +46,13 @@ class Schedule:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(batch, f"{LOAD_PREFIX}{query_id}_{batch_no}")
 
+        return self.write(rows.writeStream.outputMode(mode).foreachBatch(handle_batch))
+
+    def write(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream on this schedule."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
-        return writer.start(checkpointLocation=self.checkpoint)
+        return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+
+    def of_stage(self, name: str) -> "Schedule":
+        """The schedule of one of several chained streams."""
+        return Schedule(f"{self.checkpoint}/{name}", self.interval)

@@ -13,7 +13,7 @@ from trialmill.runtime import cached, materialize
 from trialmill.schema import ENROLLMENT_KEYS, SAFETY
 from trialmill.sources.decoding import decode_safety_documents
 from trialmill.sources.warehouse import Table
-from trialmill.streaming.batches import Schedule
+from trialmill.streaming.batches import Schedule, append_batch
 
 
 def model_rows_stream(events: DataFrame, trials: DataFrame, target: Table, schedule: Schedule) -> StreamingQuery:
@@ -29,7 +29,7 @@ def model_rows_stream(events: DataFrame, trials: DataFrame, target: Table, sched
             if target.loads():
                 present = narrow_to(target.read(), arrived, SAFETY.columns)
                 fresh = absent_rows(arrived, present, SAFETY.columns, MergeRule(null_safe=True))
-            target.append(model_rows(fresh, narrow_to(enrollments, arrived, ENROLLMENT_KEYS)), load_id)
+            append_batch(target, model_rows(fresh, narrow_to(enrollments, arrived, ENROLLMENT_KEYS)), load_id)
 
     target.create(model_rows(clean_safety(events, FULL), enrollments).schema, by_load=True)
     return schedule.start(events, extend)

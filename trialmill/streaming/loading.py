@@ -6,54 +6,99 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trialmill.errors import InputError
 from trialmill.operators.keyed import lookup, narrow_to
 from trialmill.operators.merge import MergeRule, absent_rows
 from trialmill.plans.ingestion import as_batch, publish_store_view
-from trialmill.plans.inputs import set_aside
-from trialmill.plans.landing import raw_rows
+from trialmill.plans.inputs import unreadable, with_origin
+from trialmill.plans.landing import place_column, raw_rows
 from trialmill.runtime import cached, materialize
 from trialmill.schema import Feed
-from trialmill.sources.decoding import decode_raw
+from trialmill.sources import filesystem
+from trialmill.sources.decoding import decode_raw, readable
 from trialmill.sources.deliveries import Deliveries
-from trialmill.sources.warehouse import Table, Warehouse
-from trialmill.streaming.batches import LOAD_PREFIX, Schedule
+from trialmill.sources.warehouse import LOAD_COLUMNS, Table, Warehouse
+from trialmill.streaming.batches import LOAD_PREFIX, Schedule, append_batch
 
 # Streamed rows skip structured staging, so they belong to none of its batches.
 STREAMED_BATCH_NO = -1
+# A delivered text has fewer lines than this.
+_IDS_PER_FILE = 2**31
+_ORIGIN = ("row_id", "record_no")
 
 
 def land_stream(source_files: DataFrame, feed: Feed, target: Table, schedule: Schedule) -> StreamingQuery:
-    """Append the raw rows of each arriving file, with its ``landed_at``, to a staging table."""
+    """Append the raw rows of each arriving file to a raw staging table that only this stream writes.
+
+    Spark's file sink commits each batch once, and readers of the table see committed batches only. Rows also tell
+    their file, their place in it and its ``landed_at``. An id follows from file and place alone, so no restart or
+    order of arrival changes it. Ids rise in that order for file ids from 0 to 2^32; others get a negative hash.
+    """
     rows = raw_rows(Deliveries.from_table(source_files, feed, keep=("landed_at",)), feed)
-    return schedule.start(rows, target.create(rows.schema, by_load=True).append)
+    file_id, place = F.col("file_id"), F.col(place_column(feed))
+    in_order = F.when(file_id.between(0, 2**63 // _IDS_PER_FILE - 1), file_id * _IDS_PER_FILE + place)
+    rows = rows.select(
+        in_order.otherwise(F.xxhash64(file_id, place).bitwiseOR(-(2**63))).alias("id"),
+        feed.raw_column,
+        F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("created_at"),
+        *[name for name in rows.columns if name != feed.raw_column],
+    )
+    folder = target.create(rows.schema).location()
+    if not filesystem.exists(target.spark, f"{folder}/_spark_metadata") and target.read().inputFiles():
+        raise InputError(f"{target.name} holds rows that no stream has landed; name another table.")
+    return schedule.write(rows.writeStream.format("parquet").option("path", folder))
+
+
+def read_landed(landed: Table, feed: Feed, files_per_batch: int = 1_000) -> DataFrame:
+    """The committed rows of a ``land_stream`` table as a stream, identified by their file and their place in it."""
+    reader = landed.spark.readStream.schema(landed.read().schema).option("maxFilesPerTrigger", files_per_batch)
+    record_no = F.col(place_column(feed)).alias("record_no")
+    return reader.parquet(landed.location()).select("file_id", record_no, feed.raw_column, "created_at")
 
 
 def ingest_stream(warehouse: Warehouse, feed: Feed, raw: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Decode arriving raw rows and add each key that the store lacks once, by the row with the lowest id.
 
     Rows that batch jobs stored are never touched. Rows with a null key part match nothing and are all added.
+    A row without an id stops the stream. A micro-batch scans the store's keys once and shuffles only its matches.
     """
-    store = warehouse.store(feed).create(feed.table_schema, by_load=True)
+    store, keys = warehouse.store(feed).create(feed.table_schema, by_load=True), feed.merge_keys
     publish_store_view(store)
 
     def merge(batch: DataFrame, load_id: str) -> None:
         with cached(decode_raw(batch, feed)) as decoded:
-            readable = set_aside(decoded, warehouse.quarantine(feed), load_id=load_id)
-            records = as_batch(readable, STREAMED_BATCH_NO)
-            _withdraw_overtaken(store, records, feed.merge_keys)
-            held = narrow_to(store.read(), records, feed.merge_keys)
-            store.append(absent_rows(records, held, feed.merge_keys, MergeRule(once_per_key=True)), load_id)
+            if not with_origin(decoded).where(F.col("row_id").isNull()).isEmpty():
+                raise InputError(f"A raw {feed.name} row has no id, so it has no place in the order of arrival.")
+            append_batch(warehouse.quarantine(feed), unreadable(decoded), load_id)
+            records = as_batch(readable(decoded), STREAMED_BATCH_NO)
+            held = narrow_to(store.read(), records, keys).select(*keys, *_ORIGIN, *LOAD_COLUMNS)
+            if any(earlier.startswith(LOAD_PREFIX) for earlier in store.loads()):
+                held = materialize(held)
+                overtaken = _overtaken(held, records, keys)
+                store.withdraw(overtaken, _ORIGIN)
+                held = held.join(overtaken, ["load_no", *_ORIGIN], "left_anti")
+            append_batch(store, absent_rows(records, held, keys, MergeRule(once_per_key=True)), load_id)
 
     return schedule.start(raw, merge)
 
 
-def _withdraw_overtaken(store: Table, records: DataFrame, keys: Sequence[str]) -> None:
-    """Remove streamed rows whose key has now arrived under a lower id, rewriting only the loads that hold one."""
-    if not any(load_id.startswith(LOAD_PREFIX) for load_id in store.loads()):
-        return
-    streamed = narrow_to(store.read().where(F.col("load_id").startswith(LOAD_PREFIX)), records, keys)
-    rivals = records.groupBy(*keys).agg(F.min("row_id").alias("rival_id"))
-    beaten = lookup(streamed, rivals, keys).where(F.col("rival_id") < F.col("row_id"))
-    overtaken = materialize(beaten.select("load_id", "row_id"))
-    for (load_id,) in overtaken.select("load_id").distinct().collect():
-        store.rewrite_load(store.read_load(load_id).join(overtaken, ["load_id", "row_id"], "left_anti"), load_id)
+def _overtaken(held: DataFrame, records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The streamed rows whose key has now arrived under a lower id."""
+    streamed, origin = held.where(F.col("load_id").startswith(LOAD_PREFIX)), F.struct(*_ORIGIN)
+    rivals = records.groupBy(*keys).agg(F.min(origin).alias("rival"))
+    return materialize(lookup(streamed, rivals, keys).where(F.col("rival") < origin).select(*_ORIGIN, *LOAD_COLUMNS))
+
+
+def files_to_store(
+    warehouse: Warehouse, feed: Feed, source_files: DataFrame, schedule: Schedule
+) -> list[StreamingQuery]:
+    """Land a feed's arriving files in ``landed_<feed>`` and ingest that table, as two streams that restart separately.
+
+    Without an interval, ingestion starts when landing has drained its input.
+    """
+    landed = warehouse.table(f"landed_{feed.name}")
+    landing = land_stream(source_files, feed, landed, schedule.of_stage(f"land_{feed.name}"))
+    if not schedule.interval:
+        landing.awaitTermination()
+    ingestion = ingest_stream(warehouse, feed, read_landed(landed, feed), schedule.of_stage(f"ingest_{feed.name}"))
+    return [landing, ingestion]

@@ -11,7 +11,7 @@ from trialmill.runtime import cached
 from trialmill.schema import REQUEST_SCHEMA
 from trialmill.sources.requests import parse_requests
 from trialmill.sources.warehouse import Table, Warehouse
-from trialmill.streaming.batches import Schedule
+from trialmill.streaming.batches import Schedule, append_batch
 
 PREDICTIONS_TABLE = "predictions"
 REFUSALS_TABLE = "refused_requests"
@@ -26,8 +26,8 @@ def score_stream(warehouse: Warehouse, requests: DataFrame, model_folder: str, s
 
     def respond(batch: DataFrame, load_id: str) -> None:
         with cached(parse_requests(batch)) as parsed:
-            predictions.append(answers(model, _not_yet_in(predictions, parsed)), load_id)
-            refused.append(refusals(_not_yet_in(refused, parsed)), load_id)
+            append_batch(predictions, answers(model, _not_yet_in(predictions, parsed)), load_id)
+            append_batch(refused, refusals(_not_yet_in(refused, parsed)), load_id)
 
     return schedule.start(requests, respond)
 
