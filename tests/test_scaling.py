@@ -7,13 +7,17 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import EVENT, TRIAL, column, executed_plan, settings
+from tests.support import EVENT, TRIAL, column, executed_plan, records, settings
 from trialmill.operators import keyed
 from trialmill.operators.audits import rejected_trials
 from trialmill.operators.cleaning import FULL, clean_safety, clean_trials
 from trialmill.operators.dataset import model_rows
 from trialmill.operators.merge import absent_rows, with_match_outcome
+from trialmill.plans import ingestion
+from trialmill.plans.datasets import assemble
+from trialmill.plans.inputs import STORE, Source
 from trialmill.queries import datasets, quality
+from trialmill.runtime import spread
 from trialmill.schema import TRIALS
 
 # Thresholds scaled down, so that a few thousand rows behave like a large table.
@@ -43,6 +47,38 @@ def test_the_hot_enrollment_is_split_in_the_dataset_join(spark):
         assert "skew=true" in executed_plan(rows)
 
 
+def test_the_hot_enrollment_is_split_in_a_build_with_its_counters(spark, warehouse):
+    def publish(rows, _):
+        assert "skew=true" in executed_plan(rows)
+        return rows
+
+    trials, events = rows_with_hot_patient(spark, TRIAL), rows_with_hot_patient(spark, EVENT)
+    with settings(spark, AS_IF_LARGE):
+        assemble(warehouse, Source(STORE, "csv", trials), Source(STORE, "json", events), FULL, publish)
+
+
+def test_spreading_never_leaves_fewer_tasks_than_the_scan_has(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("line\n" * 8000)
+    for split_bytes in (100, 1_000, 100_000):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            scan = spark.read.text(str(tmp_path))
+            assert spread(scan).rdd.getNumPartitions() >= max(40_000 // split_bytes, scan.rdd.getNumPartitions())
+
+
+def test_a_small_batch_is_merged_without_shuffling_the_store_or_settled_loads(spark, warehouse):
+    staging = warehouse.staging(TRIALS)
+    staging.append(records(spark, TRIALS, [{"patient_id": str(n) if n else None} for n in range(500)]), "history")
+    ingestion.promote(warehouse, TRIALS, "history")
+    staging.append(records(spark, TRIALS, [{"patient_id": "7"}, {"patient_id": "new"}]), "batch")
+    with patch.object(ingestion, "absent_rows", wraps=absent_rows) as merge:
+        assert column(ingestion.promote(warehouse, TRIALS, "batch"), "patient_id") == [None, "new"]
+    offered, held = merge.call_args.args[:2]
+    assert column(offered, "patient_id") == [None, "7", "new"]
+    assert column(held.where("load_id = 'history'"), "patient_id") == [None, "7"]
+    warehouse.store(TRIALS).replace(staging.read().limit(0))
+    assert ingestion.promote(warehouse, TRIALS, "after_emptying").count() == 502
+
+
 @pytest.mark.parametrize(
     "operator",
     [

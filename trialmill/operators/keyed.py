@@ -73,7 +73,7 @@ def first_per_key(
     return rows.withColumn("_rank", F.row_number().over(arrival)).where(F.col("_rank") <= count).drop("_rank")
 
 
-def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """A part of ``table`` that has all rows of every key in ``batch``, and possibly all of other keys.
 
     When a small batch meets a large table, this drops unrelated rows during the scan, before any shuffle.

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.operators.keyed import SALT, all_present, first_per_key, lookup, salted, summarize_keys
+from trialmill.operators.keyed import SALT, all_present, first_per_key, lookup, narrow_to, salted, summarize_keys
 from trialmill.schema import ENROLLMENT_KEYS, TRIALS, arrival_order
 
 
@@ -60,6 +60,11 @@ def absent_rows(staged: DataFrame, stored: DataFrame, keys: Sequence[str], rule:
     return lookup(offered, held, [*names, SALT], "left_anti", rule.null_safe).select(*staged.columns)
 
 
+def possible_matches(staged: DataFrame, stored: DataFrame, keys: Sequence[str], rule: MergeRule = EXACT) -> DataFrame:
+    """The stored rows that a merge has to look at. For a small batch, the others never leave the scan."""
+    return narrow_to(stored, staged, list(_comparable(keys, rule.ignore_case).values()))
+
+
 def absent_rows_by_load(staged: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What merging the staged loads one by one, in ``created_at`` order, would insert.
 

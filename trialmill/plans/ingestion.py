@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from trialmill.errors import EmptyBatchError, InputError
 from trialmill.functions.values import clock_time
-from trialmill.operators.merge import EXACT, MergeRule, absent_rows
+from trialmill.operators.keyed import all_present
+from trialmill.operators.merge import EXACT, MergeRule, absent_rows, possible_matches
 from trialmill.operators.ordering import with_single_id
 from trialmill.plans.inputs import FILES, STAGING, Source, set_aside, with_origin
 from trialmill.runtime import cached, unique_name
 from trialmill.schema import TRIALS, Feed, conform
 from trialmill.sources import decoding
-from trialmill.sources.warehouse import Table, Warehouse
+from trialmill.sources.warehouse import Table, Warehouse, loaded_after
 
 log = logging.getLogger(__name__)
 
@@ -52,10 +53,21 @@ def ingest(
 
 
 def promote(warehouse: Warehouse, feed: Feed, load_id: str, rule: MergeRule = EXACT) -> DataFrame:
-    """Insert, as one load, every staged row whose key the store lacks. Returns the inserted rows."""
-    staged = warehouse.staging(feed).read()
+    """Insert, as one load, every staged row whose key the store lacks. Returns the inserted rows.
+
+    After an exact merge the store has every complete key that was staged. It notes how far that holds, so that the
+    next merge offers only later loads and the rows with a null key part, which match nothing.
+    """
+    staging = warehouse.staging(feed)
+    staged, last_staged = staging.read(), staging.next_load_no() - 1
     store = warehouse.store(feed).create(staged.schema, by_load=True)
-    inserted = store.append(absent_rows(staged, store.read(), feed.merge_keys, rule), load_id)
+    loads, notes = store.loads(), store.notes()
+    if notes.get("settled_load") and store.only_grew_since(notes["settled_at_load"]):
+        staged = staged.where(loaded_after(notes["settled_load"]) | ~all_present(feed.merge_keys))
+    held = possible_matches(staged, store.read(), feed.merge_keys, rule)
+    inserted = store.append(absent_rows(staged, held, feed.merge_keys, rule), load_id)
+    if load_id not in loads and not rule.ignore_case:
+        store.note(settled_load=last_staged, settled_at_load=max(loads.values(), default=0) + 1)
     publish_store_view(store)
     log.info("Load %s of %s is finished.", load_id, store.name)
     return inserted
