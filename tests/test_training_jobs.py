@@ -5,16 +5,18 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import NOON, column, frame, stop_before_writing
+from tests.support import NOON, assert_same_rows, column, frame, run_sql, stop_before_writing
 from trialmill.errors import InputError
+from trialmill.functions.risk import risk_features
 from trialmill.ml.model import SeverityModel
+from trialmill.ml.training_set import TrainingSet
 from trialmill.plans import evaluation, scoring, training
-from trialmill.plans.inputs import STORE, Source
 from trialmill.plans.registry import gate, registry
-from trialmill.queries import files, metrics, models, streams, tables
+from trialmill.queries import files, metrics, models, quality_sql, streams, tables
 from trialmill.rules import CANDIDATES, SEVERITIES
 from trialmill.schema import PREDICTION_SCHEMA, REQUEST_SCHEMA
-from trialmill.sources import folders
+from trialmill.sources import filesystem, folders
+from trialmill.sources.requests import parse_requests
 
 
 def predictions(spark, right_of_twenty: dict[str, int]):
@@ -106,21 +108,25 @@ def test_a_stopped_retraining_resumes_and_registers_at_most_once(spark, small_da
     for _ in range(2):
         run = training.retrain_from_store(warehouse, "weekly", min_accuracy=0.5)
     assert registry(warehouse).read().select("model_path", "accuracy").collect() == [(run.model_path, run.accuracy)]
-    for step in ("split", "model", "metrics"):
+    for step in ("split", "model"):
         assert len(folders.finished_versions(spark, warehouse.folder(f"runs/weekly/{step}"))) == 1
+    assert not filesystem.exists(spark, warehouse.folder(f"runs/weekly/metrics/{folders.EARLIER}"))
 
 
-def test_the_experiment_keeps_its_dataset_and_saves_the_best_model(spark, small_data, tmp_path):
-    warehouse = tables.sandbox(spark, small_data, link=("psa_trials", "psa_safety"))
-    results = training.run_experiment(warehouse, Source(STORE, "csv"), Source(STORE, "json"), str(tmp_path)).collect()
+def test_the_experiment_keeps_its_dataset_and_saves_the_best_model(spark, medium_data):
+    with patch.object(training, "run_experiment", wraps=training.run_experiment) as job:
+        results = models.run_model_experiment(spark, medium_data).collect()
+    warehouse, _, _, output = job.call_args.args
+    classes = column(warehouse.table(training.HISTORY_TABLE).read_view(), "severity")
+    assert min(row.accuracy for row in results) > max(map(classes.count, SEVERITIES)) / len(classes)
     best = max(results, key=lambda row: row.accuracy)
     assert tuple(row.model_name for row in results) == CANDIDATES
     assert [row for row in results if row.selected] == [best]
-    assert SeverityModel.load(spark, f"{tmp_path}/model").name == best.model_name
+    assert SeverityModel.load(spark, f"{output}/model").name == best.model_name
     assert best.accuracy > 0.7
     assert best.test_rows == -(-3 * best.dataset_rows // 10)
     assert warehouse.table(training.HISTORY_TABLE).read_view().count() == best.dataset_rows
-    assert folders.read_cases(spark, f"{tmp_path}/dataset").count() == best.dataset_rows
+    assert folders.read_cases(spark, f"{output}/dataset").count() == best.dataset_rows
 
 
 def test_each_accepted_request_gets_one_response_in_record_order(spark, model_folder, tmp_path):
@@ -158,3 +164,52 @@ def test_every_aligned_record_is_scored(spark, hostile_data, query):
     aligned = files.align_score_records(spark, hostile_data).collect()
     assert sorted(row[:2] for row in scored) == sorted(row[:2] for row in aligned)
     assert {row.predicted for row in scored} == set(SEVERITIES)
+
+
+@pytest.fixture(scope="module")
+def risk_model_folder(spark, small_data, tmp_path_factory):
+    prepared = TrainingSet.prepare(tables.read(spark, small_data, "train_cases").withColumns(risk_features()))
+    return SeverityModel.fit(training.DEPLOYED, prepared).save(spark, str(tmp_path_factory.mktemp("model")))
+
+
+def test_a_request_is_scored_with_the_risk_features_that_its_measurements_imply(spark, risk_model_folder):
+    bodies = [{"BiomarkerLevel": 400, "Age": 80}, {"BiomarkerLevel": 400, "HighBiomarker": 0}, {"text": "hello"}]
+    requests = [(number, "application/json", json.dumps(body), NOON) for number, body in enumerate(bodies)]
+    model = SeverityModel.load(spark, risk_model_folder)
+    with patch.object(SeverityModel, "predict", wraps=model.predict) as predict:
+        assert scoring.answers(model, parse_requests(frame(spark, REQUEST_SCHEMA, requests))).dropna().count() == 3
+    seen = predict.call_args.args[0].orderBy("request_id").select("high_biomarker", "age_group")
+    assert seen.collect() == [(1, "Elderly"), (0, "0"), (0, "0")]
+
+
+def test_files_of_any_layout_get_the_same_answers(spark, risk_model_folder, tmp_path):
+    # Made-up records of a patient at low risk and one at high risk, and a broken line in two of the files.
+    records = [{"case_id": 7, "Age": 20, "BiomarkerLevel": None}, {"case_id": 8, "Age": 95, "BiomarkerLevel": 900}]
+    texts = {
+        "table.csv": "BiomarkerLevel,Age,case_id,Note\nNA,20,7,x\n900,95,8\n1,2,3,4,5\n",
+        "lines.jsonl": "\n".join([*map(json.dumps, records), "{broken"]),
+        "array.json": json.dumps(records, indent=1),
+    }
+    results = []
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+        scored = scoring.score_files(spark, risk_model_folder, f"{tmp_path}/{name}", name[6:], f"{tmp_path}/out")
+        results.append(scored.orderBy("record_no").collect())
+        written = spark.read.json(f"{tmp_path}/out/predictions").select("record_id", "predicted")
+        assert sorted(written.collect()) == [(row.record_id, row.predicted) for row in results[-1]]
+        assert spark.read.text(f"{tmp_path}/out/quarantine").count() == (name != "array.json")
+    assert results[0] == results[1] == results[2]
+    assert [(row.record_id, row.high_biomarker, row.bmi) for row in results[0]] == [("7", 0, 0), ("8", 1, 0)]
+    with pytest.raises(InputError, match="format must be"):
+        scoring.score_files(spark, risk_model_folder, str(tmp_path), "xml", f"{tmp_path}/out")
+
+
+def test_every_enrolled_event_without_a_grade_gets_one(spark, hostile_data):
+    suggested = models.score_ungraded_events(spark, hostile_data)
+    ungraded = f"""
+        SELECT event_id, severity, enrollment_days
+        FROM ({quality_sql.STRICTLY_CLEANED_EVENTS})
+        JOIN ({quality_sql.STRICTLY_CLEANED_TRIALS}) USING (study_id, patient_id, drug_name)
+        WHERE coalesce(severity NOT IN {SEVERITIES}, true)"""
+    assert_same_rows(suggested.select("event_id", "severity", "enrollment_days"), run_sql(hostile_data, ungraded))
+    assert set(column(suggested, "predicted")) == set(SEVERITIES)

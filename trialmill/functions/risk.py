@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from trialmill import rules
 from trialmill.functions.text import title_case
-from trialmill.functions.values import mapped
+from trialmill.functions.values import mapped, null_if_nan
+
+# The column that each row-wise feature is derived from.
+RISK_INPUTS = {
+    "age_group": "age",
+    "bmi_category": "bmi",
+    "high_biomarker": "biomarker_level",
+    "high_dosage": "dosage_mg",
+    "critical_event": "event_type",
+}
 
 
 def band(value: Column, bands: rules.Bands) -> Column:
@@ -32,11 +41,11 @@ def titled_severity(text: Column) -> Column:
 
 
 def risk_features() -> dict[str, Column]:
-    """Every row-wise derived feature by name, over typed columns."""
+    """Every row-wise derived feature by name, over typed columns. Null and NaN give no group and no flag."""
     return {
         "age_group": band(F.col("age"), rules.AGE_GROUPS),
-        "high_biomarker": flag(F.col("biomarker_level") > rules.HIGH_BIOMARKER_LEVEL),
-        "high_dosage": flag(F.col("dosage_mg") > rules.HIGH_DOSAGE_MG),
+        "high_biomarker": flag(null_if_nan(F.col("biomarker_level")) > rules.HIGH_BIOMARKER_LEVEL),
+        "high_dosage": flag(null_if_nan(F.col("dosage_mg")) > rules.HIGH_DOSAGE_MG),
         "critical_event": flag(F.col("event_type").isin(*rules.CRITICAL_EVENTS)),
         "bmi_category": band(F.col("bmi"), rules.BMI_CATEGORIES),
     }

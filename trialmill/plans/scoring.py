@@ -1,18 +1,28 @@
-"""Batch scoring of logged requests."""
+"""Batch scoring: of logged requests, of files of records, and of stored events that lack a grade."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialmill.functions.risk import risk_features
 from trialmill.ml.model import SeverityModel
+from trialmill.ml.training_set import TrainingSet
+from trialmill.operators.cleaning import FULL, clean_safety, clean_trials
+from trialmill.operators.dataset import derive_features, is_labelled, join_enrollments
+from trialmill.plans.training import DEPLOYED
 from trialmill.runtime import cached, concurrently, materialize
+from trialmill.schema import ENROLLMENT_KEYS, SAFETY, TRIALS, arrival_order
 from trialmill.sources import folders
+from trialmill.sources.records import aligned_file_records, read_records
 from trialmill.sources.requests import aligned_records, parse_requests
+from trialmill.sources.warehouse import Warehouse
+
+SUGGESTED_GRADES_TABLE = "suggested_grades"
 
 
 def answers(model: SeverityModel, parsed: DataFrame) -> DataFrame:
     """The ``predicted`` class of every record of the accepted requests."""
     features = model.preparation.features
-    records = aligned_records(parsed, features.categorical, features.numeric)
+    records = aligned_records(parsed, features.categorical, features.numeric, derive=True)
     return model.predict(records).select("request_id", "record_no", "received_at", "predicted")
 
 
@@ -50,3 +60,35 @@ def score_requests(requests: DataFrame, model_folder: str, output_folder: str) -
 def read_responses(spark: SparkSession, output_folder: str) -> DataFrame:
     """The current responses of ``score_requests``."""
     return folders.read_json_lines(spark, f"{output_folder}/responses", "request_id bigint, predictions array<string>")
+
+
+def score_files(
+    spark: SparkSession, model_folder: str, path: str, file_format: str, output_folder: str, id_field: str = "case_id"
+) -> DataFrame:
+    """Score a CSV or JSON file, or a folder of them, with a saved model. Returns each record's features and answer.
+
+    Replaces the JSON-lines outputs ``predictions`` and ``quarantine`` below the output folder. A record is named by
+    its file, its place there, and its own ``id_field`` if it has one.
+    """
+    records, model = read_records(spark, path, file_format), SeverityModel.load(spark, model_folder)
+    features = model.preparation.features
+    with cached(records):
+        cases = aligned_file_records(records, features.categorical, features.numeric, id_field)
+        scored = materialize(model.predict(cases).select(*cases.columns, "predicted"))
+        folders.write_json_lines(records.dropna(subset="problem").drop("record"), f"{output_folder}/quarantine")
+    predictions = scored.select("file_id", "record_no", "record_id", "predicted")
+    folders.write_json_lines(predictions, f"{output_folder}/predictions")
+    return scored
+
+
+def suggest_grades(warehouse: Warehouse, model_folder: str) -> DataFrame:
+    """Learn from the store's graded events and predict a severity for enrolled events that have no usable one.
+
+    The model is saved, and the answers replace the table ``suggested_grades``. Stored severities stay as they are.
+    """
+    spark, trials, events = warehouse.spark, warehouse.store(TRIALS).read(), warehouse.store(SAFETY).read()
+    joined = materialize(join_enrollments(clean_safety(events, FULL), clean_trials(trials, FULL)))
+    saved = SeverityModel.fit(DEPLOYED, TrainingSet.prepare(derive_features(joined, FULL))).save(spark, model_folder)
+    scored = SeverityModel.load(spark, saved).predict(joined.where(~is_labelled()).withColumns(risk_features()))
+    shown = [*ENROLLMENT_KEYS, "event_type", "severity", "enrollment_days", *FULL.features, "predicted"]
+    return warehouse.table(SUGGESTED_GRADES_TABLE).replace(scored.select(*arrival_order(joined), *shown))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialmill.functions.risk import RISK_INPUTS
 from trialmill.ml.logistic import Logistic
 from trialmill.ml.model import SeverityModel, class_name
 from trialmill.ml.neighbours import APPROXIMATE_EFFORT, Neighbours
@@ -15,7 +16,7 @@ from trialmill.plans.inputs import STORE, Source
 from trialmill.queries import tables
 from trialmill.rules import LABEL
 from trialmill.runtime import scratch_folder
-from trialmill.schema import SAFETY, TRIALS, arrival_order
+from trialmill.schema import ENROLLMENT_KEYS, SAFETY, TRIALS, arrival_order
 from trialmill.sources import folders
 from trialmill.sources.warehouse import Warehouse
 
@@ -148,6 +149,13 @@ def score_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.read_responses(spark, output)
 
 
+def score_ungraded_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted severity for each stored event that has an enrollment but no usable grade."""
+    warehouse = tables.sandbox(spark, data_dir, link=("psa_trials", "psa_safety"))
+    event = ["event_id", *ENROLLMENT_KEYS, "event_type", LABEL, "enrollment_days"]
+    return scoring.suggest_grades(warehouse, warehouse.folder("model")).select(*event, *RISK_INPUTS, "predicted")
+
+
 def files_to_registered_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, ingest, retrain, gate and score; one row per scored record, with the gate's verdict."""
     warehouse = tables.sandbox(spark, data_dir, copy=("stg_trials", "stg_safety", "psa_trials", "psa_safety"))

@@ -7,28 +7,31 @@ from pyspark.sql import functions as F
 
 from trialmill.functions import json_text
 from trialmill.functions.csv_text import has_open_quote, named_field, record_problem, split_record
+from trialmill.functions.risk import RISK_INPUTS, risk_features
 from trialmill.functions.text import filled_lines, without_byte_order_mark
 from trialmill.functions.values import constant, null_if_marker, to_number
 from trialmill.operators.keyed import first_per_key
 from trialmill.operators.reshape import with_computed
-from trialmill.schema import FIELD_NAMES
+from trialmill.schema import FIELD_NAMES, MEASUREMENTS
 
 JSON, CSV = "application/json", "text/csv"
 
 
-def _record(names: Column, values: Column) -> Column:
-    return F.struct(names.alias("names"), values.alias("values"))
+def json_record(item: Column) -> Column:
+    """A parsed object as ``names`` and ``values``, reversed so that the last of a repeated name is found first."""
+    names, values = F.reverse(F.map_keys(item)), F.reverse(F.map_values(item))
+    return F.when(item.isNotNull(), F.struct(names.alias("names"), values.alias("values")))
 
 
-def _json_records(frame: Column, text: Column, body: Column) -> Column:
-    """The records of a body that was parsed as an array. An element that is no object gives a null record."""
+def csv_record(header: Column, fields: Column) -> Column:
+    """A split line as ``names`` and ``values``."""
+    return F.struct(header.alias("names"), F.transform(fields, null_if_marker).alias("values"))
 
-    def record(item: Column) -> Column:
-        # Reversed, so that the last of a repeated name is found first.
-        return F.when(item.isNotNull(), _record(F.reverse(F.map_keys(item)), F.reverse(F.map_values(item))))
 
+def _json_records(frame: Column, text: Column, body: Column) -> Column:
+    """The records of a body that was parsed as an array. An element that is no object gives a null record."""
     objects = json_text.framed_value(frame, text)
-    return F.when(json_text.opens_array(body) | (F.size(objects) == 1), F.transform(objects, record))
+    return F.when(json_text.opens_array(body) | (F.size(objects) == 1), F.transform(objects, json_record))
 
 
 def _csv_records(lines: Column, header: Column) -> Column:
@@ -36,7 +39,7 @@ def _csv_records(lines: Column, header: Column) -> Column:
 
     def record(line: Column, fields: Column) -> Column:
         fits = record_problem(line, fields, F.size(header)).isNull()
-        return F.when(fits, _record(header, F.transform(fields, null_if_marker)))
+        return F.when(fits, csv_record(header, fields))
 
     below_header = F.when(~has_open_quote(F.get(lines, 0)), F.slice(lines, 2, F.size(lines)))
     return F.zip_with(below_header, F.transform(below_header, split_record), record)
@@ -71,26 +74,44 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return parsed.withColumn("status", status).select(*requests.columns, "status", records)
 
 
-def aligned_records(parsed: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
-    """One row per record of the accepted requests, with its ``record_no`` and exactly the given features.
+def aligned(
+    records: DataFrame, ids: Sequence[str], categorical: Sequence[str], numeric: Sequence[str], derive: bool
+) -> DataFrame:
+    """The ids and exactly the given features of each ``record``. A feature that is not ``named`` is 0.
 
-    A feature that a request names nowhere is 0. One that only this record lacks is null, to be imputed.
+    With ``derive``, such a feature is computed as in training if the field that it comes from is named.
     """
     record, features = F.col("record"), [*categorical, *numeric]
+    inputs = {name: RISK_INPUTS[name] for name in features if derive and name in RISK_INPUTS}
+    wanted = list(dict.fromkeys([*features, *inputs.values()]))
 
     def text(field: Column) -> Column:
         value = named_field(record["names"], record["values"], field)
         return F.when(F.array_contains("named", field), value).otherwise("0")
 
-    fields = constant([FIELD_NAMES.get(name, name) for name in features], "array<string>")
+    def typed(name: str) -> Column:
+        value = F.get("texts", wanted.index(name))
+        return to_number(value) if name in numeric or name in MEASUREMENTS and name not in categorical else value
+
+    def completed(name: str) -> Column:
+        if name not in inputs:
+            return F.col(name)
+        own, source = (F.array_contains("named", FIELD_NAMES[column]) for column in (name, inputs[name]))
+        return F.when(source & ~own, risk_features()[name]).otherwise(F.col(name)).alias(name)
+
+    fields = constant([FIELD_NAMES.get(name, name) for name in wanted], "array<string>")
+    records = with_computed(records, "texts", F.transform(F.transform(fields, text), json_text.as_written))
+    return records.withColumns({name: typed(name) for name in wanted}).select(*ids, *map(completed, features))
+
+
+def aligned_records(
+    parsed: DataFrame, categorical: Sequence[str], numeric: Sequence[str], derive: bool = False
+) -> DataFrame:
+    """One row per record of the accepted requests, with its ``record_no`` and exactly the given features.
+
+    A feature that a request names nowhere is 0, or derived. One that only this record lacks is null, to be imputed.
+    """
     named = F.array_distinct(F.flatten("records.names"))
     records = parsed.withColumn("named", named).select("*", F.posexplode("records").alias("place", "record"))
-    records = with_computed(records, "texts", F.transform(F.transform(fields, text), json_text.as_written))
-    texts = {name: F.get("texts", place) for place, name in enumerate(features)}
-    return records.select(
-        "request_id",
-        (F.col("place") + 1).alias("record_no"),
-        "received_at",
-        *(texts[name].alias(name) for name in categorical),
-        *(to_number(texts[name]).alias(name) for name in numeric),
-    )
+    records = records.withColumn("record_no", F.col("place") + 1)
+    return aligned(records, ["request_id", "record_no", "received_at"], categorical, numeric, derive)
