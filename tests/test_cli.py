@@ -5,12 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, raw_rows, settings
 from trialmill import cli
 from trialmill.queries import tables
 from trialmill.runtime import unique_name
 from trialmill.schema import FEEDS, TRIALS
-from trialmill.sources.jdbc import SETTINGS_PREFIX
+from trialmill.sources.jdbc import SETTINGS_PREFIX, Database
 
 
 def test_the_jobs_hand_over_to_each_other(spark, small_data, tmp_path, capsys):
@@ -33,7 +33,7 @@ def test_the_jobs_hand_over_to_each_other(spark, small_data, tmp_path, capsys):
     document = json.loads(Path(capsys.readouterr().out.strip()).read_text())
     tested = document["classification_metrics"]["classification_report"]["macro avg"]["support"]
     assert tested == -(-3 * spark.table(f"{database}.model_ready_view").count() // 10) > 0
-    assert list((tmp_path / "scores" / "responses").glob("*/*.json"))
+    assert list((tmp_path / "scores" / "responses").glob("*.json"))
 
 
 def test_a_store_can_be_exported_to_a_database_and_imported_again(spark, small_data, warehouse):
@@ -46,6 +46,23 @@ def test_a_store_can_be_exported_to_a_database_and_imported_again(spark, small_d
     assert_same_rows(warehouse.store(TRIALS).read().select(columns), stored.read().select(columns))
 
 
+def test_ingestion_and_the_build_run_on_the_tables_of_a_database(spark, tmp_path):
+    trials = ["S1,007,D1,50,F,70,170,24,100,400,0,2023-01-05", "S1,p1,D1,50,F,70,170,24,100,200,0,", '"open']
+    event = {"StudyID": "S1", "DrugName": "D1", "EventType": "Rash", "Severity": "mild"}
+    events = [event | {"PatientID": name} for name in ("007", "P1")]
+    with settings(spark, {f"{SETTINGS_PREFIX}url": "jdbc:derby:memory:cli_jobs_test;create=true"}):
+        database = Database.from_settings(spark)
+        for name, texts in (("trials", trials), ("safety", [*map(json.dumps, events)])):
+            database.reload(raw_rows(spark, FEEDS[name], texts), f"raw_{name}")
+            cli.main(["ingest-remote", "--feed", name], spark)
+        cli.main(["ingest-remote", "--feed", "safety"], spark)
+        for _ in range(2):
+            cli.main(f"build-remote --remote-table mart --view-name latest --output {tmp_path}".split(), spark)
+    sizes = [database.read(spark, name).count() for name in ("quarantine_trials", "stg_safety", "psa_safety")]
+    assert sizes == [1, 4, 2]
+    assert database.read(spark, "latest", columns=["PatientID", "HighBiomarker"]).collect() == [("007", 1)]
+
+
 def test_a_job_without_its_required_options_does_not_start():
     with pytest.raises(SystemExit):
         cli.main(["ingest", "--feed", "trials"])

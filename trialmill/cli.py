@@ -3,12 +3,26 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.errors import InputError
+from trialmill.ml.model import FitSettings
+from trialmill.ml.preparation import ID_FEATURES
 from trialmill.operators.merge import MergeRule
-from trialmill.plans import datasets, end_to_end, evaluation, ingestion, landing, replay, scoring, training
+from trialmill.plans import (
+    datasets,
+    end_to_end,
+    evaluation,
+    in_database,
+    ingestion,
+    landing,
+    maintenance,
+    replay,
+    scoring,
+    training,
+)
 from trialmill.plans.inputs import FILES, STAGING, STORE, Source
 from trialmill.rules import CANDIDATES, MIN_ACCURACY
 from trialmill.runtime import build_session
@@ -22,22 +36,27 @@ from trialmill.streaming.scoring import score_stream
 Job = Callable[[SparkSession, argparse.Namespace], object]
 
 _FLAG = {"action": "store_true"}
+_FIT = {name.replace("_", "-"): {"type": int, "default": value} for name, value in asdict(FitSettings()).items()}
 _OPTIONS = {
     "database": {"default": "clinical", "help": "catalog database of the warehouse"},
     "feed": {"required": True, "choices": list(FEEDS)},
     "files": {"required": True, "help": "folder of delivered files"},
+    "names": {"help": "glob of the files to take; by default those with the feed's extension"},
     "trial-files": {"required": True, "help": "folder of delivered trial files"},
     "safety-files": {"required": True, "help": "folder of delivered safety files"},
-    "table": {"help": "target table; by default the feed's raw staging table"},
+    "table": {"help": "target table, in place of the usual one"},
+    "view-name": {"help": "view over the target table; by default <table>_view"},
+    "tables": {"required": True, "nargs": "+", "help": "tables of the warehouse"},
+    "prefix": {"default": "", "help": "what precedes raw_<feed>, stg_<feed> and psa_<feed>, such as a schema"},
     "source": {"required": True, "choices": [FILES, STAGING]},
-    "format": {"required": True, "help": "csv for trials, json for safety"},
+    "format": {"required": True, "help": "csv for trials, json for safety; records to score may also be jsonl"},
     "location": {"help": "folder of the files, or a table to read in place of the warehouse's"},
     **{f"{name}-source": {"default": STORE, "choices": [FILES, STAGING, STORE]} for name in FEEDS},
     **{f"{name}-format": {"default": feed.file_format} for name, feed in FEEDS.items()},
     **{f"{name}-location": {"help": "folder of the files, or a table"} for name in FEEDS},
     "view": {"required": True, "help": "table or view, with its database"},
     "remote-table": {"required": True, "help": f"table in the database that {SETTINGS_PREFIX}url names"},
-    "split-by": {"help": "integer column by which the table is read in parallel"},
+    "split-by": {"help": "integer column by which the table is read in parallel; by default its id"},
     "mode": {"default": "append", "choices": ["append", "reload", "recreate"]},
     "run-id": {"required": True, "help": "name of this run; give it again to resume after a stop"},
     "strict": _FLAG | {"help": "fail on an unreadable record instead of setting it aside"},
@@ -51,6 +70,9 @@ _OPTIONS = {
     "output": {"required": True, "help": "folder to write"},
     "candidates": {"nargs": "+", "default": CANDIDATES, "choices": CANDIDATES},
     "all-columns": _FLAG | {"help": "use every column as a feature, not only the declared ones"},
+    "hashed": {"nargs": "*", "default": ID_FEATURES, "help": "category columns to hash instead of listing"},
+    **_FIT,
+    "id-field": {"default": "case_id", "help": "field that names a record in the predictions"},
     "min-accuracy": {"type": float, "default": MIN_ACCURACY},
     "checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "interval": {"help": "such as '1 minute'; without it the stream stops when its input is drained"},
@@ -81,6 +103,10 @@ def _sources(args: argparse.Namespace) -> tuple[Source, Source]:
     )
 
 
+def _fit_settings(args: argparse.Namespace) -> FitSettings:
+    return FitSettings(**{name: getattr(args, name) for name in asdict(FitSettings())})
+
+
 def _remote(spark: SparkSession) -> Database:
     if (database := Database.from_settings(spark)) is None:
         raise InputError(f"Name the database in {SETTINGS_PREFIX}url.")
@@ -95,10 +121,10 @@ def _schedule(args: argparse.Namespace) -> Schedule:
     return Schedule(args.checkpoint, args.interval)
 
 
-@_job("land", "database", "feed", "files", "table")
+@_job("land", "database", "feed", "files", "names", "table")
 def _land(spark, args):
     """Replace raw staging by a folder of delivered files."""
-    landing.land(Warehouse(spark, args.database), FEEDS[args.feed], args.files, args.table)
+    landing.land(Warehouse(spark, args.database), FEEDS[args.feed], args.files, args.table, args.names)
 
 
 @_job("convert", "database", "files", "output")
@@ -145,10 +171,34 @@ def _export(spark, args):
     getattr(_remote(spark), args.mode)(spark.table(args.view), args.remote_table)
 
 
-@_job("build", "database", *_SOURCES, "output", "strict")
+@_job("ingest-remote", "feed", "prefix", *_MERGE)
+def _ingest_remote(spark, args):
+    """Ingest a batch with the tables of a relational database as source and targets."""
+    feed = FEEDS[args.feed]
+    in_database.ingest(spark, _remote(spark), feed, in_database.FeedTables.of(feed, args.prefix), _rule(args))
+
+
+@_job("build-remote", "prefix", "remote-table", "view-name", "output")
+def _build_remote(spark, args):
+    """Build the data mart from the stores of a relational database, publish it there, and split it."""
+    stores = (in_database.FeedTables.of(feed, args.prefix).store for feed in (TRIALS, SAFETY))
+    view = args.view_name or f"{args.remote_table}_view"
+    in_database.build_training_dataset(spark, _remote(spark), *stores, args.remote_table, view, args.output)
+
+
+@_job("maintain", "database", "tables")
+def _maintain(spark, args):
+    """Combine the small files of tables, and print the folders that they no longer use."""
+    for name in args.tables:
+        for folder in maintenance.maintain(Warehouse(spark, args.database).table(name)).left_unused:
+            print(folder)
+
+
+@_job("build", "database", *_SOURCES, "output", "table", "view-name", "strict")
 def _build(spark, args):
     """Build, publish and split the full dataset."""
-    datasets.build_dataset(Warehouse(spark, args.database), *_sources(args), args.output, strict=args.strict)
+    warehouse, table = Warehouse(spark, args.database), args.table or datasets.MODEL_READY_TABLE
+    datasets.build_dataset(warehouse, *_sources(args), args.output, table, args.strict, args.view_name)
 
 
 @_job("build-training", "database", "trials-location", "safety-location", "output")
@@ -164,10 +214,10 @@ def _refresh(spark, args):
     datasets.refresh_training_dataset(Warehouse(spark, args.database), args.run_id)
 
 
-@_job("train", "input", "model", "candidates", "all-columns")
+@_job("train", "input", "model", "candidates", "all-columns", "hashed", *_FIT)
 def _train(spark, args):
     """Fit the candidates on a CSV folder and save the first."""
-    training.train(spark, args.input, args.model, args.candidates, args.all_columns)
+    training.train(spark, args.input, args.model, args.candidates, args.all_columns, args.hashed, _fit_settings(args))
 
 
 @_job("evaluate", "model", "input", "output")
@@ -189,11 +239,11 @@ def _retrain_full(spark, args):
     training.retrain_from_sources(warehouse, args.run_id, *_sources(args), args.min_accuracy)
 
 
-@_job("experiment", "database", *_SOURCES, "output", "candidates")
+@_job("experiment", "database", *_SOURCES, "output", "candidates", *_FIT)
 def _experiment(spark, args):
     """Compare the candidates on held-out rows and save the best."""
     warehouse = Warehouse(spark, args.database)
-    training.run_experiment(warehouse, *_sources(args), args.output, args.candidates).show()
+    training.run_experiment(warehouse, *_sources(args), args.output, args.candidates, _fit_settings(args)).show()
 
 
 @_job("score", "requests", "model", "output")
@@ -202,6 +252,18 @@ def _score(spark, args):
     scoring.score_requests(_requests(spark, args), args.model, args.output)
 
 
+@_job("score-files", "input", "format", "model", "output", "id-field")
+def _score_files(spark, args):
+    """Score a CSV or JSON file of records, or a folder of them, with a saved model."""
+    scoring.score_files(spark, args.model, args.input, args.format, args.output, args.id_field)
+
+
+@_job("suggest-grades", "database", "model")
+def _suggest_grades(spark, args):
+    """Learn from the graded events in the store and predict a severity for the others."""
+    scoring.suggest_grades(Warehouse(spark, args.database), args.model)
+
+
 @_job("run-all", "database", "run-id", "trial-files", "safety-files", "requests", "min-accuracy")
 def _run_all(spark, args):
     """Land, ingest, retrain, gate and score."""
@@ -225,6 +287,16 @@ def _stream_ingest(spark, args):
     loading.ingest_stream(warehouse, feed, arriving, _schedule(args)).awaitTermination()
 
 
+@_job("stream-load", "feed", *_STREAM)
+def _stream_load(spark, args):
+    """Land the files of a growing deliveries table and merge them into the store."""
+    warehouse, arriving = Warehouse(spark, args.database), read_stream(spark, args.input, DELIVERY_SCHEMA)
+    _, ingesting = loading.files_to_store(warehouse, FEEDS[args.feed], arriving, _schedule(args))
+    if args.interval:
+        spark.streams.awaitAnyTermination()
+    ingesting.awaitTermination()
+
+
 @_job("stream-model-rows", *_STREAM)
 def _stream_model_rows(spark, args):
     """Keep a model-ready table current with a growing folder of safety records."""

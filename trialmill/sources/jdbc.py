@@ -2,14 +2,17 @@
 
 import os
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from trialmill.runtime import spread
 
 SETTINGS_PREFIX = "spark.trialmill.jdbc."
 PASSWORD_VARIABLE = "TRIALMILL_JDBC_PASSWORD"
+ID_COLUMNS = ("id", "row_id", "event_id", "case_id")
 
 
 @dataclass(frozen=True)
@@ -47,11 +50,14 @@ class Database:
     def read(
         self, spark: SparkSession, table: str, split_by: str | None = None, columns: Sequence[str] = ("*",)
     ) -> DataFrame:
-        """The chosen columns of a table, read in parallel over ranges of the integer column ``split_by``."""
+        """The chosen columns of a table, read in parallel over ranges of the integer column ``split_by``.
+
+        By default that is the table's id column. Only a table without one is read over a single connection.
+        """
         reader = self._reader(spark).option("dbtable", table)
-        if split_by:
-            dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
-            column = dialect.quoteIdentifier(split_by)
+        ids = (name for name, kind in reader.load().dtypes if name.lower() in ID_COLUMNS and kind in ("int", "bigint"))
+        if split_by := split_by or next(ids, None):
+            column = self._dialect(spark).quoteIdentifier(split_by)
             low, high = self._ask(spark, f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}")
             if low is not None:
                 reader = reader.options(
@@ -59,6 +65,23 @@ class Database:
                 )
         return reader.load().select(*columns)
 
+    def publish_view(self, spark: SparkSession, view: str, table: str) -> None:
+        """Create or replace a view of all columns of a table, in one transaction where the database allows it."""
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = jdbc.JdbcOptionsInWrite(spark._jvm.PythonUtils.toScalaMap({**self.options, "dbtable": view}))
+        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
+            exists = jdbc.JdbcUtils.tableExists(connection, options)
+            connection.setAutoCommit(False)
+            try:
+                for statement in [f"DROP VIEW {view}"] * exists + [f"CREATE VIEW {view} AS SELECT * FROM {table}"]:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         reader = spark.read.format("jdbc").options(fetchsize=self.batch_rows, preferTimestampNTZ=True)
         return reader.options(**self.options)
