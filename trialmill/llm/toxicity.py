@@ -24,7 +24,7 @@ from trialmill.llm.linear import LinearModel, SparseMatrix, fit_logistic
 from trialmill.llm.words import MULTIPLIER, SPACE, Words, letters
 
 MAX_EXAMPLES = 30_000
-TERMS_PER_CATEGORY = 512
+TERMS_PER_CATEGORY = 2048
 FOLDS = 5
 
 # Words that sort toxic examples into categories where annotators gave only one verdict.
@@ -35,6 +35,7 @@ SEED_WORDS = {
 
 _SHORTEST_TERM, _LONGEST_TERM = 3, 8
 _MIN_CHI_SQUARED = 24.0
+_MIN_ODDS_RATIO = 6.0
 _PENALTY = 0.3
 
 
@@ -87,7 +88,10 @@ def _label_matrix(labels: pa.ListArray, categories: int) -> np.ndarray:
 
 
 def _select_terms(examples: DataFrame, categories: int, per_category: int) -> pa.Array:
-    """For each category, the terms that its examples have significantly more often than the others."""
+    """For each category, the terms that raise its odds severalfold, and not by chance; the most significant first.
+
+    Terms that only tell the language or the topic are significant too, but raise the odds far less.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2 << 20):
@@ -107,7 +111,8 @@ def _select_terms(examples: DataFrame, categories: int, per_category: int) -> pa
             rate = positive / total
             excess = F.col(name) - texts * rate
             chi_squared = F.try_divide(excess**2, texts * rate * (1 - rate) * (1 - texts / total))
-            telling = counts.where((excess > 0) & (chi_squared >= _MIN_CHI_SQUARED))
+            raises_odds = F.col(name) * (1 - rate) >= _MIN_ODDS_RATIO * rate * (texts - F.col(name))
+            telling = counts.where(raises_odds & (chi_squared >= _MIN_CHI_SQUARED))
             chosen.update(row.term for row in telling.orderBy(chi_squared.desc(), "term").take(per_category))
     return pa.array(sorted(chosen), pa.int64())
 
@@ -146,11 +151,12 @@ def fit_links(features: SparseMatrix, labels: np.ndarray, folds: np.ndarray) ->
 def fit_chain(examples: DataFrame, terms_per_category: int = TERMS_PER_CATEGORY, folds: int = FOLDS) -> ClassifierChain:
     """Fit a chain on a bounded table of ``text`` and, in order, a 0/1 or boolean column per category.
 
-    A null label leaves the example out of that category's fit only. Equal texts share a fold.
+    A null label leaves the example out of that category's fit only. Equal examples count once, and equal texts share
+    a fold.
     """
     categories = [name for name in examples.columns if name != "text"]
     labels = F.array(*[examples[name].cast("double") for name in categories]).alias("labels")
-    examples = settle(examples.select(document_text(), labels, F.xxhash64("text").alias("text_hash")))
+    examples = settle(examples.select(document_text(), labels, F.xxhash64("text").alias("text_hash")).distinct())
     terms = _select_terms(examples, len(categories), terms_per_category)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
