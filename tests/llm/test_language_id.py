@@ -48,3 +48,4 @@ def test_many_languages_and_odd_rows(spark):
 def test_without_labels_nothing_is_identified(spark):
     docs = documents(spark, [(1, "some words"), (2, "")])
     assert identify_languages(docs, fit_language_filter(docs)).collect() == [(1, "und", 0.0), (2, "und", 0.0)]
+    assert keep_identified(docs, fit_language_filter(docs)).select("doc_id").collect() == [(1,)]

@@ -1,8 +1,10 @@
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import bag
+from trialmill.llm import __main__ as command_line
 from trialmill.llm import queries, queries_sql
 
 STATEMENTS = {
@@ -42,3 +44,13 @@ def test_empty_tables_give_no_row_under_the_usual_columns(spark, small_data, tmp
     result = query(spark, str(tmp_path))
     assert result.schema.simpleString() == f"struct<{COLUMNS[query]}>"
     assert result.collect() == []
+
+
+def test_tables_of_nothing_but_nulls_give_a_row_per_document(spark, small_data, tmp_path):
+    for name in ("documents", "embeddings", "benchmark", "labels"):
+        schema = pq.read_schema(f"{small_data}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist([{}, {schema.names[0]: 20}], schema), tmp_path / f"{name}.parquet")
+    for query in command_line.QUERIES:
+        output = tmp_path / query.__name__
+        command_line.main([query.__name__.replace("_", "-"), "--data", str(tmp_path), "--output", str(output)])
+        assert len(pq.read_table(output)) == (0 if query is queries.nearest_neighbours else 2)

@@ -89,4 +89,7 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id").collect()) == bag({(leader,) for _, _, leader in plain_result(rows)})
+    expected = plain_result(rows)
+    groups = plain_groups([value for _, value, _ in expected], 2)
+    leaders = {groups[value]: leader for _, value, leader in expected}
+    assert bag(kept.select("doc_id").collect()) == bag(zip(leaders.values()))

@@ -146,7 +146,12 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageFilter, min_score: float = 0.2) -> DataFrame:
-    """The rows that ``identify_languages`` gives a language with at least ``min_score``, unchanged."""
+    """The rows that ``identify_languages`` gives a language with at least ``min_score``, unchanged.
+
+    A model without any language has no grounds to reject a text, so then only those without a letter go.
+    """
+    if not model.languages:
+        return docs.where(document_text().rlike(r"\p{L}"))
     name = unique_name("prediction")
     accepted = (F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)
     return _with_prediction(docs, model, name).where(accepted).drop(name)
