@@ -14,9 +14,10 @@ from trialmill.llm.corpus import settle
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in no language that the corpus's own ``lang`` tags teach.
 
-    A document whose own tag is null or wrong is judged by its text like any other.
+    A document whose own tag is null or wrong is judged by its text like any other. If no document has a tag,
+    only the texts without a letter go.
     """
-    return language_id.keep_identified(docs, language_id.fit_language_filter(docs.where(~queries.held_out())))
+    return language_id.keep_identified(docs, language_id.fit_language_filter(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
