@@ -231,3 +231,12 @@ def test_scratch_data_goes_to_the_sessions_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", str(root)) == str(root)
     written = runtime.materialize(spark.range(3)).inputFiles()
     assert written and all(Path(path.removeprefix("file://")).is_relative_to(root) for path in written)
+
+
+def test_a_block_frees_its_own_scratch_data_and_no_other(spark, tmp_path):
+    earlier = runtime.materialize(spark.range(3))
+    with runtime.freeing_scratch(spark):
+        (inside,) = runtime.concurrently(spark, [lambda: runtime.materialize(spark.range(3)).inputFiles()])
+    assert not any(filesystem.exists(spark, path) for path in inside)
+    assert earlier.count() == 3
+    assert not filesystem.remove_if_own(spark, filesystem.absolute(spark, str(tmp_path))) and tmp_path.exists()

@@ -111,6 +111,7 @@ def test_many_micro_batches_leave_few_partitions(spark, warehouse):
             batches.append_batch(table, spark.range(number, number + 1, 1, 1), f"stream_a_{number}")
             assert spark.sql(f"SHOW PARTITIONS {table.name}_loads").count() <= 4
     assert sorted(table.read().select("id", "load_no").collect()) == [(number, number + 1) for number in range(13)]
+    assert table.stored_files() < 13
 
 
 @pytest.mark.parametrize(

@@ -25,7 +25,7 @@ from trialmill.plans import (
 )
 from trialmill.plans.inputs import FILES, STAGING, STORE, Source
 from trialmill.rules import CANDIDATES, MIN_ACCURACY
-from trialmill.runtime import build_session
+from trialmill.runtime import build_session, freeing_scratch
 from trialmill.schema import DELIVERY_SCHEMA, FEEDS, REQUEST_SCHEMA, SAFETY, TRIALS
 from trialmill.sources.jdbc import SETTINGS_PREFIX, Database
 from trialmill.sources.warehouse import Warehouse
@@ -337,4 +337,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trialmill").setLevel(logging.INFO)
-    args.run(spark or build_session(), args)
+    spark = spark or build_session()
+    with freeing_scratch(spark):
+        args.run(spark, args)

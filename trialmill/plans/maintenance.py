@@ -4,7 +4,6 @@ import logging
 from dataclasses import dataclass
 
 from trialmill.errors import InputError
-from trialmill.sources import filesystem
 from trialmill.sources.warehouse import Table
 
 log = logging.getLogger(__name__)
@@ -29,7 +28,7 @@ def maintain(table: Table) -> Upkeep:
         raise InputError(f"There is no table {table.name}.")
     files_before = table.stored_files()
     table.compact()
-    left = [folder for folder in table.unused_folders() if not filesystem.remove_if_own(table.spark, folder)]
+    left = table.expire()
     upkeep = Upkeep(files_before, table.stored_files(), left)
     log.info("%s went from %d to %d files.", table.name, upkeep.files_before, upkeep.files_after)
     return upkeep

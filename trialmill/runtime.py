@@ -5,16 +5,21 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from trialmill.sources import filesystem
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 16
 AMPLE_TASKS_PER_CORE = 16
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def build_session(app_name: str = "trialmill") -> SparkSession:
     """A session with a persistent catalog. Master and resources are left to ``spark-submit``."""
@@ -54,7 +59,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder in the shared scratch space."""
-    return f"{checkpoint_root(spark)}/{unique_name(purpose)}"
+    folder = filesystem.own_folder(spark, checkpoint_root(spark), purpose)
+    _temporary_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def freeing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends. Rows that it materialized must not outlive it."""
+    token = _temporary_folders.set(made := [])
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in made:
+            filesystem.remove_if_own(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -106,5 +125,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [job.result() for job in running]

@@ -1,12 +1,11 @@
 """Listings and small files on any file system that Spark can reach."""
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from trialmill.runtime import unique_name
-
 _made_in_this_run: set[str] = set()
 
 
@@ -57,7 +56,7 @@ def move(spark: SparkSession, path: str, folder: str) -> None:
 
 def own_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """The path for a new folder, which ``remove_if_own`` may remove later in this run."""
-    folder = absolute(spark, f"{parent}/{unique_name(prefix)}")
+    folder = absolute(spark, f"{parent}/{prefix}_{uuid.uuid4().hex[:16]}")
     _made_in_this_run.add(folder)
     return folder
 

@@ -204,12 +204,13 @@ class Table:
         """How many data files the table's folder holds, used or not."""
         return len(filesystem.find(self.spark, self.home, f"{_FILES}_*/*.parquet"))
 
-    def unused_folders(self) -> list[str]:
-        """The folders that were written for this table and are not, or no longer, part of it."""
+    def expire(self) -> list[str]:
+        """Delete the folders that this run wrote and the table does not use. Returns those that other runs left."""
         used = [load.folder for load in self._state().loads] if self._takes_loads() else [self.location()]
         names = {path.rsplit("/", 1)[-1] for path in used}
         stored = filesystem.find(self.spark, self.home, f"{_FILES}_*")
-        return [path for path in stored if path.rsplit("/", 1)[-1] not in names]
+        unused = [path for path in stored if path.rsplit("/", 1)[-1] not in names]
+        return [path for path in unused if not filesystem.remove_if_own(self.spark, path)]
 
     def location(self) -> str:
         """The folder of a table that takes no loads."""
@@ -256,8 +257,8 @@ class Table:
         return _State(shown, loads, "UNION ALL" in definition)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        given = dict(rows.dtypes)
-        casts = {name: F.col(name).cast(kind) for name, kind in self.read().dtypes if given.get(name, kind) != kind}
+        given, defined = dict(rows.dtypes), self.spark.table(self.name).dtypes
+        casts = {name: F.col(name).cast(kind) for name, kind in defined if given.get(name, kind) != kind}
         return rows.withColumns(casts).drop(*LOAD_COLUMNS)
 
     def _write(self, rows: DataFrame) -> str:

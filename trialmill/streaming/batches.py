@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trialmill.runtime import freeing_scratch
 from trialmill.sources.warehouse import Table
 
 LOAD_PREFIX = "stream_"
@@ -23,10 +24,12 @@ def append_batch(table: Table, rows: DataFrame, load_id: str) -> None:
     """Append a micro-batch once, and now and then combine the small loads, so that partitions do not pile up.
 
     Only the latest batch can be replayed, so the table need not remember the ids of this stream's earlier ones.
+    Files that a compaction replaces stay until the next one, so that readers can finish.
     """
     table.append(rows, load_id)
     stream, batch_no = load_id.rsplit("_", 1)
     if (int(batch_no) + 1) % BATCHES_PER_COMPACTION == 0:
+        table.expire()
         table.compact(forget=lambda earlier: earlier.startswith(stream) and earlier != load_id)
 
 
@@ -44,7 +47,8 @@ class Schedule:
 
         def handle_batch(batch: DataFrame, batch_no: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{LOAD_PREFIX}{query_id}_{batch_no}")
+            with freeing_scratch(batch.sparkSession):
+                handle(batch, f"{LOAD_PREFIX}{query_id}_{batch_no}")
 
         return self.write(rows.writeStream.outputMode(mode).foreachBatch(handle_batch))
 
