@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from trialmill.llm import queries
+from trialmill.runtime import freeing_scratch
 
 QUERIES = (
     queries.nearest_neighbours,
@@ -31,7 +32,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--output", required=True, help="folder to write, which must not exist yet")
         command.set_defaults(query=query)
     args = parser.parse_args(argv)
-    args.query(SparkSession.builder.getOrCreate(), args.data).write.parquet(args.output)
+    spark = SparkSession.builder.getOrCreate()
+    with freeing_scratch(spark):
+        args.query(spark, args.data).write.parquet(args.output)
 
 
 if __name__ == "__main__":
