@@ -159,6 +159,8 @@ def test_other_tools_read_only_the_last_write_and_a_stopped_exchange_is_noticed(
             folders.write_json_lines(spark.range(9), folder)
     with pytest.raises(InputError, match="run it again"):
         folders.read_json_lines(spark, folder, "id bigint")
+    folders.finish_replacing(spark, folder)
+    assert column(folders.read_json_lines(spark, folder, "id bigint"), "id") == list(range(9))
     folders.write_json_lines(spark.range(2), folder)
     assert column(spark.read.json(folder, recursiveFileLookup=True), "id") == [0, 1]
 

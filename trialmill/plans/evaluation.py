@@ -43,6 +43,7 @@ def publish_metrics(predictions: DataFrame, folder: str) -> DataFrame:
     spark = predictions.sparkSession
     documents = metrics_documents(predictions, MODEL_KEYS)
     if filesystem.exists(spark, folder):
+        folders.finish_replacing(spark, folder)
         earlier = folders.read_json_lines(spark, folder, documents.schema)
         both = documents.withColumn("age", F.lit(0)).union(earlier.withColumn("age", F.lit(1)))
         documents = first_per_key(both, MODEL_KEYS, ["age"]).drop("age")

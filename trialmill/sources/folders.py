@@ -16,12 +16,12 @@ from trialmill.errors import InputError
 from trialmill.functions.csv_text import split_record
 from trialmill.functions.values import null_if_marker, null_if_nan
 from trialmill.operators.labels import labelled
-from trialmill.runtime import unique_name
 from trialmill.schema import CASE_TYPES, text_columns, with_column_names
 from trialmill.sources import filesystem
 
 FINISHED = "_SUCCESS"
 EARLIER = "_earlier"
+_INCOMING, _ALL_KEPT, _PARTS = "_output", "_ALL_KEPT", "part-*"
 _MISFIT = "_misfit_record"
 _VERSION = "v" + "[0-9]" * 6
 
@@ -62,8 +62,37 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return filesystem.exists(spark, f"{folder}/{FINISHED}")
 
 
+def _is_half_replaced(spark: SparkSession, folder: str) -> bool:
+    return filesystem.exists(spark, f"{folder}/{EARLIER}") and not is_finished(spark, folder)
+
+
+def _keep_for(folder: str, incoming: str) -> str:
+    """Where the files are kept that an incoming output replaces."""
+    return f"{folder}/{EARLIER}/before{incoming.rsplit('/', 1)[1]}"
+
+
+def _exchange(spark: SparkSession, folder: str, incoming: str, pattern: str) -> None:
+    """Put a complete incoming output in place. If this stops, it can be repeated."""
+    earlier = filesystem.make_folder(spark, _keep_for(folder, incoming))
+    if not filesystem.exists(spark, f"{earlier}/{_ALL_KEPT}"):
+        for path in filesystem.find(spark, folder, FINISHED) + filesystem.find(spark, folder, pattern):
+            filesystem.move(spark, path, earlier)
+        filesystem.write_text(spark, f"{earlier}/{_ALL_KEPT}", "")
+    for path in filesystem.find(spark, incoming, pattern):
+        filesystem.move(spark, path, folder)
+
+
+def finish_replacing(spark: SparkSession, folder: str, pattern: str = _PARTS) -> None:
+    """Complete a replacement that stopped while files were changing places, if there is one."""
+    if _is_half_replaced(spark, folder):
+        for incoming in filesystem.find(spark, folder, f"{_INCOMING}_*"):
+            if filesystem.find(spark, _keep_for(folder, incoming), "*"):
+                _exchange(spark, folder, incoming, pattern)
+        filesystem.write_text(spark, f"{folder}/{FINISHED}", "")
+
+
 @contextmanager
-def replacing(spark: SparkSession, folder: str, pattern: str = "part-*") -> Iterator[str]:
+def replacing(spark: SparkSession, folder: str, pattern: str = _PARTS) -> Iterator[str]:
     """A path to write to. When the block succeeds, its files that match the pattern replace those of the folder.
 
     The folder has no ``_SUCCESS`` while files change places. Files of other names are left alone.
@@ -71,19 +100,16 @@ def replacing(spark: SparkSession, folder: str, pattern: str = "part-*") -> Iter
     if not filesystem.exists(spark, folder):
         yield folder
     else:
-        name = unique_name("output")
-        yield f"{folder}/_{name}"
-        earlier = filesystem.make_folder(spark, f"{folder}/{EARLIER}/before_{name}")
-        for path in filesystem.find(spark, folder, FINISHED) + filesystem.find(spark, folder, pattern):
-            filesystem.move(spark, path, earlier)
-        for path in filesystem.find(spark, f"{folder}/_{name}", pattern):
-            filesystem.move(spark, path, folder)
+        yield (incoming := filesystem.own_folder(spark, folder, _INCOMING))
+        finish_replacing(spark, folder, pattern)
+        _exchange(spark, folder, incoming, pattern)
+        filesystem.remove_if_own(spark, incoming)
     if not is_finished(spark, folder):
         filesystem.write_text(spark, f"{folder}/{FINISHED}", "")
 
 
 def _whole(spark: SparkSession, folder: str) -> str:
-    if filesystem.exists(spark, f"{folder}/{EARLIER}") and not is_finished(spark, folder):
+    if _is_half_replaced(spark, folder):
         raise InputError(f"The job that was replacing {folder} has stopped; run it again.")
     return folder
 
