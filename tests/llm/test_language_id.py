@@ -27,7 +27,7 @@ def test_a_lookup_misses_no_language_and_errs_at_the_stated_rate():
     assert all(bits[: len(members), number].all() for number, members in enumerate(sets.values()))
     np.testing.assert_allclose(bits[10_000:].mean(axis=0), model.false_positive_rates, atol=0.01)
     assert model.false_positive_rates[-1] > 0.2
-    assert model.predict(pa.array([prose(0, 3000, "".join(ALPHABETS.values()))]))[0]["score"].as_py() < 0.05
+    assert model.predict(pa.array([prose(0, 3000, "".join(ALPHABETS.values()))]))["score"][0].as_py() < 0.05
 
 
 def test_many_languages_and_odd_rows(spark):

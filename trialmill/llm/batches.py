@@ -10,12 +10,16 @@ SLICE_BYTES = 4 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``size`` bytes of ``text``. A longer text stays whole."""
+    """Cut batches so that each holds about ``size`` bytes of ``text``. A longer text stays whole.
+
+    Spark reuses its Python workers, so what one slice needed goes back to the system before the next.
+    """
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], len(ends)]):
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -10,14 +10,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill.errors import InputError
-from trialmill.llm.batches import structs_of, text_slices
-from trialmill.llm.corpus import document_key, document_text, draw, settle
+from trialmill.llm.batches import text_slices
+from trialmill.llm.corpus import document_id, document_key, document_text, draw, settle
 from trialmill.llm.words import MULTIPLIER, SPACE, Words, letters, scramble
-from trialmill.runtime import unique_name
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -25,6 +25,9 @@ MAX_ORDER = 4
 PROBES = 3
 SLOTS_PER_NGRAM = 8
 
+# The n-grams of a slice take about fifty times its size.
+_SLICE_BYTES = 1 << 20
+
 
 def _ngrams(vocabulary: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order, the hashes of the n-grams and their words. An n-gram may include the edges of its word."""
@@ -59,7 +62,7 @@ class LanguageFilter:
         """For each n-gram, the bitmask of the languages that seem to contain it, eight to a byte."""
         return np.bitwise_and.reduce([self.masks.take(slots, axis=0) for slots in self._slots(hashes)])
 
-    def predict(self, texts: pa.StringArray) -> pa.StructArray:
+    def predict(self, texts: pa.StringArray) -> pa.RecordBatch:
         """The language of each text, and the share of its n-grams that this language holds."""
         words = Words.of(texts)
         vocabulary, codes = words.distinct()
@@ -73,7 +76,7 @@ class LanguageFilter:
             wins = (totals > 0) & (share > best_share)
             best[wins], best_share[wins] = number, share[wins]
         names = pa.array([*self.languages, UNDETERMINED])
-        return structs_of(lang_pred=names.take(best), score=np.clip(best_share, 0, 1))
+        return pa.record_batch({"lang_pred": names.take(best), "score": np.clip(best_share, 0, 1)})
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,16 +127,6 @@ def fit_language_filter(
     return LanguageFilter({name: hashes[numbers == place] for place, name in enumerate(sizes)})
 
 
-def _with_prediction(docs: DataFrame, model: LanguageFilter, name: str) -> DataFrame:
-    def predict(texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": texts})], 2 << 20)
-        return pa.concat_arrays([model.predict(part["text"]) for part in slices])
-
-    # Marked so that a filter on the prediction does not compute it a second time.
-    prediction = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
-    return docs.withColumn(name, prediction(document_text()))
-
-
 def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for each row, from its whole text and nothing else.
 
@@ -141,8 +134,13 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     or has no letter is ``und`` with score 0, as is every text if the model has no language. Ids, null or repeated,
     are only handed through.
     """
-    name = unique_name("prediction")
-    return _with_prediction(docs, model, name).select("doc_id", f"{name}.*")
+
+    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            yield model.predict(batch["text"]).add_column(0, "doc_id", batch["doc_id"])
+
+    schema = "doc_id long, lang_pred string, score double"
+    return docs.select(document_id(), document_text()).mapInArrow(predict, schema)
 
 
 def keep_identified(docs: DataFrame, model: LanguageFilter, min_score: float = 0.2) -> DataFrame:
@@ -152,6 +150,12 @@ def keep_identified(docs: DataFrame, model: LanguageFilter, min_score: float = 0
     """
     if not model.languages:
         return docs.where(document_text().rlike(r"\p{L}"))
-    name = unique_name("prediction")
-    accepted = (F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)
-    return _with_prediction(docs, model, name).where(accepted).drop(name)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            language, score = model.predict(batch["text"]).columns
+            yield batch.filter(pc.and_(pc.not_equal(language, UNDETERMINED), pc.greater_equal(score, min_score)))
+
+    plain_names = [name if name == "text" else f"column_{place}" for place, name in enumerate(docs.columns)]
+    rows = docs.toDF(*plain_names).withColumn("text", document_text())
+    return rows.mapInArrow(keep, rows.schema).toDF(*docs.columns)
