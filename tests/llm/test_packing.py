@@ -70,7 +70,7 @@ def test_encoding_equals_the_tokenizer(name):
     texts = ["".join(chance.choices(bits, k=chance.randint(0, 25))) for _ in range(3000)]
     encoder = TextEncoder(Path(tokenizer_file(name)).read_text())
     expected = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
-    assert encoder.encode(pa.array(texts[:1000])) + encoder.encode(pa.array(texts[1000:])) == expected
+    assert [*encoder.encode(pa.array(texts[:1000])), *encoder.encode(pa.array(texts[1000:]))] == expected
 
 
 def test_pieces_hold_every_token_and_fill_sequences_tightly(spark, medium_data):

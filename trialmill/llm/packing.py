@@ -5,7 +5,7 @@ size, so every shard sees the corpus's whole mix of lengths, and each shard is p
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +22,9 @@ SEQUENCE_TOKENS = 4096
 SHARD_PIECES = 50_000
 SEARCH_STEPS_PER_PIECE = 20
 
+# So much text shares the encoding of its words.
+_SHARING_BYTES = 36 << 20
+_PIECES_PER_BATCH = 1000
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -37,19 +40,23 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     ending, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
 
+    def pieces_of(batch: pa.RecordBatch, encoder: TextEncoder) -> Iterator[tuple]:
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
+            ids += ending
+            for piece, start in enumerate(range(0, len(ids) // width, max_tokens)):
+                part = ids[start * width : (start + max_tokens) * width]
+                yield doc_id, piece, start, len(part) // width, part
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in text_slices(batches, 8 << 20):
-            encoder, rows = encoder or TextEncoder(definition.value), []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-                ids += ending
-                for piece, start in enumerate(range(0, len(ids) // width, max_tokens)):
-                    part = ids[start * width : (start + max_tokens) * width]
-                    rows.append((doc_id, piece, start, len(part) // width, part))
-            yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
-
-    pieces = "doc_id long, piece int, start long, length long, ids binary"
-    return docs.select(document_id(), document_text()).mapInArrow(cut, pieces)
+        for batch in text_slices(batches, _SHARING_BYTES):
+            encoder = encoder or TextEncoder(definition.value)
+            pieces = pieces_of(batch, encoder)
+            while rows := list(islice(pieces, _PIECES_PER_BATCH)):
+                yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
+
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return docs.select(document_id(), document_text()).mapInArrow(cut, schema)
 
 
 def _pack_shard(pieces: pa.Table, shards: int, capacity: int, steps_per_piece: int) -> pa.Table:

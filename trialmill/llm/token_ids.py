@@ -1,30 +1,35 @@
 """Token ids of texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-import re
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from trialmill.llm.batches import lists_of
+from trialmill.llm.batches import lists_of, offsets_of, text_slices
 from trialmill.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 750_000
 _WORDS_PER_CALL = 256
-_LETTERS_THEN_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿА-я]+)([!-&(-/:;?]*)")
+# Latin-1 and basic Cyrillic letters, which stay one letter each under Unicode normalisation and in lower case.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100), *range(0x410, 0x450)])))
+_CLOSING_MARKS = '!"#$%&()*+,-./:;?'
 _PROBE = "It's a  Probe,\n\twith café?! 12 x-y. "
 
 
+def _once_each(encode: Callable[[pa.StringArray], pa.BinaryArray], strings: pa.StringArray) -> pa.BinaryArray:
+    distinct = strings.dictionary_encode()
+    return encode(distinct.dictionary).take(distinct.indices)
+
+
 class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, as little-endian 32-bit integers.
 
-    A vocabulary that marks word ends and drops white space encodes every word on its own. With one of those, a task
-    encodes each distinct word once.
+    A vocabulary that marks word ends and drops case and white space encodes every word on its own. With one of
+    those, which a probe text shows, each distinct word of a batch is encoded once.
     """
 
     def __init__(self, definition: str):
@@ -33,51 +38,43 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
         self._by_word = False
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
-            vocabulary = self._tokenizer.get_vocab()
+            vocabulary, probe = self._tokenizer.get_vocab(), pa.array([_PROBE])
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-            self._by_word = self._encode_by_word(pa.array([_PROBE])) == self._encode_each([_PROBE])
+            self._by_word = list(self._encode_by_word(probe)) == self._encode_each(probe).to_pylist()
 
-    def encode(self, texts: pa.StringArray) -> list[bytes]:
+    def encode(self, texts: pa.StringArray) -> Iterator[bytes]:
         """The ids of each text."""
-        return self._encode_by_word(texts) if self._by_word else self._encode_each(texts.to_pylist())
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _encode_letters(self, words: list[str]) -> list[bytes]:
-        """Words of letters only have one word end each, so they can share a call and be cut apart afterwards."""
-        calls = [" ".join(words[start : start + _WORDS_PER_CALL]) for start in range(0, len(words), _WORDS_PER_CALL)]
-        ids = b"".join(self._encode_each(calls))
-        ends = (np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1) * ID_TYPE.itemsize
-        return [ids[start:end] for start, end in pairwise(chain([0], ends.tolist()))]
-
-    def _learn(self, words: list[str]) -> None:
-        known, runs, others, compound = self._known, set(), set(), []
-        for word in words:
-            if not (parts := _LETTERS_THEN_MARKS.fullmatch(word)):
-                others.add(word)
-                continue
-            run, marks = parts.groups()
-            runs.add(run)
-            if marks:
-                others.add(marks)
-                compound.append((run, marks))
-        for unseen, encode in ((runs, self._encode_letters), (others, self._encode_each)):
-            unseen = [word for word in unseen if word not in known]
-            known.update(zip(unseen, encode(unseen), strict=True))
-        known.update((run + marks, known[run] + known[marks]) for run, marks in compound)
-
-    def _encode_by_word(self, texts: pa.StringArray) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = Words.of(texts)
-        vocabulary, codes = words.distinct()
-        spellings = vocabulary.to_numpy(zero_copy_only=False)
-        self._learn([word for word in spellings if word not in self._known])
-        ids = pa.array(map(self._known.get, spellings), pa.binary(), size=len(spellings))
-        return pc.binary_join(lists_of(ids.take(codes), words.counts), b"").to_pylist()
+        return self._encode_by_word(texts) if self._by_word else (ids.as_py() for ids in self._encode_each(texts))
+
+    def _encode_each(self, texts: pa.StringArray) -> pa.BinaryArray:
+        encode = self._tokenizer.encode_batch_fast
+        ids = (encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist())
+        return pa.array([np.array(numbers, ID_TYPE).tobytes() for numbers in ids], pa.binary())
+
+    def _encode_letters(self, runs: pa.StringArray) -> pa.BinaryArray:
+        """Runs of letters have one word end each, so they can share a call and be cut apart afterwards."""
+        calls = pc.binary_join(lists_of(runs, np.bincount(np.arange(len(runs)) // _WORDS_PER_CALL)), " ")
+        ids = b"".join(self._encode_each(calls).to_pylist())
+        ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
+        offsets = (np.append(0, ends) * ID_TYPE.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+    def _encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """A run of letters and the punctuation after it are encoded apart, and any other word whole."""
+        stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+        plain = pc.and_(pc.equal(pc.utf8_ltrim(stems, _LETTERS), ""), pc.not_equal(stems, ""))
+        runs = pc.if_else(plain, pc.utf8_lower(stems), None)
+        rests = pc.if_else(plain, pc.utf8_ltrim(words, _LETTERS), words)
+        parts = _once_each(self._encode_letters, runs), _once_each(self._encode_each, rests)
+        return pc.binary_join_element_wise(*parts, b"", null_handling="skip")
+
+    def _encode_by_word(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """All texts share one vocabulary, but words and ids are spelled out for only a slice of them at a time."""
+        slices = (Words.of(part["text"]) for part in text_slices([pa.record_batch({"text": texts})]))
+        vocabularies, codes, counts = zip(*[(*words.distinct(), words.counts) for words in slices])
+        ids = _once_each(self._encode_words, pa.concat_arrays(vocabularies))
+        for first, own_codes, own_counts in zip(offsets_of([*map(len, vocabularies)]), codes, counts):
+            yield from pc.binary_join(lists_of(ids[first:].take(own_codes), own_counts), b"").to_pylist()
