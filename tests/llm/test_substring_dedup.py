@@ -52,7 +52,7 @@ def test_boilerplate_in_most_documents_is_salted_and_still_exact(spark):
 
 def test_frequent_beginnings_get_longer_prefixes(spark):
     suffix = "CASE id % 3 WHEN 0 THEN 'a b c d' WHEN 1 THEN concat('a b c ', id) ELSE concat(id % 30, ' ', id) END"
-    suffixes = spark.range(3000).selectExpr("array(id) AS places", f"{suffix} AS suffix")
+    suffixes = spark.range(3000).selectExpr("array(struct(id AS word)) AS places", f"{suffix} AS suffix")
     sizes = group_by_prefix(suffixes, 4, 100).groupBy("group", "salted").agg(F.count("*").alias("rows")).collect()
     assert Counter(size.rows for size in sizes if not size.salted) == {1: 1000, 100: 10}
     assert max(size.rows for size in sizes if size.salted) < 150

@@ -29,6 +29,8 @@ WINDOW = 35
 GROUP_SUFFIXES = 20_000
 
 _MIN_GROUP_SUFFIXES = 500
+# So many places take about as much memory as the words of one suffix.
+_PLACES_PER_SUFFIX = 8
 _ROWS_PER_BATCH = 10_000
 _PLACES = f"places array<struct<doc_key: {KEY_TYPE}, word: long>>"
 # A sampled suffix: all places where it starts, the words before it, and its own, both as far as its windows go.
@@ -90,7 +92,9 @@ def group_by_prefix(suffixes: DataFrame, longest: int, group_size: int) -> DataF
         return F.xxhash64(F.substring_index("suffix", " ", length))
 
     lengths = sorted({min(2**power, longest) for power in range(longest.bit_length() + 1)})
-    counts = suffixes.select(F.explode(F.array(*map(prefix, lengths))).alias("group")).groupBy("group").count()
+    weight = F.ceil(F.size("places.word") / _PLACES_PER_SUFFIX).alias("weight")
+    prefixes = suffixes.select(weight, F.explode(F.array(*map(prefix, lengths))).alias("group"))
+    counts = prefixes.groupBy("group").agg(F.sum("weight").alias("count"))
     frequent = broadcast_if_small(settle(counts.where(F.col("count") > group_size)))
     too_many, rows = F.col("count").isNotNull(), suffixes.withColumns({"group": F.lit(0), "count": F.lit(0)})
     for length in lengths:
