@@ -139,7 +139,7 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self._partitioned} SET TBLPROPERTIES ({properties})")
 
     def notes(self) -> dict[str, int]:
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self._partitioned}").collect()
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self._partitioned}").collect() if self._takes_loads() else []
         return {key.removeprefix("trialmill."): int(value) for key, value in properties if key.startswith("trialmill.")}
 
     def read_load(self, load_id: str) -> DataFrame:

@@ -38,11 +38,16 @@ def model_rows_stream(events: DataFrame, trials: DataFrame, target: Table, sched
 def daily_severity_stream(raw: DataFrame, target: Table, schedule: Schedule) -> StreamingQuery:
     """Keep a table of the reports, and the critical ones among them, per landing day and severity.
 
-    The state is three rows per day, so every batch publishes all of it.
+    The state is three rows per day, so every batch publishes all of it. The files it replaces stay for one more batch.
     """
     reports = decode_safety_documents(raw, F.col("created_at")).where(is_labelled())
     counts = reports.groupBy(
         F.col("created_at").cast("date").alias("landing_day"), known_severity(F.col("severity")).alias("severity")
     ).agg(F.count("*").alias("report_count"), F.sum(risk_features()["critical_event"]).alias("critical_count"))
+
+    def publish(current: DataFrame, _: str) -> None:
+        target.expire()
+        target.replace(current)
+
     target.create(counts.schema)
-    return schedule.start(counts, lambda current, _: target.replace(current), mode="complete")
+    return schedule.start(counts, publish, mode="complete")
