@@ -10,10 +10,10 @@ from trialmill.errors import InputError
 from trialmill.operators.keyed import lookup, narrow_to
 from trialmill.operators.merge import MergeRule, absent_rows
 from trialmill.plans.ingestion import as_batch, publish_store_view
-from trialmill.plans.inputs import unreadable, with_origin
+from trialmill.plans.inputs import unreadable
 from trialmill.plans.landing import place_column, raw_rows
 from trialmill.runtime import cached, materialize
-from trialmill.schema import Feed
+from trialmill.schema import Feed, arrival_order
 from trialmill.sources import filesystem
 from trialmill.sources.decoding import decode_raw, readable
 from trialmill.sources.deliveries import Deliveries
@@ -67,8 +67,6 @@ def ingest_stream(warehouse: Warehouse, feed: Feed, raw: DataFrame, schedule: Sc
 
     def merge(batch: DataFrame, load_id: str) -> None:
         with cached(decode_raw(batch, feed)) as decoded:
-            if not with_origin(decoded).where(F.col("row_id").isNull()).isEmpty():
-                raise InputError(f"A raw {feed.name} row has no id, so it has no place in the order of arrival.")
             append_batch(warehouse.quarantine(feed), unreadable(decoded), load_id)
             records = as_batch(readable(decoded), STREAMED_BATCH_NO)
             held = narrow_to(store.read(), records, keys).select(*keys, *_ORIGIN, *LOAD_COLUMNS)
@@ -79,7 +77,8 @@ def ingest_stream(warehouse: Warehouse, feed: Feed, raw: DataFrame, schedule: Sc
                 held = held.join(overtaken, ["load_no", *_ORIGIN], "left_anti")
             append_batch(store, absent_rows(records, held, keys, MergeRule(once_per_key=True)), load_id)
 
-    return schedule.start(raw, merge)
+    refusal = F.raise_error(f"A raw {feed.name} row has no id, so it has no place in the order of arrival.")
+    return schedule.start(raw.withColumns({name: F.coalesce(name, refusal) for name in arrival_order(raw)}), merge)
 
 
 def _overtaken(held: DataFrame, records: DataFrame, keys: Sequence[str]) -> DataFrame:
