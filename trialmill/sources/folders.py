@@ -25,7 +25,7 @@ _INCOMING, _ALL_KEPT, _PARTS = "_output", "_ALL_KEPT", "part-*"
 _MISFIT = "_misfit_record"
 _VERSION = "v" + "[0-9]" * 6
 
-# Values may hold line breaks, so a file can only be read by one task and must not grow large.
+# A file with a line break inside a value can only be read by one task, so files must not grow large.
 MAX_ROWS_PER_FILE = 1_000_000
 _LOSSLESS_CSV = {
     "header": True,
@@ -120,11 +120,23 @@ def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> None:
         rows.write.options(**_LOSSLESS_CSV, sep=separator, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(target)
 
 
+def _has_record_per_line(lines: DataFrame, separator: str) -> bool:
+    """Whether every line is empty or a whole record, so that the files can be cut at any line end.
+
+    A line of white space alone does not count, because Spark keeps it only when it reads files whole.
+    """
+    line, between = F.col("value"), "".join(f"\\x{{{ord(character):x}}}" for character in separator)
+    field = f'(?:(?:"[^"]*+")++|[^"{between}]*+)'
+    is_whole = ~line.contains('"') | line.rlike(f"\\A{field}(?:{between}{field})*+\\z")
+    return lines.where(~is_whole | line.rlike(r"\A[\x00-\x20]++\z")).count() == 0
+
+
 def read_csv(spark: SparkSession, folder: str, types: Mapping[str, str], separator: str = ",") -> DataFrame:
     """All ``*.csv`` files of an output, which must share one header.
 
     No type is guessed: columns are text unless ``types`` declares them. Missing-value markers are null.
-    A record with more fields than the header fails the job.
+    A record with more fields than the header fails the job. Large files are read by many tasks, unless a first
+    pass over the lines finds that a value may hold a line break.
     """
 
     def reader() -> DataFrameReader:
@@ -133,7 +145,9 @@ def read_csv(spark: SparkSession, folder: str, types: Mapping[str, str], separat
     if not filesystem.exists(spark, _whole(spark, folder)) or not reader().text(folder).inputFiles():
         raise InputError(f"There is no CSV file in {folder}.")
     header, misfit = reader().csv(folder).columns, F.col(_MISFIT)
-    texts = reader().csv(folder, text_columns([*header, _MISFIT]), columnNameOfCorruptRecord=_MISFIT)
+    by_line = _has_record_per_line(reader().text(folder), separator)
+    records = reader().options(multiLine=not by_line, columnPruning=False, columnNameOfCorruptRecord=_MISFIT)
+    texts = records.csv(folder, text_columns([*header, _MISFIT]))
     complaint = F.concat_ws(" ", F.lit(f"A record in {folder} is wider than its header; it begins with"), texts[0])
     fits = F.when(F.size(split_record(misfit)) > len(header), F.raise_error(complaint)).otherwise(True)
     texts = with_column_names(texts.where(fits).drop(_MISFIT))
