@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trialmill.llm import bin_completion
 from trialmill.llm.batches import offsets_of, owners_of, text_slices
-from trialmill.llm.corpus import document_id, document_text, settle
+from trialmill.llm.corpus import broadcast_if_small, document_id, document_text, settle
 from trialmill.llm.token_ids import ID_TYPE, TextEncoder
 
 SEQUENCE_TOKENS = 4096
@@ -72,6 +72,20 @@ def _pack_shard(pieces: pa.Table, shards: int, capacity: int, steps_per_piece: i
     return pa.table({"row": pieces["row"], "sequence_id": sequences[by_length], "offset": offsets[by_length]})
 
 
+def _with_lots(written: DataFrame) -> DataFrame:
+    """Add ``lot``, the hash of ``row``, which picks its shard and orders equal lengths.
+
+    Copies of a row must not crowd one shard, so their places in the written table tell them apart. Those are the same
+    when a task is run again.
+    """
+    own = F.xxhash64("row")
+    repeated = settle(written.groupBy(own.alias("repeated")).count().where("count > 1").drop("count"))
+    placed = written.select("*", "_metadata.row_index")
+    rows = placed.join(broadcast_if_small(repeated), own == F.col("repeated"), "left")
+    lot = F.when(F.col("repeated").isNull(), own).otherwise(F.xxhash64(own, "row_index"))
+    return rows.select(*written.columns, lot.alias("lot"))
+
+
 def pack_pieces(
     pieces: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
@@ -83,14 +97,13 @@ def pack_pieces(
     Other columns are handed through; earlier ones of these two names are replaced. Repeated rows each get a place,
     hashes order equal lengths, and an empty table gives none. ``steps_per_piece`` limits only how long a shard looks
     for a better packing: all pieces are always placed, in no more sequences than best-fit decreasing needs there.
+    Distinct rows get the same places in every run, whatever their order and partitioning.
     """
     length = F.col("length").cast("long")
     checked = F.when(length.between(1, capacity), length).otherwise(F.raise_error(f"A length is not in 1..{capacity}."))
     rows = settle(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), checked.alias("length")))
     shards = rows.count() // shard_pieces + 1
-    # The place in the written table tells repeated rows apart, and is the same when a task is run again.
-    lot = F.xxhash64("row", "_metadata.row_index")
-    dealt = rows.select("*", lot.alias("lot"), F.pmod(lot, F.lit(shards)).cast("int").alias("shard"))
+    dealt = _with_lots(rows).withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard, shards, capacity, steps_per_piece)
