@@ -12,7 +12,7 @@ from trialmill.operators import keyed
 from trialmill.operators.audits import rejected_trials
 from trialmill.operators.cleaning import FULL, clean_safety, clean_trials
 from trialmill.operators.dataset import model_rows
-from trialmill.operators.merge import absent_rows, with_match_outcome
+from trialmill.operators.merge import absent_rows, possible_matches, with_match_outcome
 from trialmill.plans import ingestion
 from trialmill.plans.datasets import assemble
 from trialmill.plans.inputs import STORE, Source
@@ -101,10 +101,49 @@ def test_copies_are_merged_before_the_shuffle(spark):
 
 
 def test_a_batch_is_broadcast_only_if_it_is_small(spark):
-    table, batch = spark.range(100), spark.range(5)
-    assert keyed.narrow_to(table, batch, ["id"]).count() == 5
+    table, batch = spark.range(1000), spark.range(200)
+    assert keyed.narrow_to(table, batch, ["id"]).count() == 200
     with patch.object(keyed, "MAX_BROADCAST_KEYS", 4):
-        assert keyed.narrow_to(table, batch, ["id"]) is table
+        whole = keyed.narrow_to(table, batch, ["id"])
+    assert whole.count() == 1000 and "Broadcast" not in executed_plan(whole)
+
+
+def test_a_larger_batch_filters_the_table_through_a_bloom_filter(spark):
+    key = F.nullif(F.col("id"), F.lit(0)).cast("string").alias("key")
+    table, batch = spark.range(50_000).select(key), spark.range(2_000).select(key)
+    with patch.object(keyed, "MAX_BROADCAST_KEYS", 500):
+        narrowed = keyed.narrow_to(table, batch, ["key"])
+    kept = set(column(narrowed, "key"))
+    assert kept >= set(column(batch, "key")) and len(kept) < 3_000
+    assert "bit_or" in executed_plan(narrowed)
+
+
+def scanned_rows(rows) -> int:
+    """How many rows leave the Parquet readers when the query runs."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_batch_reads_only_the_pages_of_its_studies(spark, warehouse, compacted):
+    keys, store = TRIALS.merge_keys, warehouse.store(TRIALS)
+    history = spark.range(0, 480_000, 1, 12 if compacted else 1).selectExpr(
+        "id AS row_id", "'S' || nullif(id % 48, 0) AS study_id", "string(id) AS patient_id"
+    )
+    store.append(history if compacted else keyed.clustered(history, keys), "history")
+    store.compact()
+    held = possible_matches(history.where("row_id IN (7, 48, 55)"), store.read(), keys)
+    assert 0 < scanned_rows(held) <= 80_000
+    assert column(held, "row_id") == column(history.where("row_id IN (7, 48, 55)"), "row_id")
+
+
+def test_a_study_that_is_not_valid_text_still_finds_its_rows(spark):
+    table = spark.range(2).selectExpr("string(unhex(if(id = 0, '53FF', '53'))) AS study_id", "id")
+    assert column(keyed.narrow_to(table, table.where("id = 0"), ["study_id"]).select("id"), "id") == [0]
+    assert keyed.narrow_to(table, table.limit(0), ["study_id"]).isEmpty()
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, small_data):

@@ -12,8 +12,13 @@ from trialmill.schema import arrival_order
 SALT = "_salt"
 _SALTS = 64
 
-# At eight bytes per key hash, a broadcast of about 16 MB.
+# At one or two longs per row, a broadcast of 16 or 32 MB.
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_PUSHED_VALUES = 256
+
+# A key sets three bits in one 64-bit word of a Bloom filter. With 32 keys per word, half of all other keys pass.
+_BIT_CHOICES = (46, 52, 58)
+_MAX_KEYS_PER_WORD = 32
 
 
 def all_present(columns: Iterable[str]) -> Column:
@@ -73,13 +78,43 @@ def first_per_key(
     return rows.withColumn("_rank", F.row_number().over(arrival)).where(F.col("_rank") <= count).drop("_rank")
 
 
+def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows in the order that lets ``narrow_to`` skip most of their Parquet pages. Nothing is shuffled."""
+    return rows.sortWithinPartitions(keys[0])
+
+
+def _size_and_reach(batch: DataFrame, leading: Column | str) -> tuple[int, Column]:
+    """The number of rows, and a condition on the leading key that all of them meet and that Parquet can apply."""
+    if isinstance(leading, str) and dict(batch.dtypes)[leading] == "string":
+        sizes = batch.groupBy(leading).count().take(MAX_PUSHED_VALUES + 1)
+        values = [value for value, _ in sizes if value is not None]
+        # Invalid UTF-8 arrives here with replacement characters, and would no longer equal the stored value.
+        if len(sizes) <= MAX_PUSHED_VALUES and not any("\ufffd" in value for value in values):
+            named, has_null = F.col(leading).isin(values), len(values) < len(sizes)
+            return sum(size for _, size in sizes), named | F.col(leading).isNull() if has_null else named
+    return batch.count(), F.lit(True)
+
+
+def _through_bloom_filter(table: DataFrame, batch: DataFrame, key_hash: Column) -> DataFrame:
+    """The rows that pass a Bloom filter of the batch, which is a table with a fixed number of words."""
+    places = (F.shiftrightunsigned(key_hash, shift).bitwiseAND(63).cast("int") for shift in _BIT_CHOICES)
+    masks = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    word, bits = F.pmod(key_hash, F.lit(MAX_BROADCAST_KEYS)), reduce(lambda some, more: some.bitwiseOR(more), masks)
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(words), passes, "left_semi")
+
+
 def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """A part of ``table`` that has all rows of every key in ``batch``, and possibly all of other keys.
 
-    When a small batch meets a large table, this drops unrelated rows during the scan, before any shuffle.
-    A batch with too many rows to broadcast leaves the table whole.
+    Unrelated rows are dropped during the scan, before any shuffle: by the key hashes of a small batch, or by a Bloom
+    filter of a larger one. A batch that would fill that filter lets all rows pass. If the batch has few values of the
+    first key, such as a few studies, the pages of a ``clustered`` table that hold none of them are not even read.
     """
-    if batch.count() > MAX_BROADCAST_KEYS:
-        return table
-    wanted = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
-    return table.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    size, in_reach = _size_and_reach(batch, keys[0])
+    table, key_hash = table.where(in_reach), F.xxhash64(*keys)
+    if size <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(batch.select(key_hash.alias("_wanted")))
+        return table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+    return _through_bloom_filter(table, batch, key_hash) if size <= MAX_BROADCAST_KEYS * _MAX_KEYS_PER_WORD else table

@@ -62,7 +62,7 @@ def absent_rows(staged: DataFrame, stored: DataFrame, keys: Sequence[str], rule:
 
 def possible_matches(staged: DataFrame, stored: DataFrame, keys: Sequence[str], rule: MergeRule = EXACT) -> DataFrame:
     """The stored rows that a merge has to look at. For a small batch, the others never leave the scan."""
-    return narrow_to(stored, staged, list(_comparable(keys, rule.ignore_case).values()))
+    return narrow_to(stored, staged, [F.lower(key) for key in keys] if rule.ignore_case else keys)
 
 
 def absent_rows_by_load(staged: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

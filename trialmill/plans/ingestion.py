@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trialmill.errors import EmptyBatchError, InputError
 from trialmill.functions.values import clock_time
-from trialmill.operators.keyed import all_present
+from trialmill.operators.keyed import all_present, clustered
 from trialmill.operators.merge import EXACT, MergeRule, absent_rows, possible_matches
 from trialmill.operators.ordering import with_single_id
 from trialmill.plans.inputs import FILES, STAGING, Source, set_aside, with_origin
@@ -65,7 +65,7 @@ def promote(warehouse: Warehouse, feed: Feed, load_id: str, rule: MergeRule = EX
     if notes.get("settled_load") and store.only_grew_since(notes["settled_at_load"]):
         staged = staged.where(loaded_after(notes["settled_load"]) | ~all_present(feed.merge_keys))
     held = possible_matches(staged, store.read(), feed.merge_keys, rule)
-    inserted = store.append(absent_rows(staged, held, feed.merge_keys, rule), load_id)
+    inserted = store.append(clustered(absent_rows(staged, held, feed.merge_keys, rule), feed.merge_keys), load_id)
     if load_id not in loads and not rule.ignore_case:
         store.note(settled_load=last_staged, settled_at_load=max(loads.values(), default=0) + 1)
     publish_store_view(store)
@@ -84,7 +84,7 @@ def rebuild_store(warehouse: Warehouse, feed: Feed, raw: DataFrame | None = None
 
     def publish(records: DataFrame) -> DataFrame:
         store = warehouse.store(feed).create(feed.table_schema, by_load=True)
-        written = store.replace(as_batch(records, 0), load_id)
+        written = store.replace(clustered(as_batch(records, 0), feed.merge_keys), load_id)
         publish_store_view(store)
         return written.drop("batch_no", "created_at")
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from trialmill.errors import InputError
 from trialmill.runtime import scratch_folder, unique_name
-from trialmill.schema import Feed
+from trialmill.schema import ENROLLMENT_KEYS, Feed
 from trialmill.sources import filesystem
 
 # A load's place in the table's order, the name under which a restarted job recognises it, and the number of the
@@ -49,6 +49,14 @@ def loaded_after(load_no: int) -> Column:
     return (F.col("part_no") > load_no) & (F.col("load_no") > load_no)
 
 
+def _combined(rows: DataFrame, files: int) -> DataFrame:
+    """Rows as so many files. Those of a study lie together, so that a batch can skip the studies it does not name."""
+    if not (keys := [key for key in ENROLLMENT_KEYS if key in rows.columns]):
+        return rows.coalesce(files)
+    # The hash lets a hot enrollment span several files.
+    return rows.repartitionByRange(files, *keys, F.xxhash64(*rows)).sortWithinPartitions(*keys)
+
+
 @dataclass(frozen=True, order=True)
 class _Load:
     """A finished load, and the folder that holds its rows and those of the earlier loads merged into it."""
@@ -197,7 +205,7 @@ class Table:
             if own_size < own_files * TARGET_FILE_BYTES // 4:
                 small, files, size = [*small, load], files + own_files, size + own_size
         if files > (needed := size // TARGET_FILE_BYTES + 1):
-            loads = self._with_merged(state.loads, small, self._files_of(small).coalesce(needed))
+            loads = self._with_merged(state.loads, small, _combined(self._files_of(small), needed))
             self._switch_to([x for x in loads if x.folder != _NO_FILES or not forget(x.id)], state.has_opening)
 
     def stored_files(self) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trialmill.functions.risk import known_severity, risk_features
 from trialmill.operators.cleaning import FULL, clean_safety, clean_trials
 from trialmill.operators.dataset import derive_features, is_labelled, is_measured, join_enrollments
-from trialmill.operators.keyed import narrow_to
+from trialmill.operators.keyed import clustered, narrow_to
 from trialmill.operators.merge import MergeRule, absent_rows
 from trialmill.runtime import cached, materialize
 from trialmill.schema import ENROLLMENT_KEYS, SAFETY
@@ -18,7 +18,7 @@ from trialmill.streaming.batches import Schedule, append_batch
 
 def model_rows_stream(events: DataFrame, trials: DataFrame, target: Table, schedule: Schedule) -> StreamingQuery:
     """Append the model-ready row of each distinct arriving event. ``trials`` is cleaned once, at the start."""
-    enrollments = materialize(clean_trials(trials, FULL).where(is_measured()))
+    enrollments = materialize(clustered(clean_trials(trials, FULL).where(is_measured()), ENROLLMENT_KEYS))
 
     def model_rows(cleaned: DataFrame, known: DataFrame) -> DataFrame:
         return derive_features(join_enrollments(cleaned, known), FULL).select(*FULL.columns)
@@ -29,7 +29,8 @@ def model_rows_stream(events: DataFrame, trials: DataFrame, target: Table, sched
             if target.loads():
                 present = narrow_to(target.read(), arrived, SAFETY.columns)
                 fresh = absent_rows(arrived, present, SAFETY.columns, MergeRule(null_safe=True))
-            append_batch(target, model_rows(fresh, narrow_to(enrollments, arrived, ENROLLMENT_KEYS)), load_id)
+            rows = model_rows(fresh, narrow_to(enrollments, arrived, ENROLLMENT_KEYS))
+            append_batch(target, clustered(rows, ENROLLMENT_KEYS), load_id)
 
     target.create(model_rows(clean_safety(events, FULL), enrollments).schema, by_load=True)
     return schedule.start(events, extend)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialmill.errors import InputError
-from trialmill.operators.keyed import lookup, narrow_to
+from trialmill.operators.keyed import clustered, lookup, narrow_to
 from trialmill.operators.merge import MergeRule, absent_rows
 from trialmill.plans.ingestion import as_batch, publish_store_view
 from trialmill.plans.inputs import unreadable
@@ -60,7 +60,8 @@ def ingest_stream(warehouse: Warehouse, feed: Feed, raw: DataFrame, schedule: Sc
     """Decode arriving raw rows and add each key that the store lacks once, by the row with the lowest id.
 
     Rows that batch jobs stored are never touched. Rows with a null key part match nothing and are all added.
-    A row without an id stops the stream. A micro-batch scans the store's keys once and shuffles only its matches.
+    A row without an id stops the stream. A micro-batch reads the stored keys of its own studies and shuffles only
+    its matches.
     """
     store, keys = warehouse.store(feed).create(feed.table_schema, by_load=True), feed.merge_keys
     publish_store_view(store)
@@ -75,7 +76,8 @@ def ingest_stream(warehouse: Warehouse, feed: Feed, raw: DataFrame, schedule: Sc
                 overtaken = _overtaken(held, records, keys)
                 store.withdraw(overtaken, _ORIGIN)
                 held = held.join(overtaken, ["load_no", *_ORIGIN], "left_anti")
-            append_batch(store, absent_rows(records, held, keys, MergeRule(once_per_key=True)), load_id)
+            fresh = absent_rows(records, held, keys, MergeRule(once_per_key=True))
+            append_batch(store, clustered(fresh, keys), load_id)
 
     refusal = F.raise_error(f"A raw {feed.name} row has no id, so it has no place in the order of arrival.")
     return schedule.start(raw.withColumns({name: F.coalesce(name, refusal) for name in arrival_order(raw)}), merge)
