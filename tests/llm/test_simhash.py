@@ -93,3 +93,10 @@ def test_one_row_of_each_group_stays(spark):
     groups = plain_groups([value for _, value, _ in expected], 2)
     leaders = {groups[value]: leader for _, value, leader in expected}
     assert bag(kept.select("doc_id").collect()) == bag(zip(leaders.values()))
+
+
+def test_texts_are_not_shuffled_when_only_rows_that_go_are_repeated(spark):
+    rows = [(1, prose(1, 80)), (2, prose(2, 80)), (3, prose(1, 80)), (3, prose(1, 80))]
+    kept = simhash.drop_near_duplicates(documents(spark, rows))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()

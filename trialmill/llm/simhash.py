@@ -169,17 +169,25 @@ def near_duplicate_groups(
     )
 
 
+def _once_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows that have the same id and text. The hashes of their other columns decide which."""
+    place = unique_name("place")
+    others = F.to_json(F.struct(*[f"`{name}`" for name in rows.columns if name not in ("text", key)]))
+    repeats = Window.partitionBy(key).orderBy(F.xxhash64(others))
+    return rows.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1).drop(place)
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
     It is the row with the smallest id; null ids lose against all others. Among rows with that id, hashes decide.
+    Texts are shuffled, once, only if a row that stays is repeated or the keys to drop are too many to broadcast.
     """
-    key, place = unique_name("key"), unique_name("place")
-    followers = _with_leaders(docs, shingle_words, max_distance).where("doc_key != leader")
-    followers = settle(followers.select(F.col("doc_key").alias(key)))
-    others = F.to_json(F.struct(*[f"`{name}`" for name in docs.columns if name != "text"]))
-    repeats = Window.partitionBy(key).orderBy(F.xxhash64(others))
-    once = docs.withColumn(key, document_key()).withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
-    return once.join(followers, key, "left_anti").drop(key, place)
+    key, members = unique_name("key"), _with_leaders(docs, shingle_words, max_distance)
+    followers = settle(members.where("doc_key != leader").select(F.col("doc_key").alias(key)).distinct())
+    repeated = members.where("doc_key = leader").groupBy("doc_key").count().where("count > 1")
+    rows = docs.withColumn(key, document_key())
+    rows = rows if repeated.isEmpty() else _once_per_key(rows, key)
+    return rows.join(broadcast_if_small(followers), key, "left_anti").drop(key)
