@@ -5,10 +5,12 @@ folder, which also holds the benchmark. All stages but the last return the colum
 included, and an empty table passes through all of them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.llm import decontamination, language_id, queries, secret_scan, simhash
-from trialmill.llm.corpus import settle
+from trialmill.llm.corpus import settle_in_turn
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +53,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read back for the next."""
-    docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return settle_in_turn(queries.read(spark, sf_dir, "documents"), steps)

@@ -1,8 +1,11 @@
+import os
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
 from tests.llm.support import bag, documents, odd_rows, prose
-from trialmill.llm.corpus import settle
+from trialmill.llm.corpus import settle, settle_in_turn
 
 ITEM = prose("benchmark item", 25)
 
@@ -33,3 +36,21 @@ def test_each_stage_takes_its_cases_and_leaves_clean_documents(spark, folder):
 def test_an_empty_corpus_runs_through(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_steps_free_their_scratch_tables_but_not_the_input_or_the_result(spark):
+    files, present = [], []
+
+    def still_there():
+        return [os.path.exists(urlparse(file).path) for file in files]
+
+    def step(rows):
+        inner = settle(rows.selectExpr("id + 1 AS id"))
+        files.extend([rows.inputFiles()[0], inner.inputFiles()[0]])
+        present.append(still_there())
+        return inner
+
+    result = settle_in_turn(settle(spark.range(10)), [step] * 3)
+    assert present[-1] == [True, False, False, False, True, True]
+    assert still_there() == [True, False, False, False, False, False]
+    assert bag(result.collect()) == bag(zip(range(3, 13)))

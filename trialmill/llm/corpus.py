@@ -1,9 +1,12 @@
 """DataFrame steps that the corpus operators share: document keys, scratch tables and bounded samples."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialmill.runtime import scratch_folder, unique_name
+from trialmill.runtime import freeing_scratch, scratch_folder, unique_name
+from trialmill.sources.filesystem import remove_if_own
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 MAX_BROADCAST_ROWS = 2_000_000
@@ -36,13 +39,9 @@ def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     return docs.join(facts.withColumnRenamed("doc_key", key), document_key() == F.col(key), how).drop(key)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared scratch space, free the shuffle files that led to them, and read them back.
-
-    Later steps start from the written table, so a lost executor costs no more than the step that is running.
-    """
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder, setting = scratch_folder(spark, "corpus"), spark.conf.get(_FREE_SHUFFLES)
+    setting = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         rows.write.parquet(folder, compression="zstd")
@@ -51,6 +50,31 @@ def settle(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared scratch space, free the shuffle files that led to them, and read them back.
+
+    Later steps start from the written table, so a lost executor costs no more than the step that is running.
+    """
+    return _written(rows, scratch_folder(rows.sparkSession, "corpus"))
+
+
+def settle_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps one after the other, each to the settled result of the one before.
+
+    Once a result is written, the scratch tables of its step and the result before it are removed. So the scratch
+    space holds at most two results at a time, and in the end only the last. The given rows' own files stay.
+    """
+    spark, previous = rows.sparkSession, None
+    for step in steps:
+        folder = scratch_folder(spark, "corpus")
+        with freeing_scratch(spark):
+            rows = _written(step(rows), folder)
+        if previous:
+            remove_if_own(spark, previous)
+        previous = folder
+    return rows
+
+
 def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
     """Mark a settled table of a few numbers per row for broadcast if its count allows; otherwise it is shuffled."""
     return F.broadcast(narrow_rows) if narrow_rows.count() <= MAX_BROADCAST_ROWS else narrow_rows
