@@ -1,7 +1,10 @@
 """The classifiers: held-out accuracy, the logistic optimum, repeatability, saving and loading."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -119,6 +122,29 @@ def test_the_forest_does_not_depend_on_how_its_input_is_stored(spark, small_data
     assert_same_rows(*scores)
 
 
+def test_large_data_grows_the_same_forest_one_grove_at_a_time(spark, small_data, monkeypatch):
+    cases = tables.read(spark, small_data, "train_cases")
+    training, running, crowds = TrainingSet.prepare(cases), set(), []
+    assert training.fits_at_once > 1 and replace(training, partitions=10_000).fits_at_once == 1
+
+    def watched(grove, vectors, fit=RandomForestClassifier.fit):
+        running.add(grove.uid)
+        crowds.append(len(running))
+        model = fit(grove, vectors)
+        running.remove(grove.uid)
+        return model
+
+    def scores():
+        model = SeverityModel.fit("random_forest", training, **QUICK_SETTINGS["random_forest"])
+        return model.classifier.score(cases, model.preparation)
+
+    side_by_side = scores()
+    monkeypatch.setattr(TrainingSet, "fits_at_once", 1)
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched)
+    assert_same_rows(scores(), side_by_side)
+    assert crowds == [1, 1]
+
+
 def test_each_of_two_thousand_drugs_has_its_own_slot_in_every_model(spark):
     columns = "id AS case_id", "concat('drug ', id) AS drug_name", "if(id % 2 = 0, 'Mild', 'Severe') AS severity"
     training = TrainingSet.prepare(spark.range(2000).selectExpr(*columns, "double(id % 7) AS age"), partitions=3)

@@ -21,6 +21,8 @@ MAX_CLASSES = 1_000
 PARTITION_BYTES = 128 * 2**20
 # The most that a fit caches per row: the kernel machine's 256 coordinates.
 ROW_BYTES = 2_048
+# With so many tasks on offer per core, one fit's bookkeeping between its passes leaves no core idle.
+BUSY_TASKS_PER_CORE = 4
 
 
 def partitions_for(rows: int, row_bytes: int = ROW_BYTES) -> int:
@@ -93,6 +95,14 @@ class TrainingSet:
     def spark(self) -> SparkSession:
         return self.cases.sparkSession
 
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits it takes to keep the cores busy: several on small data, and one on large data.
+
+        Each tree fit caches a binned copy of all rows, so more would only multiply the memory in use.
+        """
+        return max(BUSY_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism // self.partitions, 1)
+
     @property
     def size(self) -> int:
         return sum(self.counts.values())

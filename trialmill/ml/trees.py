@@ -58,7 +58,8 @@ class Forest(_Ensemble):
     """A random forest, grown as groves that each have their own seed.
 
     The trees are independent, so the forest is as good as one grown at once. But between its passes over the
-    data one grove does bookkeeping that leaves the executors idle, and the others fill those gaps.
+    data one grove does bookkeeping that leaves the executors idle, and the others fill those gaps. On data that
+    keeps the cluster busy anyway, the groves are grown one after the other, with the same result.
     """
 
     member_type = RandomForestClassificationModel
@@ -73,11 +74,11 @@ class Forest(_Ensemble):
                 # Spark adds the partition number to the seed, so the groves' seeds must lie far apart.
                 seed=SEED + first_tree * 2**20,
                 cacheNodeIds=True,
-                checkpointInterval=-1,
             )
             return without_summary(grove.fit(training.vectors))
 
-        return cls(concurrently(training.spark, [partial(grow, first) for first in range(0, trees, GROVE_TREES)]))
+        groves = [partial(grow, first) for first in range(0, trees, GROVE_TREES)]
+        return cls(concurrently(training.spark, groves, training.fits_at_once))
 
     def score(self, cases: DataFrame, preparation: Preparation) -> DataFrame:
         return super().score(spread(cases), preparation)
@@ -100,7 +101,8 @@ class Boosting(_Ensemble):
             estimator = GBTClassifier(maxIter=steps, stepSize=BOOSTING_RATE, maxDepth=BOOSTING_DEPTH, seed=SEED)
             return estimator.fit(against_the_rest(vectors, index))
 
-        return cls(concurrently(training.spark, [partial(boost, index) for index in range(len(training.classes))]))
+        per_class = [partial(boost, index) for index in range(len(training.classes))]
+        return cls(concurrently(training.spark, per_class, training.fits_at_once))
 
     def combine(self, outputs: list[Column]) -> list[Column]:
         return [margins[1] for margins in outputs]

@@ -122,8 +122,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark jobs side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS) -> list[T]:
+    """Submit independent Spark jobs side by side, ``at_once`` at most, and return their results in order."""
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [job.result() for job in running]
