@@ -4,7 +4,7 @@ import pytest
 from tests.llm.support import table_rows
 from trialmill.llm import queries
 from trialmill.llm.pruned_graph import robust_prune
-from trialmill.llm.vector_index import build_index, search
+from trialmill.llm.vector_index import PART_BYTES, build_index, search, shard_count
 
 
 def embeddings(spark, rows):
@@ -41,9 +41,23 @@ def test_recall_holds_over_several_shards_and_query_blocks(spark, kind):
     else:
         vectors[::3] = vectors[0]
     rows = embeddings(spark, list(enumerate(vectors.tolist())))
-    index = build_index(rows, shard_vectors=1600)
+    index = build_index(rows, shards=3)
     assert index.nodes.selectExpr("sum(size(vec_ids))", "max(size(neighbours)) <= 48").first() == (4500, True)
-    assert recall(search(index, rows.where("vec_id % 20 = 0"), 20, query_block=120).collect(), vectors) >= 0.95
+    assert recall(search(index, rows.where("vec_id % 20 = 0"), 20, blocks=2).collect(), vectors) >= 0.95
+
+
+def test_a_beam_that_is_too_narrow_for_the_data_is_widened(spark):
+    vectors = np.random.default_rng(0).normal(size=(3000, 128))
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    sparse_graph, wanted = build_index(rows, shards=1, degree=12, beam=16), rows.where("vec_id % 20 = 0")
+    assert recall(search(sparse_graph, wanted, 20, beam=40, min_recall=0).collect(), vectors) < 0.8
+    assert recall(search(sparse_graph, wanted, 20, beam=40).collect(), vectors) >= 0.9
+
+
+def test_shards_grow_with_the_table_but_stay_within_memory():
+    assert [shard_count(vectors, 96) for vectors in (0, 1000, 10_000, 1_000_000)] == [1, 1, 4, 32]
+    for vectors, dimensions in ((10**6, 4096), (10**9, 96), (10**10, 2)):
+        assert 8 * dimensions * vectors / shard_count(vectors, dimensions) <= PART_BYTES
 
 
 def test_pruning_prefers_a_new_direction_to_a_nearer_point_behind_a_neighbour():
@@ -58,7 +72,7 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(20 * number + 20, vector) for number, vector in enumerate(unusable)] + [(None, [9.0, 9.0])]
     rows += [(0, [1.0, 1.0]), (0, [1.0, 1.0]), (3, [2.0]), (2, [0.0, 2.0]), (2, [0.0, 1.0]), (1, [-1.0, 0.0, 5.0])]
     table = embeddings(spark, rows)
-    found = search(build_index(table, shard_vectors=4), table.where("vec_id % 20 = 0"), 20).orderBy("rank")
+    found = search(build_index(table, shards=4), table.where("vec_id % 20 = 0"), 20).orderBy("rank")
     assert found.collect() == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
     alone = table.where("vec_id = 0")
     assert search(build_index(alone), alone, 20).isEmpty()

@@ -11,7 +11,7 @@ BLOCK = 128
 
 _EXPANDED_PER_STEP = 4
 _POINTS_PER_ENTRY = 32
-_MIN_ENTRIES = 64
+_MIN_ENTRIES, _MAX_ENTRIES = 64, 512
 
 
 def _best(values: np.ndarray, count: int) -> np.ndarray:
@@ -53,6 +53,29 @@ def beam_search(
         scores, waiting = np.hstack([scores, products]), np.hstack([waiting, products])
 
 
+def sufficient_width(
+    points: np.ndarray,
+    edges: np.ndarray,
+    entries: np.ndarray,
+    probes: np.ndarray,
+    width: int,
+    count: int,
+    min_recall: float,
+) -> int:
+    """Double ``width`` until searches for the probes find ``min_recall`` of their true ``count`` nearest points.
+
+    A point that ties with one of those is as good. A beam that can hold all points is not widened further.
+    """
+    products, count = probes @ points.T, min(count, len(points))
+    is_near = np.pad(products >= np.partition(products, -count, axis=1)[:, [-count]], ((0, 0), (0, 1)))
+    while width < len(points):
+        hits = np.take_along_axis(is_near, beam_search(points, edges, entries, probes, width), axis=1).sum(axis=1)
+        if np.minimum(hits, count).mean() >= min_recall * count:
+            break
+        width *= 2
+    return width
+
+
 def robust_prune(
     points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
 ) -> np.ndarray:
@@ -99,7 +122,7 @@ def _spread_entries(points: np.ndarray) -> np.ndarray:
     """The most central point, then always the farthest from those chosen, so that every cluster has a way in."""
     entries = [int(np.argmax(points @ points.mean(axis=0)))]
     nearness = np.full(len(points), -np.inf)
-    for _ in range(min(len(points), max(len(points) // _POINTS_PER_ENTRY, _MIN_ENTRIES)) - 1):
+    for _ in range(min(len(points), max(len(points) // _POINTS_PER_ENTRY, _MIN_ENTRIES), _MAX_ENTRIES) - 1):
         nearness = np.maximum(nearness, points @ points[entries[-1]])
         nearness[entries[-1]] = np.inf
         entries.append(int(np.argmin(nearness)))

@@ -2,9 +2,11 @@
 
 Vectors are dealt into shards of bounded size by the hash of their id, which also spreads copies and dense clusters.
 Each shard becomes a graph, stored as an ordinary table with a row per node. Blocks of queries visit every shard with
-a beam search, and the shards' answers are merged.
+a beam search, and the shards' answers are merged. Each visit first measures its recall against brute force on a few
+of its queries, and widens the beam if the data needs it.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,11 +16,17 @@ from pyspark.sql import functions as F
 
 from trialmill.llm.batches import lists_of, offsets_of, owners_of, ranges
 from trialmill.llm.corpus import settle
-from trialmill.llm.pruned_graph import BLOCK, beam_search, build_graph
+from trialmill.llm.pruned_graph import BLOCK, beam_search, build_graph, sufficient_width
+from trialmill.llm.words import scramble
 
-SHARD_VECTORS = 8192
-QUERY_BLOCK = 16_384
+# What the vectors of one shard, or of one block of queries, may take in double precision.
+PART_BYTES = 64 << 20
+MIN_RECALL = 0.95
+PROBE_QUERIES = 64
 
+_SINGLE_SHARD_VECTORS = 1024
+# Edges or answers take about this much per vector, whatever its length.
+_OVERHEAD_BYTES = 512
 _NODES = "shard int, node long, vec_ids array<long>, vector array<double>, neighbours array<int>, entry boolean"
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -46,15 +54,35 @@ def _matrix(lists: pa.ChunkedArray, filler: float | int = 0.0, min_width: int =
     return matrix
 
 
+def _shape(rows: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and the length of the longest."""
+    count, dimensions = rows.agg(F.count("embedding"), F.max(F.array_size("embedding"))).first()
+    return count, dimensions or 0
+
+
+def _parts_that_fit(vectors: int, dimensions: int) -> int:
+    return vectors * (8 * dimensions + _OVERHEAD_BYTES) // PART_BYTES + 1
+
+
+def shard_count(vectors: int, dimensions: int) -> int:
+    """How many shards a table gets: their number and size grow alike, until one fills ``PART_BYTES``.
+
+    A search of a large graph costs little more than one of a small graph, so few shards make queries cheap, while
+    many let more tasks build the index.
+    """
+    return max(math.ceil(math.sqrt(vectors / _SINGLE_SHARD_VECTORS)), _parts_that_fit(vectors, dimensions))
+
+
 def build_index(
-    rows: DataFrame, shard_vectors: int = SHARD_VECTORS, degree: int = 48, beam: int = 64, alpha: float = 1.2
+    rows: DataFrame, shards: int | None = None, degree: int = 48, beam: int = 64, alpha: float = 1.2
 ) -> GraphIndex:
     """Index all ``usable_vectors``. Shorter vectors are padded with zeros, and repeated rows count once.
 
     A node keeps at most ``degree`` edges. ``beam`` is the width of the searches that propose them, and ``alpha``
     relaxes the pruning: the larger it is, the more edges stay that a shorter one nearly makes redundant.
+    ``shards`` defaults to the table's ``shard_count``.
     """
-    shards = rows.count() // shard_vectors + 1
+    shards = shards or shard_count(*_shape(rows))
 
     def build(shard: pa.Table) -> pa.Table:
         vectors, nodes = np.unique(_matrix(shard["embedding"]), axis=0, return_inverse=True)
@@ -87,16 +115,19 @@ def _nearest(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: in
     return pa.record_batch([queries[order], ids[order], scores[order]], schema=_ANSWERS)
 
 
-def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) -> pa.Table:
+def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int, min_recall: float) -> pa.Table:
     if not len(nodes) or not len(queries):
         return _ANSWERS.empty_table()
     nodes = nodes.sort_by("node")
+    # In the order of their hashes, the first queries are a fair sample, and the same one if the task is run again.
+    queries = queries.take(np.argsort(scramble(queries["vec_id"].to_numpy().view(np.uint64))))
     vectors, edges = _matrix(nodes["vector"]), _matrix(nodes["neighbours"], len(nodes), min_width=1)
     edges = np.pad(edges, ((0, 1), (0, 0)), constant_values=len(nodes)).astype(np.int32)
     entries, members = np.flatnonzero(nodes["entry"].to_numpy()), nodes["vec_ids"].combine_chunks()
     member_ids, copies = members.flatten().to_numpy(), members.value_lengths().to_numpy()
     targets = _matrix(queries["embedding"], min_width=vectors.shape[1])[:, : vectors.shape[1]]
     query_ids, answers = queries["vec_id"].to_numpy(), []
+    beam = sufficient_width(vectors, edges, entries, targets[:PROBE_QUERIES], beam, count + 1, min_recall)
     for at in range(0, len(targets), BLOCK):
         found = beam_search(vectors, edges, entries, targets[at : at + BLOCK], beam)
         rows, found = at + np.nonzero(found < len(nodes))[0], found[found < len(nodes)]
@@ -110,24 +141,31 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) ->
 
 
 def search(
-    index: GraphIndex, queries: DataFrame, count: int, beam: int = 128, query_block: int = QUERY_BLOCK
+    index: GraphIndex,
+    queries: DataFrame,
+    count: int,
+    beam: int = 128,
+    min_recall: float = MIN_RECALL,
+    blocks: int | None = None,
 ) -> DataFrame:
     """The ``count`` nearest found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Queries are ``usable_vectors`` too; of several under one id, the smallest vector counts. A query never finds its
     own id. The score is the exact inner product in double precision, and ties go to the smaller id. An id that is
-    indexed with several vectors is found with its best. An empty index or query table gives no row. A wider ``beam``
-    raises the recall.
+    indexed with several vectors is found with its best. An empty index or query table gives no row.
+
+    ``beam`` is the least width of a search. In each shard it is doubled until ``PROBE_QUERIES`` of a block's queries
+    reach ``min_recall`` there. By default there are as few ``blocks`` as fit into ``PART_BYTES`` each.
     """
     queries = settle(usable_vectors(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-    shards, blocks = index.shards, queries.count() // query_block + 1
+    shards, blocks = index.shards, blocks or _parts_that_fit(*_shape(queries))
     first_task, block = F.col("shard") * blocks, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
 
     def dealt(rows: DataFrame, tasks: Column) -> GroupedData:
         return rows.withColumn("task", F.explode(tasks)).repartitionById(shards * blocks, "task").groupBy("task")
 
     def visit(nodes: pa.Table, block_queries: pa.Table) -> pa.Table:
-        return _search_shard(nodes, block_queries, count, max(beam, 2 * count))
+        return _search_shard(nodes, block_queries, count, max(beam, 2 * count), min_recall)
 
     graphs = dealt(index.nodes, F.sequence(first_task, first_task + blocks - 1))
     visitors = dealt(queries, F.sequence(block, F.lit(shards * blocks - 1), F.lit(blocks)))
