@@ -20,7 +20,7 @@ PLAIN_RULES = (
 
 def base_spans(text):
     found = [
-        (match.start(group), rank, match.end(group))
+        (match.start(), rank, match.end())
         for rank, (pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -48,6 +48,16 @@ def test_base_spans_of_random_and_odd_texts(spark):
     assert bag(result) == bag((doc_id, base_spans(text)) for doc_id, text in rows)
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_judged_by_its_value(spark):
+    texts = ['😀 Token = "abcdef"', "password=abcde", f"api_key:{HEX}"]
+    found = find_secrets(documents(spark, list(enumerate(texts)))).collect()
+    assert {number: [tuple(span) for span in spans] for number, spans in found} == {
+        0: [("assign", 2, 17)],
+        1: [],
+        2: [("assign", 0, 40), ("hex", 8, 40)],
+    }
+
+
 def test_weak_parts_need_a_complementary_part_nearby_in_their_scope(spark):
     cases = {
         f"alone {OPAQUE}": [],

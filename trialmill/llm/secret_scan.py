@@ -26,6 +26,7 @@ class Rule:
     """A pattern whose ``group``, which must end where the match ends, is a part if it has ``min_length`` characters.
 
     Matches are leftmost and do not overlap. A text is searched only if it contains one of the ``cues``, if any.
+    A ``strong`` rule reports its whole match, and a weak one only the part.
     """
 
     kind: str
@@ -70,7 +71,7 @@ def _of_rule(field: str) -> Column:
 
 
 def _matches(rule: Rule) -> Column:
-    """For each match, how far its end is from the end of the one before, and how long its part is."""
+    """For each match, how far its end is from the end of the one before, and how long its part and its span are."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
@@ -84,6 +85,7 @@ def _matches(rule: Rule) -> Column:
             (F.octet_length(piece["gap"]) + F.octet_length(piece["whole"])).alias("byte_step"),
             F.length(piece["part"]).alias("length"),
             F.octet_length(piece["part"]).alias("bytes"),
+            F.length(piece["whole" if rule.strong else "part"]).alias("span_length"),
         ),
     )
     cued = reduce(or_, map(text.contains, rule.cues)) if rule.cues else F.lit(True)
@@ -91,7 +93,10 @@ def _matches(rule: Rule) -> Column:
 
 
 def credential_parts(docs: DataFrame) -> DataFrame:
-    """Every candidate: ``doc_key``, ``scope``, the number of its ``rule``, and its span in characters and bytes."""
+    """Every candidate: ``doc_key``, ``scope``, the number of its ``rule``, and its place in characters and bytes.
+
+    Its reported span begins at ``span_start`` and ends with the part.
+    """
     matches = (
         docs.select(document_key(), document_text())
         .select("doc_key", F.posexplode(F.array(*map(_matches, RULES))).alias("rule", "matches"))
@@ -109,7 +114,8 @@ def credential_parts(docs: DataFrame) -> DataFrame:
         .withColumns({"start": F.col("end") - F.col("length"), "byte_start": F.col("byte_end") - F.col("bytes")})
         .withColumn("scope", F.count_if(boundary).over(Window.partitionBy("doc_key").orderBy("start")))
         .where(~boundary & (F.col("length") >= _of_rule("min_length")))
-        .select("doc_key", "scope", "start", "rule", "end", "byte_start", "byte_end")
+        .withColumn("span_start", F.col("end") - F.col("span_length"))
+        .select("doc_key", "scope", "start", "rule", "end", "byte_start", "byte_end", "span_start")
     )
 
 
@@ -148,9 +154,11 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """``doc_id`` and ``spans`` for each row: ``kind``, ``start`` and exclusive ``end``, in code points.
 
     Spans are ordered by start, then as in ``RULES``; those of different kinds may overlap. A null, empty or clean
-    text has an empty list. Rows with a null or repeated id get the spans of their own text.
+    text has an empty list. Rows with a null or repeated id get the spans of their own text. The span of an
+    assignment runs from its keyword to the end of its value.
     """
-    ranked = F.struct("start", "rule", F.struct(_of_rule("kind").alias("kind"), "start", "end").alias("span"))
+    start = F.col("span_start").alias("start")
+    ranked = F.struct(start, "rule", F.struct(_of_rule("kind").alias("kind"), start, "end").alias("span"))
     found = _reported(docs, reach).groupBy("doc_key").agg(F.sort_array(F.collect_set(ranked))["span"].alias("spans"))
     rows = docs.select(document_key()).join(settle(found), "doc_key", "left")
     return rows.select("doc_key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
@@ -169,6 +177,7 @@ def _gaps_by_document(spans: DataFrame, name: str) -> DataFrame:
 def redact_secrets(docs: DataFrame, reach: int = REACH, placeholder: str = PLACEHOLDER) -> DataFrame:
     """All rows and columns, with each run of touching spans of ``find_secrets`` replaced by ``placeholder``.
 
+    Of an assignment only the value is replaced.
     ``n_chars``, if there is such a column, follows the new text. Rows without a span are unchanged, nulls included.
     """
     name = unique_name("kept")
