@@ -1,28 +1,27 @@
 """A support vector classifier with a radial kernel, in time linear in the number of rows.
 
 The kernel is approximated from a few landmark cases (the Nyström method; Williams and Seeger, 2001), which
-turns the problem into a linear one for Spark ML. One machine per pair of classes votes for the answer, and
+turns the problem into a linear one. One machine per pair of classes votes for the answer, and
 probabilities come from a logistic regression on the machines' margins (Platt, 1999).
 """
 
 from dataclasses import dataclass, fields
-from functools import partial
 from itertools import combinations
 from typing import Any, Self
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmill.ml.classifier import against_the_rest, with_raw_outputs, without_summary
+from trialmill.ml.hinge import separate
 from trialmill.ml.preparation import Preparation
 from trialmill.ml.training_set import TrainingSet
 from trialmill.rules import SEED
-from trialmill.runtime import cached, concurrently
+from trialmill.runtime import cached
 
 LANDMARKS = 256
 MISFIT_COST = 1.0
@@ -87,30 +86,17 @@ class KernelMachine:
         gamma = scale_gamma(training.vectors)
         drawn = training.vectors.orderBy(F.xxhash64(F.lit(SEED), "case_key")).take(landmark_count)
         landmarks = np.array([row.features.toArray() for row in drawn])
-        basis = whitening(landmarks, gamma)
-        coordinates = array_to_vector(kernel_projection(landmarks, gamma, basis)).alias("features")
-        sizes = list(training.counts.values())
-
-        with cached(training.vectors.select("label", coordinates)) as mapped:
-
-            def separate(first: int, second: int) -> LinearSVCModel:
-                rivals = against_the_rest(mapped.where(F.col("label").isin(first, second)), first)
-                penalty = _penalty(sizes[first] + sizes[second])
-                return without_summary(LinearSVC(maxIter=iterations, **penalty).fit(rivals))
-
-            machines = concurrently(training.spark, [partial(separate, *pair) for pair in _pairs(len(sizes))])
-            rows, outputs = with_raw_outputs(mapped, machines)
-            margins = rows.select("label", array_to_vector(F.array(*(raw[1] for raw in outputs))).alias("features"))
-            platt = LogisticRegression(family="multinomial", **_penalty(training.size)).fit(margins)
-
-        return cls(
-            gamma,
-            landmarks,
-            basis @ np.array([machine.coefficients.toArray() for machine in machines]).T,
-            np.array([machine.intercept for machine in machines]),
-            platt.coefficientMatrix.toArray(),
-            platt.interceptVector.toArray(),
-        )
+        basis, pairs = whitening(landmarks, gamma), _pairs(len(training.classes))
+        weights, intercepts = separate(training, pairs, landmarks, gamma, basis, MISFIT_COST, TOLERANCE, iterations)
+
+        sums = training.vectors.select("label", kernel_projection(landmarks, gamma, weights).alias("sums"))
+        margins = F.array(*(F.col("sums")[index] + intercept for index, intercept in enumerate(intercepts.tolist())))
+        with cached(sums):
+            rows = sums.select("label", array_to_vector(margins).alias("features"))
+            platt = LogisticRegression(family="multinomial", **_penalty(training.size)).fit(rows)
+
+        calibration = platt.coefficientMatrix.toArray(), platt.interceptVector.toArray()
+        return cls(gamma, landmarks, weights, intercepts, *calibration)
 
     def score(self, cases: DataFrame, preparation: Preparation) -> DataFrame:
         sums = kernel_projection(self.landmarks, float(self.gamma), self.weights)

@@ -19,7 +19,7 @@ from trialmill.schema import arrival_order
 # A label with more classes is free text, which no classifier can be trained on.
 MAX_CLASSES = 1_000
 PARTITION_BYTES = 128 * 2**20
-# The most that a fit caches per row: the kernel machine's 256 coordinates.
+# The most that a fit works on per row: the kernel machine's 256 similarities.
 ROW_BYTES = 2_048
 # With so many tasks on offer per core, one fit's bookkeeping between its passes leaves no core idle.
 BUSY_TASKS_PER_CORE = 4
