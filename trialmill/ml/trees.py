@@ -5,16 +5,12 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any, ClassVar, Self
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmill.ml.classifier import against_the_rest, with_raw_outputs, without_summary
+from trialmill.ml.boosting import BoostedTrees
+from trialmill.ml.classifier import with_raw_outputs, without_summary
 from trialmill.ml.preparation import Preparation
 from trialmill.ml.training_set import TrainingSet
 from trialmill.rules import SEED
@@ -90,20 +86,17 @@ class Forest(_Ensemble):
 
 
 class Boosting(_Ensemble):
-    """Gradient-boosted trees, each class against the rest."""
+    """Gradient-boosted trees, each class against the rest. Those saved as one Spark ML model per class load too."""
 
     member_type = GBTClassificationModel
 
     @classmethod
-    def fit(cls, training: TrainingSet, steps: int = BOOSTING_STEPS) -> Self:
-        vectors = training.vectors
+    def fit(cls, training: TrainingSet, steps: int = BOOSTING_STEPS) -> BoostedTrees:
+        return BoostedTrees.fit(training, steps, BOOSTING_RATE, BOOSTING_DEPTH)
 
-        def boost(index: int) -> GBTClassificationModel:
-            estimator = GBTClassifier(maxIter=steps, stepSize=BOOSTING_RATE, maxDepth=BOOSTING_DEPTH, seed=SEED)
-            return estimator.fit(against_the_rest(vectors, index))
-
-        per_class = [partial(boost, index) for index in range(len(training.classes))]
-        return cls(concurrently(training.spark, per_class, training.fits_at_once))
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> Self | BoostedTrees:
+        return (super() if "members" in state else BoostedTrees).load(spark, folder, state)
 
     def combine(self, outputs: list[Column]) -> list[Column]:
         return [margins[1] for margins in outputs]
