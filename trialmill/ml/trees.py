@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trialmill.ml.boosting import BoostedTrees
 from trialmill.ml.classifier import with_raw_outputs, without_summary
+from trialmill.ml.forest import BinnedForest
 from trialmill.ml.preparation import Preparation
 from trialmill.ml.training_set import TrainingSet
 from trialmill.rules import SEED
@@ -19,6 +20,7 @@ from trialmill.runtime import concurrently, spread
 FOREST_TREES = 300
 FOREST_DEPTH = 12
 GROVE_TREES = 30
+MAX_GROVE_ROWS = 100_000
 
 BOOSTING_STEPS = 100
 BOOSTING_RATE = 0.1
@@ -56,12 +58,18 @@ class Forest(_Ensemble):
     The trees are independent, so the forest is as good as one grown at once. But between its passes over the
     data one grove does bookkeeping that leaves the executors idle, and the others fill those gaps. On data that
     keeps the cluster busy anyway, the groves are grown one after the other, with the same result.
+
+    Spark ML looks up every row's node in every tree one by one, which is too slow beyond ``MAX_GROVE_ROWS``. A
+    ``BinnedForest`` is grown then: as many trees by the same rules on all rows, with random draws of its own.
     """
 
     member_type = RandomForestClassificationModel
 
     @classmethod
-    def fit(cls, training: TrainingSet, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> Self:
+    def fit(cls, training: TrainingSet, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> Self | BinnedForest:
+        if training.size > MAX_GROVE_ROWS and trees > 0 and depth > 0:
+            return BinnedForest.fit(training, trees, depth)
+
         def grow(first_tree: int) -> RandomForestClassificationModel:
             grove = RandomForestClassifier(
                 numTrees=min(GROVE_TREES, trees - first_tree),
@@ -77,6 +85,10 @@ class Forest(_Ensemble):
         groves = [partial(grow, first) for first in range(0, trees, GROVE_TREES)]
         return cls(concurrently(training.spark, groves, training.fits_at_once))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> Self | BinnedForest:
+        return (super() if "members" in state else BinnedForest).load(spark, folder, state)
+
     def score(self, cases: DataFrame, preparation: Preparation) -> DataFrame:
         return super().score(spread(cases), preparation)
 
