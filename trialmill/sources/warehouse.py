@@ -26,6 +26,8 @@ from trialmill.sources import filesystem
 LOAD_COLUMNS = ("load_no", "load_id", "part_no")
 OPENING_LOAD = "opening"
 TARGET_FILE_BYTES = 128 * 2**20
+# Rows take many times more memory in a sort than bytes in a file, so a file is sorted in runs of about so many.
+SORT_ROWS = 500_000
 
 _PARTITIONING = "PARTITIONED BY (generation int, part_no int, part_id string, part_folder string)"
 _NAME = r"\w+"
@@ -53,8 +55,15 @@ def _combined(rows: DataFrame, files: int) -> DataFrame:
     """Rows as so many files. Those of a study lie together, so that a batch can skip the studies it does not name."""
     if not (keys := [key for key in ENROLLMENT_KEYS if key in rows.columns]):
         return rows.coalesce(files)
-    # The hash lets a hot enrollment span several files.
-    return rows.repartitionByRange(files, *keys, F.xxhash64(*rows)).sortWithinPartitions(*keys)
+    runs_per_file = rows.count() // (files * SORT_ROWS) + 1
+    # The hash lets a hot enrollment span several runs.
+    runs = rows.repartitionByRange(files * runs_per_file, *keys, F.xxhash64(*rows)).sortWithinPartitions(*keys)
+    if runs_per_file == 1:
+        return runs
+    # Neighbouring runs stream into one file, which needs no further sort.
+    file = unique_name("file")
+    numbered = runs.withColumn(file, (F.spark_partition_id() / runs_per_file).cast("int"))
+    return numbered.repartitionById(files, file).drop(file)
 
 
 @dataclass(frozen=True, order=True)
