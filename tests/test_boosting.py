@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from tests.fitting import made_up_cases, scores_of, with_job_count
-from trialmill.ml import trees
+from trialmill.ml import boosting, trees
 from trialmill.ml.classifier import against_the_rest
 from trialmill.ml.model import SeverityModel
 from trialmill.ml.training_set import TrainingSet
@@ -34,3 +34,25 @@ def test_boosted_trees_do_not_depend_on_the_number_of_tasks(spark):
     )
     with_unseen_drugs = made_up_cases(spark, 500, drugs=600, seed=1)
     assert np.array_equal(scores_of(few, with_unseen_drugs), scores_of(many, with_unseen_drugs))
+
+
+def test_the_smaller_sides_and_bundled_columns_give_the_sums_of_all_nodes():
+    chance, widths, scale = np.random.default_rng(0), [40, 2, 5000, 1, 33, 3], 2.0**36
+    codes = np.array([chance.integers(0, width, 4000) for width in widths], np.uint16)
+    labels, margins, bundles = chance.integers(0, 2, 4000), chance.normal(size=(2, 4000)), boosting._bundles(widths)
+    blocks = [(labels[half], codes[:, half], margins[:, half]) for half in np.split(np.arange(4000), 2)]
+    grown = [[[(4, 3, 32)], [None, (0, 7, 7)]], [[(2, 9, 9)], [(5, 1, 2), None]]]
+
+    def sums(depth, wanted):
+        return next(boosting._sums(widths, bundles, [], [own[:depth] for own in grown], wanted, True, scale, blocks))
+
+    level = sums(0, [[0], [0]])
+    for depth in (1, 2):
+        wanted = [boosting._smaller_children(level, index, own[depth - 1]) for index, own in enumerate(grown)]
+        level = [boosting._with_siblings(*pair, wanted) for pair in zip(level, sums(depth, wanted))]
+    assert (len(bundles), wanted) == (3, [[1, 3], [0, 3]])
+    for index, node, column in np.ndindex(2, 4, len(widths)):
+        inside, signs = boosting._nodes(codes, grown[index]) == node, 2.0 * (labels == index) - 1
+        residuals = np.rint(scale * signs / (1 + np.exp(2 * signs * margins[index])))[inside]
+        by_hand = [np.bincount(codes[column, inside], weights, widths[column]) for weights in (None, residuals)]
+        assert np.array_equal(level[column][index, node], by_hand)

@@ -3,11 +3,13 @@
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.fitting import made_up_cases, with_job_count
+from tests.support import executed_plan
 from trialmill.ml import svm
 from trialmill.ml.model import SeverityModel
 from trialmill.ml.training_set import TrainingSet
@@ -40,3 +42,13 @@ def test_six_separable_classes_are_told_apart(spark):
     cases = spark.range(300).selectExpr("id AS case_id", "string(id % 6) AS severity", "double(id % 6) AS age")
     answers = SeverityModel.fit("svm", TrainingSet.prepare(cases), landmark_count=40).predict(cases)
     assert answers.where(F.col("predicted") == F.col("severity")).count() == 300
+
+
+def test_the_projection_sends_its_vectors_to_python_without_their_zeros(spark):
+    vectors = TrainingSet.prepare(made_up_cases(spark, 2500, drugs=300)).vectors
+    points = np.array([row.features.toArray() for row in vectors.collect()])
+    landmarks, weights = points[:4], np.arange(8.0).reshape(4, 2)
+    projected = vectors.select(svm.kernel_projection(landmarks, 1e-3, weights))
+    assert "unwrap_udt" in executed_plan(projected)
+    exact = np.exp(-1e-3 * ((points[:, None] - landmarks) ** 2).sum(axis=2)) @ weights
+    assert np.array([row[0] for row in projected.collect()]) == pytest.approx(exact, rel=1e-9)

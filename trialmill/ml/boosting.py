@@ -1,11 +1,14 @@
 """Gradient-boosted trees, each class against the rest, with the loss and the splits of Spark ML's ``GBTClassifier``.
 
 One pass over the binned rows sums the residuals per code, and so grows a level of the current tree of every class.
-A row costs one addition per feature rather than one per indicator. Residuals are added as whole numbers, so the
+A row costs one addition per bundle of features, and below the root only the smaller side of each split is summed:
+the other side is the rest of its parent. Residuals are added as whole numbers, so that difference is exact and the
 trees do not depend on how the rows are dealt to tasks.
 """
 
+import math
 import sys
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any, Self
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.errors import InputError
 from trialmill.ml.bins import Bins, learn_bins, with_scores
-from trialmill.ml.passes import kept, packed, total
+from trialmill.ml.passes import kept, packed, summed
 from trialmill.ml.preparation import Preparation
 from trialmill.ml.training_set import TrainingSet
 
@@ -26,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The rows' margins are stored anew after so many rounds; in between, each pass applies the latest trees itself.
 STORE_EVERY = 10
 CHECKPOINT_EVERY = 10 * STORE_EVERY
+# Columns are summed together as long as their codes have at most so many combinations.
+BUNDLE_CODES = 2_400
 
 # A column, and the lowest and highest code that go right. A node without a split sends all rows left.
 Split = tuple[int, int, int] | None
@@ -45,19 +50,19 @@ def _nodes(codes: np.ndarray, levels: list[list[Split]]) -> np.ndarray:
                 column, low, high = split
                 right |= (nodes == node) & (codes[column] >= low) & (codes[column] <= high)
         nodes = nodes + nodes + right
-    return nodes.astype(np.intp)
+    return nodes
 
 
 def _margins(rounds: list[list[Tree]], classes: int, codes: np.ndarray) -> np.ndarray:
     margins = np.zeros((classes, codes.shape[1]))
     for trees in rounds:
         for margin, (levels, values) in zip(margins, trees):
-            margin += np.array(values)[_nodes(codes, levels)]
+            margin += np.take(values, _nodes(codes, levels), mode="wrap")
     return margins
 
 
 def _first_block(bins: Bins, classes: int, batch: pa.RecordBatch) -> Block:
-    return batch["label"].to_numpy(), bins.codes(batch["features"]), np.zeros((classes, 1))
+    return batch["label"].to_numpy(), bins.codes(batch["features"]), np.zeros((classes, len(batch)))
 
 
 def _after(rounds: list[list[Tree]], block: Block) -> Block:
@@ -65,22 +70,83 @@ def _after(rounds: list[list[Tree]], block: Block) -> Block:
     return labels, codes, margins + _margins(rounds, len(margins), codes)
 
 
-def _histograms(
-    widths: list[int], latest: list[list[Tree]], growing: list[list[list[Split]]], scale: float, block: Block
-) -> list[np.ndarray]:
-    """Per column, the number of rows and the sum of their scaled residuals by class, node and code."""
-    labels, codes, margins = _after(latest, block)
-    nodes, widest = 2 ** len(growing[0]), max(widths)
-    histograms = [np.zeros((len(growing), nodes, 2, width), np.int64) for width in widths]
-    for index, (margin, levels) in enumerate(zip(margins, growing)):
-        signs = 2.0 * (labels == index) - 1
-        residuals = np.rint(scale * signs / (1 + np.exp(2 * signs * margin)))
-        starts = _nodes(codes, levels) * widest
-        for histogram, column, width in zip(histograms, codes, widths):
-            cells = starts + column
-            for place, weights in enumerate((None, residuals)):
-                histogram[index, :, place] = np.bincount(cells, weights, nodes * widest).reshape(nodes, -1)[:, :width]
-    return histograms
+def _bundles(widths: list[int]) -> list[list[int]]:
+    """The columns in few groups, each a single column or within ``BUNDLE_CODES``."""
+    bundles = []
+    for column in sorted(range(len(widths)), key=lambda column: -widths[column]):
+        roomy = (own for own in bundles if math.prod(widths[member] for member in (*own, column)) <= BUNDLE_CODES)
+        if (bundle := next(roomy, None)) is None:
+            bundles.append(bundle := [])
+        bundle.append(column)
+    return bundles
+
+
+def _cells(nodes: np.ndarray, count: int, codes: np.ndarray, bundle: list[int], widths: list[int]) -> np.ndarray:
+    """One number per row for its node, of ``count``, and its codes in a bundle."""
+    cells = nodes.astype(np.min_scalar_type(count * max(BUNDLE_CODES, *widths)))
+    for column in bundle:
+        cells *= widths[column]
+        cells += codes[column]
+    return cells.astype(np.intp)
+
+
+def _sums(
+    widths: list[int],
+    bundles: list[list[int]],
+    latest: list[list[Tree]],
+    growing: list[list[list[Split]]],
+    wanted: list[list[int]],
+    with_counts: bool,
+    scale: float,
+    blocks: Iterable[Block],
+) -> Iterator[list[np.ndarray]]:
+    """Per column, the number of rows and the sum of their scaled residuals by class, ``wanted`` node and code.
+
+    Of two siblings, one is wanted. The numbers of rows are left at 0 unless they are asked for.
+    """
+    size = len(wanted[0])
+    tallies = [np.zeros((len(growing), 2, size, *(widths[column] for column in own)), np.int64) for own in bundles]
+    for block in blocks:
+        cells = None
+        for index, (levels, chosen) in enumerate(zip(growing, wanted)):
+            labels, codes, margin, nodes = *block[:2], block[2][index], _nodes(block[1], levels)
+            if levels:
+                rows = np.flatnonzero(np.logical_or.reduce([nodes == node for node in chosen]))
+                picked = (values.take(rows, -1, mode="wrap") for values in (labels, codes, margin, nodes))
+                labels, codes, margin, nodes = picked
+            if levels or cells is None:
+                cells = [_cells(nodes >> 1, size, codes, bundle, widths) for bundle in bundles]
+            margin = margin + _margins([trees[index : index + 1] for trees in latest], 1, codes)[0]
+            signs = 2.0 * (labels == index) - 1
+            residuals = np.rint(scale * signs / (1 + np.exp(2 * signs * margin))).astype(np.int64)
+            for tally, own in zip(tallies, cells):
+                counts, sums = tally[index].reshape(2, -1)
+                np.add.at(sums, own, residuals)
+                if with_counts:
+                    np.add.at(counts, own, 1)
+    histograms = {
+        column: np.moveaxis(tally, axis, 3).sum(axis=tuple(range(4, tally.ndim))).swapaxes(1, 2)
+        for tally, bundle in zip(tallies, bundles)
+        for axis, column in enumerate(bundle, 3)
+    }
+    yield [histograms[column] for column in range(len(widths))]
+
+
+def _smaller_children(histograms: list[np.ndarray], index: int, splits: list[Split]) -> list[int]:
+    """For each node of a class's level, the child that gets fewer rows."""
+
+    def is_right_smaller(node: int, split: Split) -> bool:
+        column, low, high = split or (0, 1, 0)
+        rows = histograms[column][index, node, 0]
+        return bool(2 * rows[low : high + 1].sum() <= rows.sum())
+
+    return [2 * node + is_right_smaller(node, split) for node, split in enumerate(splits)]
+
+
+def _with_siblings(parents: np.ndarray, children: np.ndarray, wanted: list[list[int]]) -> np.ndarray:
+    """A column's histograms for a whole level, from those of the level above and of the ``wanted`` children."""
+    left = np.where(np.array(wanted)[:, :, None, None] % 2, parents - children, children)
+    return np.stack([left, parents - left], axis=2).reshape(len(parents), -1, *parents.shape[2:])
 
 
 def _best_split(bins: Bins, histograms: list[np.ndarray]) -> tuple[Split, float, float]:
@@ -112,14 +178,26 @@ class BoostedTrees:
         if steps < 1:
             raise InputError(f"Boosting needs at least one step, not {steps}.")
         bins, classes, rounds, stored = learn_bins(training), len(training.classes), [], 0
-        # As fine as the sums allow: those of a block stay exact as doubles, and those of all rows as longs.
+        # Coarse enough that the sums of all rows stay exact as longs.
         scale = 2.0 ** min(36, 62 - training.size.bit_length())
+        measure, root_counts = partial(_sums, bins.widths, _bundles(bins.widths)), []
+
+        def histograms(growing: list[list[list[Split]]], above: list[np.ndarray]) -> list[np.ndarray]:
+            wanted = [_smaller_children(above, index, own[-1]) if own else [0] for index, own in enumerate(growing)]
+            task = partial(measure, rounds[stored:], growing, wanted, bool(above) or not rounds, scale)
+            sums = summed(blocks.mapPartitions(task))
+            if above:
+                return [_with_siblings(parents, children, wanted) for parents, children in zip(above, sums)]
+            # Every root has the same rows, so only the first round counts them.
+            if not rounds:
+                root_counts.extend(column[:, :, 0] for column in sums)
+            return [np.stack([counts, column[:, :, 1]], axis=2) for counts, column in zip(root_counts, sums)]
 
         def next_round() -> list[Tree]:
             # The first tree is fitted to the signs, twice the residuals; the others to the gradient, four times them.
-            factor, growing = (4 * rate if rounds else 2) / scale, [[] for _ in range(classes)]
+            factor, growing, sums = (4 * rate if rounds else 2) / scale, [[] for _ in range(classes)], []
             for level in range(depth):
-                sums = total(blocks, partial(_histograms, bins.widths, rounds[stored:], growing, scale))
+                sums = histograms(growing, sums)
                 best = [
                     [_best_split(bins, [column[index, node] for column in sums]) for node in range(2**level)]
                     for index in range(classes)

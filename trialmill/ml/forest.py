@@ -101,28 +101,39 @@ class _Level:
         return _at(_COPIES, (lots * self.mixer >> np.uint64(48)).view(np.int64))
 
     def count(self, blocks: list[Block]) -> np.ndarray:
-        """The bootstrap's rows by cell and class."""
-        size, classes = self.tree["counts"].shape
-        categories, tables = len(self.bins.indicators), []
-        for column, width in enumerate(self.bins.widths):
-            own, table = self.columns == column, np.zeros(size * (width if column < categories else 1), np.int32)
-            table[self.codes[own] * size + self.nodes[own]] = self.firsts[own]
-            if own.any():
-                tables.append((column, table, table > 0))
-        counts = np.zeros((self.sizes.sum() + 1) * classes)
+        """The bootstrap's rows by cell and class.
+
+        Tallying every category is cheaper than finding the rows of those drawn. Numbers are tallied in turns: first
+        each node's first one, then the second one of the nodes that drew two, and so on.
+        """
+        (size, classes), categories, widths = self.tree["counts"].shape, len(self.bins.indicators), self.bins.widths
+        numeric = self.columns >= categories
+        turns = numeric.reshape(-1, self.drawn).cumsum(axis=1).ravel() - 1
+        numbers = np.full((turns.max() + 1, size), -1)
+        numbers[turns[numeric], self.nodes[numeric]] = self.columns[numeric]
+        offsets = np.cumsum([0, *widths[:categories], *[max(widths[categories:], default=0)] * len(numbers)])
+        # The leaves of earlier levels share the first tally, which is never read.
+        places, width = np.maximum(np.arange(size) - self.nodes[0] + 1, 0), offsets[-1]
+        tallies, whole = np.zeros((places[-1] + 1) * classes * width, np.int32), np.zeros(classes)
+        node_starts, takes_turn = places * classes * width, numbers >= 0
         for labels, codes, lots in blocks:
             copies = self.copies(lots)
             rows = np.flatnonzero(copies > 0)
-            nodes = _descend(self.tree, codes, rows)
-            found = [] if self.depth else [(rows, np.zeros(len(rows), np.int32))]
-            for column, table, is_drawn in tables:
-                keys = _at(codes[column], rows).astype(np.intp) * size + nodes if column < categories else nodes
-                hits = np.flatnonzero(_at(is_drawn, keys))
-                members, cells = _at(rows, hits), _at(table, _at(keys, hits))
-                found.append((members, cells if column < categories else cells + _at(codes[column], members)))
-            members, cells = (np.concatenate(parts, dtype=np.intp) for parts in zip(*found))
-            counts += np.bincount(cells * classes + _at(labels, members), _at(copies, members), len(counts))
-        return counts.astype(np.min_scalar_type(int(counts.max()))).reshape(-1, classes)
+            nodes, copies = _descend(self.tree, codes, rows), _at(copies, rows).astype(np.int32)
+            starts = _at(node_starts, nodes) + _at(labels, rows).astype(np.intp) * width
+            if not self.depth:
+                whole += np.bincount(_at(labels, rows), copies, classes)
+            for offset, column in zip(offsets, codes[:categories]):
+                np.add.at(tallies[offset:], starts + _at(column, rows), copies)
+            for offset, columns, is_due in zip(offsets[categories:], numbers, takes_turn):
+                due = np.flatnonzero(_at(is_due, nodes))
+                rows, nodes, starts, copies = (_at(values, due) for values in (rows, nodes, starts, copies))
+                np.add.at(tallies[offset:], starts + _at(codes, _at(columns * len(labels), nodes) + rows), copies)
+        draws = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        firsts = node_starts[self.nodes] + offsets[np.where(numeric, categories + turns, self.columns)] + self.codes
+        cells = (firsts - self.firsts)[draws] + np.arange(1, len(draws) + 1)
+        counts = np.vstack([whole.astype(np.int32), _at(tallies, cells + width * np.arange(classes)[:, None]).T])
+        return counts.astype(np.min_scalar_type(int(counts.max())))
 
     def split(self, counts: np.ndarray, weights: np.ndarray) -> Tree:
         """The tree with the best split at each of its deepest nodes where one lowers the impurity."""

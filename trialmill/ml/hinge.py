@@ -5,6 +5,7 @@ matters. Each pass computes the similarities to the landmarks anew, since keepin
 """
 
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,13 +30,17 @@ _NARROWING = 3
 _SHARES = np.array([1, 0.5, 0.25, 0.1, 0.03, 0.01, 1e-3, 1e-4, 1e-5, 0])
 
 
-def _chunks(batch: pa.RecordBatch, inputs: int) -> list[tuple[np.ndarray, ...]]:
-    """For a few rows at a time: their labels, and the places and values of a matrix with two spare columns."""
-    (rows, slots, values), labels = entries(batch["features"]), batch["label"].to_numpy()
+def _pieces(vectors: pa.StructArray, tags: np.ndarray, inputs: int) -> list[tuple[np.ndarray, ...]]:
+    """For a few rows at a time: their tags, and the places and values of a matrix with two spare columns."""
+    rows, slots, values = entries(vectors)
     size = max(min(CHUNK_VALUES // inputs, CHUNK_ROWS), 1)
-    places, firsts = (rows % size * (inputs + 2) + slots).astype(np.int32), np.arange(size, len(labels), size)
+    places, firsts = (rows % size * (inputs + 2) + slots).astype(np.int32), np.arange(size, len(tags), size)
     cuts = np.searchsorted(rows, firsts)
-    return list(zip(np.split(labels, firsts), np.split(places, cuts), np.split(values, cuts)))
+    return list(zip(np.split(tags, firsts), np.split(places, cuts), np.split(values, cuts)))
+
+
+def _chunks(batch: pa.RecordBatch, inputs: int) -> list[tuple[np.ndarray, ...]]:
+    return _pieces(batch["features"], batch["label"].to_numpy(), inputs)
 
 
 def _exponents(landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -44,6 +49,27 @@ def _exponents(landmarks: np.ndarray, gamma: float) -> np.ndarray:
     return np.pad(-gamma * factors, ((0, 0), (0, 1)))
 
 
+def _similarities(exponents: np.ndarray, rows: int, places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    points = np.zeros((rows, len(exponents)))
+    points.put(places, values)
+    points[:, -2], points[:, -1] = np.einsum("ij,ij->i", points, points), 1
+    logarithms = points @ exponents
+    return np.exp(logarithms, out=logarithms)
+
+
+def projector(landmarks: np.ndarray, gamma: float, weights: np.ndarray) -> Callable[[pa.StructArray], np.ndarray]:
+    """A function from unwrapped vectors to their similarities to the landmarks, multiplied by a matrix."""
+    exponents, inputs = _exponents(landmarks, gamma), landmarks.shape[1]
+
+    def project(vectors: pa.StructArray) -> np.ndarray:
+        projected = np.empty((len(vectors), weights.shape[1]))
+        for rows, places, values in _pieces(vectors, np.arange(len(vectors)), inputs):
+            projected[rows] = _similarities(exponents, len(rows), places, values)[:, :-1] @ weights
+        return projected
+
+    return project
+
+
 def _measure(
     exponents: np.ndarray, pairs: np.ndarray, origins: np.ndarray, steps: np.ndarray, widths: np.ndarray, chunks: list
 ) -> list[np.ndarray]:
@@ -53,11 +79,7 @@ def _measure(
     pulls, curvatures = np.zeros((count, size)), np.zeros((count, size, size))
     width = widths[:, None, None]
     for labels, places, values in chunks:
-        points = np.zeros((len(labels), len(exponents)))
-        points.put(places, values)
-        points[:, -2], points[:, -1] = np.einsum("ij,ij->i", points, points), 1
-        similarities = points @ exponents
-        np.exp(similarities, out=similarities)
+        similarities = _similarities(exponents, len(labels), places, values)
         signs = (labels == pairs[:, :1]).astype(float) - (labels == pairs[:, 1:])
         before, change = np.split(np.vstack([origins, steps]) @ similarities.T, 2)
         # Rows of other classes lie beyond the rounded part, where they count for nothing.

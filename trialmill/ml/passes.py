@@ -52,11 +52,15 @@ def packed(training: TrainingSet, convert: Callable[[pa.RecordBatch], Any], row_
     return kept(rows.coalesce(tasks).mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
 
 
-def total(blocks: RDD, measure: Callable[[Any], Sequence[np.ndarray]]) -> Sequence[np.ndarray]:
-    """The arrays that ``measure`` gives for a block, each summed over all blocks in one job."""
+def summed(measured: RDD) -> Sequence[np.ndarray]:
+    """Lists of arrays, added up place by place in one job."""
 
     def add(some: Sequence[np.ndarray], more: Sequence[np.ndarray]) -> list[np.ndarray]:
         return [one + other for one, other in zip(some, more, strict=True)]
 
-    measured = blocks.map(measure)
-    return measured.reduce(add) if blocks.getNumPartitions() <= MAX_DIRECT_SUMS else measured.treeReduce(add, 3)
+    return measured.reduce(add) if measured.getNumPartitions() <= MAX_DIRECT_SUMS else measured.treeReduce(add, 3)
+
+
+def total(blocks: RDD, measure: Callable[[Any], Sequence[np.ndarray]]) -> Sequence[np.ndarray]:
+    """The arrays that ``measure`` gives for a block, each summed over all blocks in one job."""
+    return summed(blocks.map(measure))

@@ -10,14 +10,14 @@ from itertools import combinations
 from typing import Any, Self
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmill.ml.hinge import separate
+from trialmill.ml.hinge import projector, separate
 from trialmill.ml.preparation import Preparation
 from trialmill.ml.training_set import TrainingSet
 from trialmill.rules import SEED
@@ -50,14 +50,16 @@ def whitening(landmarks: np.ndarray, gamma: float) -> np.ndarray:
 
 def kernel_projection(landmarks: np.ndarray, gamma: float, weights: np.ndarray) -> Column:
     """Each row's similarities to the landmarks, multiplied by a matrix."""
+    projected = projector(landmarks, gamma, weights)
 
-    @F.pandas_udf("array<double>")
-    def project(vectors: pd.Series) -> pd.Series:
-        points = np.stack(vectors.to_numpy())
-        distances = (points**2).sum(axis=1)[:, None] - 2 * points @ landmarks.T + (landmarks**2).sum(axis=1)
-        return pd.Series(list(np.exp(-gamma * distances) @ weights))
+    @F.arrow_udf("array<double>")
+    def project(vectors: pa.Array) -> pa.Array:
+        sums = projected(vectors)
+        # An infinite input has no similarities; its sums are null rather than NaN.
+        values = pa.array(sums.ravel(), from_pandas=True)
+        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1], dtype=np.int32), values)
 
-    return project(vector_to_array("features"))
+    return project(F.unwrap_udt("features"))
 
 
 def _pairs(classes: int) -> list[tuple[int, int]]:
