@@ -6,10 +6,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.support import frame
-from trialmill.ml.neighbours import Neighbours
+from tests.fitting import made_up_cases
+from tests.support import column, frame
+from trialmill.ml.neighbours import Neighbours, _Layout
 from trialmill.ml.preparation import Features
 from trialmill.ml.training_set import TrainingSet
+from trialmill.operators.split import stratified_split
 from trialmill.queries import models, tables
 from trialmill.schema import CATEGORIES, MEASUREMENTS
 
@@ -78,3 +80,10 @@ def test_ties_copies_and_a_hot_point_do_not_disturb_the_search(spark, rows, max_
     got = {row.case_id: [(entry.distance, entry.case_key) for entry in row.neighbours] for row in found.collect()}
     truth = all_distances(training, asking, features)
     assert got == {case_id: [entry[:2] for entry in ranked[:5]] for case_id, ranked in truth.items()}
+
+
+def test_the_training_side_of_a_split_is_searched_in_bounded_blocks(spark):
+    cases = stratified_split(made_up_cases(spark, 10_000), ["case_id"]).where("split = 'train'")
+    model = Neighbours.fit(TrainingSet.prepare(cases))
+    layout = _Layout.plan(model.known, model.k, max_block_rows=2_000)
+    assert max(Counter(column(layout.with_home_block(model.known), "block")).values()) <= 2_000
