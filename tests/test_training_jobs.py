@@ -213,3 +213,12 @@ def test_every_enrolled_event_without_a_grade_gets_one(spark, hostile_data):
         WHERE coalesce(severity NOT IN {SEVERITIES}, true)"""
     assert_same_rows(suggested.select("event_id", "severity", "enrollment_days"), run_sql(hostile_data, ungraded))
     assert set(column(suggested, "predicted")) == set(SEVERITIES)
+
+
+def test_training_caches_only_the_columns_that_the_models_read(spark, small_data, tmp_path):
+    folders.write_csv(tables.read(spark, small_data, "train_cases"), f"{tmp_path}/train")
+    with patch.object(training, "cached", wraps=training.cached) as cached:
+        (model,) = training.train(spark, f"{tmp_path}/train", f"{tmp_path}/model", ["knn"])
+    features = model.preparation.features
+    assert set(cached.call_args.args[0].columns) == {"case_id", "severity", *features.categorical, *features.numeric}
+    assert (len(features.categorical), len(features.numeric)) == (4, 7)
